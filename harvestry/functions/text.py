@@ -62,7 +62,7 @@ def present(c: Column | str) -> Column:
 def text_date(c: Column | str) -> Column:
     """First ten characters as a date when they form a valid yyyy-MM-dd date."""
     head = F.substring(col_(c), 1, 10)
-    return F.when(head.rlike(DATE_RE), F.try_to_timestamp(head, F.lit("yyyy-MM-dd")).cast("date"))
+    return F.when(head.rlike(DATE_RE), F.try_to_date(head, "yyyy-MM-dd"))
 
 
 def decimal_value(c: Column | str) -> Column:
@@ -82,3 +82,8 @@ def severity_of(score: Column) -> Column:
 
 def contains_digit(c: Column) -> Column:
     return c.rlike("[0-9]")
+
+
+def ws_split(c: Column | str) -> Column:
+    """Split on runs of Unicode white space."""
+    return F.split(col_(c), f"{WS}+")
