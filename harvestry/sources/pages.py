@@ -10,8 +10,9 @@ Outputs:
 
 * :func:`anchor_rows` - every anchor with an href (raw, resolved, text);
 * :func:`link_rows`   - the usable links, ``pos`` ranked per page;
-* :func:`fragment_rows` - well-formed XML fragments selected by named row
-  paths, for Spark's ``xpath`` functions to read fields from;
+* :func:`fragment_arrays` / :func:`fragment_rows` - well-formed XML
+  fragments selected by named row paths, for Spark's ``xpath`` functions to
+  read fields from;
 * :func:`document_rows` - whole pages as well-formed XML.
 """
 
@@ -27,7 +28,6 @@ from harvestry.functions import html as H
 
 ANCHOR_SCHEMA = ("page_id bigint, n int, pos int, href string, url string, text string")
 LINK_SCHEMA = "page_id bigint, pos int, url string"
-FRAGMENT_SCHEMA = "page_id bigint, part string, pos int, xml string"
 DOCUMENT_SCHEMA = "page_id bigint, xml string"
 
 
@@ -100,43 +100,63 @@ def _matches(tree, spec):
             yield el
 
 
-def _fragment_pass(parts: dict, keyed: bool):
+def _fragment_pass(parts: dict, keyed: bool, carry: tuple[str, ...]):
     def run(batches):
-        schema = pa.schema([("page_id", pa.int64()), ("part", pa.string()), ("pos", pa.int32()),
-                            ("xml", pa.string())])
+        schema = None
         for batch in batches:
+            if schema is None:
+                schema = pa.schema([("page_id", pa.int64())]
+                                   + [(c, batch.schema.field(c).type) for c in carry]
+                                   + [("part", pa.string()), ("xmls", pa.list_(pa.string()))])
             d = batch.to_pydict()
-            keys = d["key"] if keyed else [None] * len(d["page_id"])
-            out = {"page_id": [], "part": [], "pos": [], "xml": []}
-            for pid, url, html, key in zip(d["page_id"], d["url"], d["html"], keys):
-                specs = parts.get(key) if keyed else parts
+            n = len(d["page_id"])
+            keys = d["key"] if keyed else [None] * n
+            out = {name: [] for name in schema.names}
+            for i in range(n):
+                specs = parts.get(keys[i]) if keyed else parts
                 if not specs:
                     continue
-                tree = H.parse(html, url or "").root
+                tree = H.parse(d["html"][i], d["url"][i] or "").root
                 for name, spec in specs.items():
-                    for pos, el in enumerate(_matches(tree, spec), start=1):
-                        out["page_id"].append(pid)
-                        out["part"].append(name)
-                        out["pos"].append(pos)
-                        out["xml"].append(H.to_xml(el))
+                    out["page_id"].append(d["page_id"][i])
+                    for c in carry:
+                        out[c].append(d[c][i])
+                    out["part"].append(name)
+                    out["xmls"].append([H.to_xml(el) for el in _matches(tree, spec)])
             yield pa.RecordBatch.from_pydict(out, schema=schema)
     return run
 
 
-def fragment_rows(pages: DataFrame, parts: dict, key: str | None = None) -> DataFrame:
-    """(page_id, part, pos, xml): for each named row path, its matches in document order.
+def fragment_arrays(pages: DataFrame, parts: dict, key: str | None = None,
+                    carry: tuple[str, ...] = ()) -> DataFrame:
+    """(page_id, *carry, part, xmls): per page and named row path, its matches in document order.
 
     ``parts`` maps a part name to a row path, or to (row path, required
-    descendant path): rows without the descendant are skipped and not
-    counted in ``pos``. Paths are ElementTree paths
-    (``.//table[@id='x']/tr``), optionally ending in ``[position()>n]``.
-    With ``key``, ``parts`` maps each value of that page column to its own
-    part dictionary, so each page is cut only by the paths of its own site.
-    Anchors in fragments carry ``href_abs``, their absolute address.
+    descendant path): rows without the descendant are left out. Paths are
+    ElementTree paths (``.//table[@id='x']/tr``), optionally ending in
+    ``[position()>n]``. With ``key``, ``parts`` maps each value of that page
+    column to its own part dictionary, so each page is cut only by the paths
+    of its own site. ``carry`` names columns of the page copied to every
+    output row, which saves joining them back. Anchors in fragments
+    carry ``href_abs``, their absolute address.
+
+    A page's rows stay together in one array, so filtering and ranking them
+    (``filter`` then ``posexplode``) needs no shuffle.
     """
-    cols = ["page_id", "url", "html"] + ([F.col(key).alias("key")] if key else [])
-    return pages.select(*cols).mapInArrow(_fragment_pass(dict(parts), key is not None),
-                                          FRAGMENT_SCHEMA)
+    carry = tuple(carry)
+    cols = ["page_id", "url", "html", *carry] + ([F.col(key).alias("key")] if key else [])
+    types = {f.name: f.dataType.simpleString() for f in pages.schema.fields}
+    schema = ", ".join(["page_id bigint", *[f"`{c}` {types[c]}" for c in carry],
+                        "part string", "xmls array<string>"])
+    return pages.select(*cols).mapInArrow(_fragment_pass(dict(parts), key is not None, carry),
+                                          schema)
+
+
+def fragment_rows(pages: DataFrame, parts: dict, key: str | None = None) -> DataFrame:
+    """(page_id, part, pos, xml): :func:`fragment_arrays` with one row per fragment, pos from 1."""
+    return (fragment_arrays(pages, parts, key)
+            .select("page_id", "part", F.posexplode("xmls").alias("pos0", "xml"))
+            .select("page_id", "part", (F.col("pos0") + 1).alias("pos"), "xml"))
 
 
 def _document_pass(batches):
