@@ -144,7 +144,8 @@ def fragment_arrays(pages: DataFrame, parts: dict, key: str | None = None,
     (``filter`` then ``posexplode``) needs no shuffle.
     """
     carry = tuple(carry)
-    cols = ["page_id", "url", "html", *carry] + ([F.col(key).alias("key")] if key else [])
+    base = ["page_id", "url", "html"]
+    cols = base + [c for c in carry if c not in base] + ([F.col(key).alias("key")] if key else [])
     types = {f.name: f.dataType.simpleString() for f in pages.schema.fields}
     schema = ", ".join(["page_id bigint", *[f"`{c}` {types[c]}" for c in carry],
                         "part string", "xmls array<string>"])
