@@ -136,7 +136,12 @@ def parse(html: str | None, url: str | None = None) -> _TreeBuilder:
 
 
 def to_xml(el: ET.Element) -> str:
-    return ET.tostring(el, encoding="unicode")
+    """The element as a well-formed XML document (without the text that follows it)."""
+    tail, el.tail = el.tail, None
+    try:
+        return ET.tostring(el, encoding="unicode")
+    finally:
+        el.tail = tail
 
 
 def page_xml(html: str | None) -> str:
