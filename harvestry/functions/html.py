@@ -44,6 +44,14 @@ def xml_text(s: str | None) -> str:
     return _BAD_XML.sub("", s) if s else (s or "")
 
 
+def _first_attr(attrs, name: str) -> str | None:
+    """Value of the first attribute called ``name`` (duplicates after it are ignored)."""
+    for k, v in attrs:
+        if k == name:
+            return v or ""
+    return None
+
+
 def _name(n: str) -> str | None:
     n = n.replace(":", "_")
     return n if _NAME.match(n) else None
@@ -86,9 +94,9 @@ class _TreeBuilder(HTMLParser):
         el = ET.SubElement(self.stack[-1], name, clean)
         if tag == "a" and "href" in clean:
             self.anchors.append(el)
-            self.raw_hrefs.append(dict(attrs).get("href") or "")
+            self.raw_hrefs.append(_first_attr(attrs, "href"))
         if tag == "base" and self.base is None and "href" in clean:
-            self.base = dict(attrs).get("href") or ""
+            self.base = _first_attr(attrs, "href")
         if not void and tag not in VOID:
             self.stack.append(el)
 
@@ -173,9 +181,42 @@ def anchors(html: str | None, url: str) -> list[tuple[int, int | None, str, str
     return out
 
 
+class _HrefScanner(HTMLParser):
+    """Start tags only: the hrefs of anchors and the first base, without building a tree."""
+
+    def __init__(self) -> None:
+        super().__init__(convert_charrefs=False)
+        self.hrefs: list[str] = []
+        self.base: str | None = None
+
+    def handle_starttag(self, tag, attrs):
+        if tag == "a":
+            h = _first_attr(attrs, "href")
+            if h is not None:
+                self.hrefs.append(h)
+        elif tag == "base" and self.base is None:
+            self.base = _first_attr(attrs, "href")
+
+    handle_startendtag = handle_starttag
+
+
 def links(html: str | None, url: str) -> list[tuple[int, str]]:
-    """Usable links of a page in document order: (pos from 1, absolute address)."""
-    return [(pos, u) for _, pos, _, u, _ in anchors(html, url) if pos is not None]
+    """Usable links of a page in document order: (pos from 1, absolute address).
+
+    Same rules as :func:`anchors`, read from start tags alone, which is
+    about twice as fast as building the tree.
+    """
+    scan = _HrefScanner()
+    if html:
+        scan.feed(html)
+        scan.close()
+    base = urljoin(url, scan.base.strip()) if scan.base is not None else url
+    out = []
+    for raw in scan.hrefs:
+        h = raw.strip()
+        if h and "javascript" not in h.lower():
+            out.append((len(out) + 1, urljoin(base, h)))
+    return out
 
 
 _POSITION_GT = re.compile(r"\[position\(\)\s*>\s*(\d+)\]$")

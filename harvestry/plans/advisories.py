@@ -69,7 +69,8 @@ def merged_advisory_keys(spark: SparkSession, root: str) -> DataFrame:
     Records whose score cannot be read are written to a rejects table with
     the reason; the merged table is written and returned.
     """
-    valid, rejects = adv.split_unreadable(_merged(spark, root))
+    merged = write_table(spark, _merged(spark, root), "merged_all")
+    valid, rejects = adv.split_unreadable(merged)
     write_table(spark, rejects, "merge_rejects")
     stored = write_table(spark, valid, "merged_advisories")
     return adv.merged_keys(stored)

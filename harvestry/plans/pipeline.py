@@ -34,7 +34,8 @@ def merge_into_table(spark: SparkSession, cve: DataFrame, cnvd: DataFrame, cnnvd
     """
     _, feed_rejects = adv.quarantine_cve_feed(cve)
     write_table(spark, feed_rejects, "cve_feed_rejects")
-    valid, rejects = adv.split_unreadable(adv.merge_advisories(cve, cnvd, cnnvd, ics))
+    merged = write_table(spark, adv.merge_advisories(cve, cnvd, cnnvd, ics), "merged_all")
+    valid, rejects = adv.split_unreadable(merged)
     write_table(spark, rejects, "merge_rejects")
     append_new(spark, valid.select(*ADVISORY_COLUMNS), table_path, ["cve"])
     return spark.read.parquet(table_path)
@@ -92,7 +93,8 @@ def backfill_flag_repair(spark: SparkSession, cve: DataFrame, cnvd: DataFrame, c
     """Merged plus back-filled advisories, ICS-flagged by vendor, with repaired CVE ids."""
     merged, _ = adv.split_unreadable(adv.merge_advisories(cve, cnvd, cnnvd, ics))
     merged = write_table(spark, merged.select(*ADVISORY_COLUMNS), "merged_advisories")
-    extra, extra_rejects = adv.split_unreadable(backfill_advisories(cve, cnvd, ics))
+    backfill = write_table(spark, backfill_advisories(cve, cnvd, ics), "backfill_all")
+    extra, extra_rejects = adv.split_unreadable(backfill)
     write_table(spark, extra_rejects, "backfill_rejects")
     both = (merged.withColumn("rkey", F.col("seq") * 2)
             .unionByName(extra.select(*ADVISORY_COLUMNS).withColumn("rkey", F.col("seq") * 2 + 1)))

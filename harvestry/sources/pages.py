@@ -41,15 +41,12 @@ _ANCHOR_FIELDS = [("page_id", pa.int64()), ("n", pa.int32()), ("pos", pa.int32()
                   ("href", pa.string()), ("url", pa.string()), ("text", pa.string())]
 
 
-def _anchors(batches, with_page: bool):
-    fields = ([("page_url", pa.string())] if with_page else []) + _ANCHOR_FIELDS
-    schema = pa.schema(fields)
+def _anchor_pass(batches):
+    schema = pa.schema(_ANCHOR_FIELDS)
     for ids, urls, htmls in _pages(batches):
-        out = {name: [] for name, _ in fields}
+        out = {name: [] for name, _ in _ANCHOR_FIELDS}
         for pid, url, html in zip(ids, urls, htmls):
             for n, pos, raw, absolute, text in H.anchors(html, url or ""):
-                if with_page:
-                    out["page_url"].append(url)
                 out["page_id"].append(pid)
                 out["n"].append(n)
                 out["pos"].append(pos)
@@ -59,14 +56,6 @@ def _anchors(batches, with_page: bool):
         yield pa.RecordBatch.from_pydict(out, schema=schema)
 
 
-def _anchor_pass(batches):
-    return _anchors(batches, False)
-
-
-def _anchor_pass_with_page(batches):
-    return _anchors(batches, True)
-
-
 def anchor_rows(pages: DataFrame) -> DataFrame:
     """(page_id, n, pos, href, url, text) for every anchor with an href, in document order.
 
@@ -76,9 +65,33 @@ def anchor_rows(pages: DataFrame) -> DataFrame:
     return pages.select("page_id", "url", "html").mapInArrow(_anchor_pass, ANCHOR_SCHEMA)
 
 
+def _links(batches, with_page: bool):
+    fields = [("page_id", pa.int64())] + ([("page_url", pa.string())] if with_page else []) \
+        + [("pos", pa.int32()), ("url", pa.string())]
+    schema = pa.schema(fields)
+    for ids, urls, htmls in _pages(batches):
+        out = {name: [] for name, _ in fields}
+        for pid, url, html in zip(ids, urls, htmls):
+            for pos, absolute in H.links(html, url or ""):
+                out["page_id"].append(pid)
+                if with_page:
+                    out["page_url"].append(url)
+                out["pos"].append(pos)
+                out["url"].append(absolute)
+        yield pa.RecordBatch.from_pydict(out, schema=schema)
+
+
+def _link_pass(batches):
+    return _links(batches, False)
+
+
+def _link_pass_with_page(batches):
+    return _links(batches, True)
+
+
 def link_rows(pages: DataFrame) -> DataFrame:
     """(page_id, pos, url): the usable links of each page, resolved."""
-    return anchor_rows(pages).filter(F.col("pos").isNotNull()).select("page_id", "pos", "url")
+    return pages.select("page_id", "url", "html").mapInArrow(_link_pass, LINK_SCHEMA)
 
 
 def link_rows_with_page(pages: DataFrame) -> DataFrame:
@@ -87,9 +100,8 @@ def link_rows_with_page(pages: DataFrame) -> DataFrame:
     The page address travels through the parsing pass, so reports that
     compare a link with its page need no join back to the captures.
     """
-    p = pages.select("page_id", "url", "html")
-    anchors = p.mapInArrow(_anchor_pass_with_page, "page_url string, " + ANCHOR_SCHEMA)
-    return anchors.filter(F.col("pos").isNotNull()).select("page_id", "page_url", "pos", "url")
+    return pages.select("page_id", "url", "html").mapInArrow(
+        _link_pass_with_page, "page_id bigint, page_url string, pos int, url string")
 
 
 
