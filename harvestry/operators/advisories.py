@@ -76,63 +76,101 @@ def _first_array(*cols: Column) -> Column:
     return F.coalesce(*[F.when(F.size(c) > 0, c) for c in cols])
 
 
-def merge_advisories(cve: DataFrame, cnvd: DataFrame, cnnvd: DataFrame,
-                     ics: DataFrame) -> DataFrame:
-    """One merged advisory per distinct non-blank CVE id, fields chosen by feed precedence.
-
-    Keeps every merged record, including those whose score is unreadable
-    (``cvss.readable`` false); :func:`split_unreadable` sets those aside.
-    Products come from the CVE feed only, nested by vendor; ``vendors`` lists
-    their distinct vendors.
-    """
-    text = ["record_id", "cnvd", "cnnvd", "is_ics", "name", "vul_type", "threat_type", "released",
-            "updated", "description", "advice", "refs", "product_lines", "cvss"]
-    r = _prefixed(first_by_cve(cve, text), "r_")
-    v = _prefixed(first_by_cve(cnvd, text), "v_")
-    n = _prefixed(first_by_cve(cnnvd, text), "n_")
-    joined = r.join(v, "cve", "left").join(n, "cve", "left")
-    ids = ics_ids(ics).withColumnRenamed("cnvd", "v_cnvd")
-    joined = joined.join(ids, "v_cnvd", "left")
-
+# Input columns each merged output needs, by feed (r: CVE, v: CNVD, n: CNNVD).
+MERGE_INPUTS = {
+    "record_id": {}, "cve": {},
+    "cnvd": {"v": ["cnvd"]},
+    "cnnvd": {"r": ["cnnvd"], "n": ["cnnvd"]},
+    "is_ics": {"v": ["cnvd", "is_ics"]},
+    "vul_type": {"n": ["vul_type"]},
+    "name": {"v": ["name"], "n": ["name"]},
+    "threat_type": {"n": ["threat_type"]},
+    "released": {"r": ["released"], "v": ["released"], "n": ["released"]},
+    "updated": {"r": ["updated"], "v": ["updated"], "n": ["updated"]},
+    "description": {"r": ["description"], "v": ["description"], "n": ["description"]},
+    "advice": {"r": ["advice"], "v": ["advice"], "n": ["advice"]},
+    "refs": {"r": ["refs"], "v": ["refs"], "n": ["refs"]},
+    "products": {"r": ["product_lines"]},
+    "vendors": {"r": ["product_lines"]},
+    "cvss": {"r": ["cvss"], "v": ["cvss"]},
+    "seq": {},
+}
+MERGED_COLUMNS = list(MERGE_INPUTS)
+
+
+def _merge_fields(outputs: list[str]) -> dict[str, Column]:
     rc, vc = F.col("r_cvss"), F.col("v_cvss")
-    r_w = word_weights(rc)
-    v_w = vector_weights(vc["vector"])
+    fields = {
+        "record_id": lambda: F.sha2(F.col("cve"), 256),
+        "cve": lambda: F.col("cve"),
+        "cnvd": lambda: F.col("v_cnvd"),
+        "cnnvd": lambda: F.coalesce(present(F.col("r_cnnvd")), F.col("n_cnnvd")),
+        "is_ics": lambda: (F.col("v_seq").isNotNull()
+                           & (F.coalesce(F.col("v_is_ics"), F.lit(False))
+                              | F.coalesce(F.col("listed"), F.lit(False)))),
+        "vul_type": lambda: F.coalesce(non_blank(F.col("n_vul_type")), F.lit(OTHER_TYPE)),
+        "name": lambda: _first_present(F.col("v_name"), F.col("n_name")),
+        "threat_type": lambda: non_blank(F.col("n_threat_type")),
+        "released": lambda: F.coalesce(text_date("r_released"), text_date("v_released"),
+                                       text_date("n_released")),
+        "updated": lambda: F.coalesce(text_date("r_updated"), text_date("v_updated"),
+                                      text_date("n_updated")),
+        "description": lambda: _first_present(F.col("r_description"), F.col("n_description"),
+                                              F.col("v_description")),
+        "advice": lambda: F.coalesce(_first_array(F.col("n_advice"), F.col("v_advice")),
+                                     F.col("r_advice")),
+        "refs": lambda: F.coalesce(_first_array(F.col("r_refs"), F.col("v_refs"), F.col("n_refs")),
+                                   F.array().cast("array<string>")),
+        "products": lambda: nest_products(F.col("r_product_lines"), "cve"),
+        "vendors": lambda: product_vendors(F.col("r_product_lines"), "cve"),
+        "cvss": lambda: _merged_cvss(rc, vc),
+        "seq": lambda: F.col("r_seq"),
+    }
+    return {o: fields[o]().alias(o) for o in outputs}
+
+
+def _merged_cvss(rc: Column, vc: Column) -> Column:
     chosen_raw = F.when(rc.isNotNull(), rc).otherwise(vc)
-    weights = F.when(rc.isNotNull(), r_w).when(vc.isNotNull(), v_w)
+    weights = F.when(rc.isNotNull(), word_weights(rc)).when(vc.isNotNull(),
+                                                            vector_weights(vc["vector"]))
     g = grade(chosen_raw)
-    cvss = F.when(chosen_raw.isNotNull(), F.struct(
+    return F.when(chosen_raw.isNotNull(), F.struct(
         g["base_score"].alias("base_score"),
         *[weights[w].alias(w) for w in ("access_vector", "access_complexity", "authentication",
                                          "conf_impact", "integ_impact", "avail_impact")],
         g["severity"].alias("severity"),
         g["readable"].alias("readable")))
 
-    v_exists = F.col("v_seq").isNotNull()
-    return joined.select(
-        F.sha2(F.col("cve"), 256).alias("record_id"),
-        F.col("cve"),
-        F.col("v_cnvd").alias("cnvd"),
-        F.coalesce(present(F.col("r_cnnvd")), F.col("n_cnnvd")).alias("cnnvd"),
-        (v_exists & (F.coalesce(F.col("v_is_ics"), F.lit(False))
-                     | F.coalesce(F.col("listed"), F.lit(False)))).alias("is_ics"),
-        F.coalesce(non_blank(F.col("n_vul_type")), F.lit(OTHER_TYPE)).alias("vul_type"),
-        _first_present(F.col("v_name"), F.col("n_name")).alias("name"),
-        non_blank(F.col("n_threat_type")).alias("threat_type"),
-        F.coalesce(text_date("r_released"), text_date("v_released"),
-                   text_date("n_released")).alias("released"),
-        F.coalesce(text_date("r_updated"), text_date("v_updated"),
-                   text_date("n_updated")).alias("updated"),
-        _first_present(F.col("r_description"), F.col("n_description"),
-                       F.col("v_description")).alias("description"),
-        F.coalesce(_first_array(F.col("n_advice"), F.col("v_advice")),
-                   F.col("r_advice")).alias("advice"),
-        F.coalesce(_first_array(F.col("r_refs"), F.col("v_refs"), F.col("n_refs")),
-                   F.array().cast("array<string>")).alias("refs"),
-        nest_products(F.col("r_product_lines"), "cve").alias("products"),
-        product_vendors(F.col("r_product_lines"), "cve").alias("vendors"),
-        cvss.alias("cvss"),
-        F.col("r_seq").alias("seq"),
-    )
+
+def merge_advisories(cve: DataFrame, cnvd: DataFrame, cnnvd: DataFrame,
+                     ics: DataFrame, outputs: list[str] | None = None) -> DataFrame:
+    """One merged advisory per distinct non-blank CVE id, fields chosen by feed precedence.
+
+    ``outputs`` names the merged columns wanted (all of :data:`MERGED_COLUMNS`
+    by default); each feed is read for only the columns those outputs need,
+    since the lowest-seq selection packs its columns into one struct that
+    column pruning cannot see through. Keeps every merged record, including
+    those whose score is unreadable (``cvss.readable`` false);
+    :func:`split_unreadable` sets those aside. Products come from the CVE
+    feed only, nested by vendor; ``vendors`` lists their distinct vendors.
+    """
+    outputs = list(outputs or MERGED_COLUMNS)
+    need = {"r": set(), "v": set(), "n": set()}
+    for o in outputs:
+        for feed, cols in MERGE_INPUTS[o].items():
+            need[feed].update(cols)
+    if "is_ics" in outputs:
+        need["v"].add("cnvd")
+    r = _prefixed(first_by_cve(cve, sorted(need["r"])), "r_")
+    joined = r
+    if need["v"] or "is_ics" in outputs:
+        joined = joined.join(_prefixed(first_by_cve(cnvd, sorted(need["v"])), "v_"), "cve", "left")
+    if need["n"]:
+        joined = joined.join(_prefixed(first_by_cve(cnnvd, sorted(need["n"])), "n_"), "cve", "left")
+    if "is_ics" in outputs:
+        ids = ics_ids(ics).withColumnRenamed("cnvd", "v_cnvd")
+        joined = joined.join(ids, "v_cnvd", "left")
+    return joined.select(*_merge_fields(outputs).values())
 
 
 def split_unreadable(merged: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -141,6 +179,10 @@ def split_unreadable(merged: DataFrame) -> tuple[DataFrame, DataFrame]:
     return quarantine(merged, {"bad score": unreadable}, ["cve"])
 
 
+KEY_OUTPUTS = ["cve", "cnvd", "cnnvd", "is_ics", "vul_type", "cvss"]
+TEXT_OUTPUTS = ["cve", "name", "description", "threat_type", "released", "updated"]
+
+
 def merged_keys(merged: DataFrame) -> DataFrame:
     """Keys, cross-feed ids, ICS flag, type and graded score of merged records."""
     return merged.select("cve", "cnvd", "cnnvd", "is_ics", "vul_type",

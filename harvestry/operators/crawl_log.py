@@ -70,7 +70,11 @@ def late_events(log: DataFrame, block: int = SEQ_BLOCK) -> DataFrame:
     seq values), and block maxima are carried across blocks through a small
     per-run table, so a run of any size never lands in one window partition.
     """
-    ev = distinct_events(log).withColumn("block", F.floor(F.col("seq") / F.lit(block)))
+    # Copies of an event share seq, hence run and block: de-duplicating inside
+    # the (run, block) partitioning lets the window reuse it, one shuffle for both.
+    ev = (log.withColumn("block", F.floor(F.col("seq") / F.lit(block)))
+          .repartition("run_id", "block")
+          .dropDuplicates(["run_id", "block", "seq"]))
     blocks = ev.groupBy("run_id", "block").agg(F.max("ts").alias("block_max"))
     before = Window.partitionBy("run_id").orderBy("block").rowsBetween(
         Window.unboundedPreceding, -1)

@@ -58,9 +58,9 @@ FROM first
 # Merge
 
 
-def _merged(spark: SparkSession, root: str) -> DataFrame:
+def _merged(spark: SparkSession, root: str, outputs: list[str] | None = None) -> DataFrame:
     t = tables(spark, root)
-    return adv.merge_advisories(t.cve_feed, t.cnvd_feed, t.cnnvd_feed, t.ics_list)
+    return adv.merge_advisories(t.cve_feed, t.cnvd_feed, t.cnnvd_feed, t.ics_list, outputs)
 
 
 def merged_advisory_keys(spark: SparkSession, root: str) -> DataFrame:
@@ -69,7 +69,7 @@ def merged_advisory_keys(spark: SparkSession, root: str) -> DataFrame:
     Records whose score cannot be read are written to a rejects table with
     the reason; the merged table is written and returned.
     """
-    merged = write_table(spark, _merged(spark, root), "merged_all")
+    merged = write_table(spark, _merged(spark, root, adv.KEY_OUTPUTS), "merged_all")
     valid, rejects = adv.split_unreadable(merged)
     write_table(spark, rejects, "merge_rejects")
     stored = write_table(spark, valid, "merged_advisories")
@@ -108,7 +108,7 @@ FROM g WHERE ungraded OR score IS NOT NULL
 
 def merged_advisory_text(spark: SparkSession, root: str) -> DataFrame:
     """Name, description, dates and threat type of each merged CVE by feed precedence."""
-    return adv.merged_text(_merged(spark, root))
+    return adv.merged_text(_merged(spark, root, adv.TEXT_OUTPUTS))
 
 
 MERGED_ADVISORY_TEXT_SQL = f"""
@@ -441,8 +441,9 @@ FROM g
 
 def _report_set(spark: SparkSession, root: str) -> DataFrame:
     t = tables(spark, root)
+    outputs = ["cve", "cnvd", "is_ics", "vul_type", "vendors", "cvss"]
     valid, _ = adv.split_unreadable(adv.merge_advisories(t.cve_feed, t.cnvd_feed, t.cnnvd_feed,
-                                                         t.ics_list))
+                                                         t.ics_list, outputs))
     backfill = adv.backfill_records(t.cve_feed, t.cnvd_feed, t.ics_list)
     return reports.report_set(valid, backfill)
 
@@ -503,7 +504,7 @@ def severity_by_year(spark: SparkSession, root: str) -> DataFrame:
     """Merged advisories by release year and graded severity."""
     t = tables(spark, root)
     valid, _ = adv.split_unreadable(adv.merge_advisories(t.cve_feed, t.cnvd_feed, t.cnnvd_feed,
-                                                         t.ics_list))
+                                                         t.ics_list, ["cve", "released", "cvss"]))
     return reports.severity_by_year(valid)
 
 

@@ -100,7 +100,8 @@ def merge_stream(stream: DataFrame, read_others, merged: EpochTable, rejects: Ep
             rejects.before(epoch).select("cve"))
         pending = df.filter(~is_blank("cve")).join(seen, "cve", "left_anti")
         cnvd, cnnvd, ics = read_others()
-        valid, bad = adv.split_unreadable(adv.merge_advisories(pending, cnvd, cnnvd, ics))
+        valid, bad = adv.split_unreadable(adv.merge_advisories(pending, cnvd, cnnvd, ics,
+                                                                  adv.KEY_OUTPUTS))
         merged.write(epoch, adv.merged_keys(valid))
         rejects.write(epoch, bad)
     return _run(stream, batch, checkpoint, available_now)
