@@ -8,6 +8,8 @@ shuffle that adaptive execution may still turn into a broadcast at run time.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from harvestry.functions.urls import (is_installer, is_web, last_segment, url_ho
 from harvestry.operators.captures import usable
 from harvestry.operators.keys import checked_broadcast
 from harvestry.operators.seeds import generic_seeds, site_hosts
+from harvestry.session import new_table_path
 from harvestry.sources.pages import anchor_rows, link_rows, link_rows_with_page
 
 # Site configuration tables are broadcast when at most this many rows.
@@ -70,31 +73,79 @@ def link_edges(scoped: DataFrame, captures: DataFrame) -> DataFrame:
             .join(pages, "page_id").select("src", "dst").dropDuplicates(["src", "dst"]))
 
 
+def _bucketed(spark: SparkSession, df: DataFrame, name: str, keys: list[str],
+              table: str | None = None) -> str:
+    """Write ``df`` as a table bucketed (and sorted) on ``keys`` in the shared folder.
+
+    With ``table`` the rows are appended to that existing table. Returns the
+    table name. Joins on ``keys`` then read the table without shuffling it.
+    """
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    writer = df.repartition(buckets, *keys).write.bucketBy(buckets, *keys).sortBy(*keys)
+    if table is None:
+        table = f"{name}_{uuid.uuid4().hex}"
+        writer.option("path", new_table_path(spark, name)).saveAsTable(table)
+    else:
+        writer.mode("append").saveAsTable(table)
+    return table
+
+
+# Edge count above which reachability stores edges and visited set bucketed.
+BUCKETED_EDGES = 5_000_000
+
+
+def _round(frontier: DataFrame, edges: DataFrame, visited: DataFrame, depth: int) -> DataFrame:
+    """Addresses first reached at ``depth``: frontier successors the site has not visited."""
+    return (frontier.join(edges, frontier["url"] == edges["src"])
+            .select("normal_id", F.col("dst").alias("url"))
+            .dropDuplicates(["normal_id", "url"])
+            .join(visited.select("normal_id", "url"), ["normal_id", "url"], "left_anti")
+            .withColumn("depth", F.lit(depth)))
+
+
+def _stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    path = new_table_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def reachable_pages(spark: SparkSession, seeds: DataFrame, edges: DataFrame,
-                    store) -> DataFrame:
+                    bucketed_above: int = BUCKETED_EDGES) -> DataFrame:
     """Every address reachable from each site's seeds, with its fewest edges.
 
-    Breadth-first: each round joins the frontier to the edges on the address,
-    drops addresses the site has already reached, and stores the new frontier
-    and the visited set through ``store`` (which writes them to the shared
-    folder), cutting the lineage so a lost executor costs one round. Cycles
-    end because an address is visited once per site.
+    Breadth-first over distinct (src, dst) edges, one round per depth; every
+    round is stored in the shared folder before the next starts, so a lost
+    executor costs at most one round, and cycles end because an address is
+    visited once per site.
+
+    Small edge sets are joined by broadcast, so rounds simply store the
+    frontier and the visited set. Above ``bucketed_above`` edges, the edges
+    are stored once bucketed on ``src`` and the visited set as a table
+    bucketed on (normal_id, url) that each round appends to: a round then
+    shuffles only the frontier, never the edge table or the visited set.
     """
-    visited = store(seeds.select("normal_id", "url", F.lit(0).alias("depth"))
-                    .dropDuplicates(["normal_id", "url"]), "reach_visited")
-    frontier = visited
-    depth = 0
+    edges = _stored(spark, edges.select("src", "dst").dropDuplicates(["src", "dst"]), "reach_edges")
+    start = (seeds.select("normal_id", "url", F.lit(0).alias("depth"))
+             .dropDuplicates(["normal_id", "url"]))
+    if edges.count() <= bucketed_above:
+        visited = _stored(spark, start, "reach_visited")
+        frontier, depth = visited, 0
+        while True:
+            depth += 1
+            frontier = _stored(spark, _round(frontier, edges, visited, depth), "reach_frontier")
+            if frontier.isEmpty():
+                return visited
+            visited = _stored(spark, visited.unionByName(frontier), "reach_visited")
+    edge_table = _bucketed(spark, edges, "reach_edges", ["src"])
+    visited_table = _bucketed(spark, start, "reach_visited", ["normal_id", "url"])
+    frontier, depth = spark.table(visited_table), 0
     while True:
         depth += 1
-        step = (frontier.join(edges, frontier["url"] == edges["src"])
-                .select("normal_id", F.col("dst").alias("url"))
-                .dropDuplicates(["normal_id", "url"])
-                .join(visited.select("normal_id", "url"), ["normal_id", "url"], "left_anti")
-                .withColumn("depth", F.lit(depth)))
-        frontier = store(step, "reach_frontier")
+        step = _round(frontier, spark.table(edge_table), spark.table(visited_table), depth)
+        frontier = _stored(spark, step, "reach_frontier")
         if frontier.isEmpty():
-            return visited
-        visited = store(visited.unionByName(frontier), "reach_visited")
+            return spark.table(visited_table)
+        _bucketed(spark, frontier, "reach_visited", ["normal_id", "url"], table=visited_table)
 
 
 def seed_urls(sites: DataFrame) -> DataFrame:
