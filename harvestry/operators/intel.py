@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from harvestry.functions.text import utrim
 from harvestry.operators.captures import usable
-from harvestry.operators.keys import first_per_key
 from harvestry.sources.pages import fragment_arrays
 
 INTEL = r"^https://intel\.example\.io/(ip|domain)/([^/?#]+)"
@@ -53,14 +52,6 @@ def main_pages(captures: DataFrame) -> DataFrame:
             .withColumn("indicator", F.regexp_extract("url", MAIN_RE, 2)))
 
 
-def section_pages(captures: DataFrame, section: str) -> DataFrame:
-    """Usable captures of one section page kind, with kind and indicator key."""
-    return (usable(captures).filter(F.col("url").rlike(SECTION_RE))
-            .filter(F.regexp_extract("url", SECTION_RE, 3) == section)
-            .withColumn("kind", F.regexp_extract("url", SECTION_RE, 1))
-            .withColumn("indicator", F.regexp_extract("url", SECTION_RE, 2)))
-
-
 def expected_lookups(captures: DataFrame) -> DataFrame:
     """Follow-up section pages each main page needs, and whether any capture has that url."""
     main = main_pages(captures)
@@ -91,57 +82,112 @@ def _cells(frag: Column, n: int) -> list[Column]:
     return cells
 
 
-def extract_detections(captures: DataFrame) -> DataFrame:
+# Row paths read from each kind of intel page, by section ('main' for the page itself).
+SECTION_PARTS = {
+    "main": {"brief": ".//table", "hits": ".//table[@id='intelli_table']//tr",
+             "whois": ".//table[@class='table-horizonal']"},
+    "samples": {"rows": ".//table//tr"},
+    "history": {"ips": ".//table[@id='his_table']//tr",
+                "domains": ".//table[@id='his_domain_table']//tr"},
+    "subdomains": {"cells": ".//table[@id='sub_domain_table']//td"},
+    "whois_history": {"rows": ".//table[@class='table-vertical']//tr"},
+    "address": {"addr": ".//table[@id='ip_address_table']//tr"},
+}
+ANY_RE = INTEL + r"(?:/([^/?#]+))?$"
+
+
+def intel_pages(captures: DataFrame, sections=None) -> DataFrame:
+    """Usable intel captures with kind, indicator, section and the page-level facts.
+
+    The facts read from the raw body travel with the page: the lookup token
+    and section markers of main pages, the ASN of address pages and the
+    no-match sentinel of samples pages.
+    """
+    sec = F.regexp_extract("url", ANY_RE, 3)
+    pages = (usable(captures).filter(F.col("url").rlike(ANY_RE))
+             .withColumn("kind", F.regexp_extract("url", ANY_RE, 1))
+             .withColumn("indicator", F.regexp_extract("url", ANY_RE, 2))
+             .withColumn("section", F.when(sec == "", F.lit("main")).otherwise(sec)))
+    if sections is not None:
+        pages = pages.filter(F.col("section").isin(*sections))
+    h = F.col("html")
+    return pages.select(
+        "page_id", "url", "html", "kind", "indicator", "section",
+        F.regexp_extract(h, TOKEN_RE, 1).alias("token"),
+        F.struct(h.contains(REVERSE_LOOKUP).alias("reverse_lookup"),
+                 h.contains(IP_ANALYSIS).alias("ip_analysis"),
+                 h.contains(WHOIS_HISTORY).alias("whois_history"),
+                 h.contains(SUBDOMAINS).alias("subdomains")).alias("markers"),
+        F.regexp_substr(h, F.lit(r"AS[0-9]+")).alias("asn"),
+        h.contains(NO_SAMPLES).alias("no_samples"))
+
+
+def intel_fragments(pages: DataFrame) -> DataFrame:
+    """One parse per intel page: (page_id, kind, indicator, section, facts, part, xmls)."""
+    return fragment_arrays(pages, SECTION_PARTS, key="section",
+                           carry=("kind", "indicator", "section", "token", "markers", "asn",
+                                  "no_samples"))
+
+
+def _part(frags: DataFrame, section: str, part: str) -> DataFrame:
+    return frags.filter((F.col("section") == section) & (F.col("part") == part))
+
+
+def _frags(captures: DataFrame, section: str) -> DataFrame:
+    return intel_fragments(intel_pages(captures, [section]))
+
+
+def detections_from(frags: DataFrame) -> DataFrame:
     """Intelligence hits listed on main pages: source, find_time, type, ranked per page."""
-    pages = main_pages(captures)
-    frags = fragment_arrays(pages, {"hits": ".//table[@id='intelli_table']//tr"},
-                            carry=("indicator",))
     rows = F.transform("xmls", lambda x: F.struct(*[
         c.alias(n) for c, n in zip(_cells(x, 3), ("source", "find_time", "type"))]))
     kept = F.filter(rows, lambda r: ~((F.coalesce(r["source"], F.lit("")) == "")
                                       & (F.coalesce(r["find_time"], F.lit("")) == "")
                                       & (F.coalesce(r["type"], F.lit("")) == "")))
-    out = frags.select("page_id", "indicator", F.posexplode(kept).alias("pos0", "r"))
+    out = _part(frags, "main", "hits").select("page_id", "indicator",
+                                              F.posexplode(kept).alias("pos0", "r"))
     return out.select("page_id", "indicator", (F.col("pos0") + 1).alias("pos"),
                       "r.source", "r.find_time", "r.type")
 
 
-def extract_samples(captures: DataFrame) -> DataFrame:
+def extract_detections(captures: DataFrame) -> DataFrame:
+    return detections_from(_frags(captures, "main"))
+
+
+SAMPLE_FIELDS = ("sha256", "family", "type", "rate", "analysis_time")
+
+
+def samples_from(frags: DataFrame) -> DataFrame:
     """Related malware samples from samples pages: rows with exactly five cells."""
-    pages = section_pages(captures, "samples").filter(~F.col("html").contains(NO_SAMPLES))
-    frags = fragment_arrays(pages, {"rows": ".//table//tr"}, carry=("indicator",))
     five = F.filter("xmls", lambda x: xpath_int(x, "count(/*/td)") == 5)
-    names = ("sha256", "family", "type", "rate", "analysis_time")
     rows = F.transform(five, lambda x: F.struct(*[
-        utrim(xpath_string(x, f"/*/td[{i}]")).alias(n) for i, n in enumerate(names, start=1)]))
-    out = frags.select("page_id", "indicator", F.posexplode(rows).alias("pos0", "r"))
+        utrim(xpath_string(x, f"/*/td[{i}]")).alias(n)
+        for i, n in enumerate(SAMPLE_FIELDS, start=1)]))
+    out = (_part(frags, "samples", "rows").filter(~F.col("no_samples"))
+           .select("page_id", "indicator", F.posexplode(rows).alias("pos0", "r")))
     return out.select("page_id", "indicator", (F.col("pos0") + 1).alias("pos"),
-                      *[F.col(f"r.{n}").alias(n) for n in names])
+                      *[F.col(f"r.{n}").alias(n) for n in SAMPLE_FIELDS])
 
 
-def extract_subdomains(captures: DataFrame) -> DataFrame:
+def extract_samples(captures: DataFrame) -> DataFrame:
+    return samples_from(_frags(captures, "samples"))
+
+
+def subdomains_from(frags: DataFrame) -> DataFrame:
     """Subdomains listed on subdomain pages, trimmed, empty cells skipped."""
-    pages = section_pages(captures, "subdomains")
-    frags = fragment_arrays(pages, {"cells": ".//table[@id='sub_domain_table']//td"},
-                            carry=("indicator",))
     texts = F.filter(F.transform("xmls", lambda x: utrim(xpath_string(x, "/*"))),
                      lambda t: t != "")
-    out = frags.select("page_id", "indicator", F.posexplode(texts).alias("pos0", "domain"))
+    out = _part(frags, "subdomains", "cells").select(
+        "page_id", "indicator", F.posexplode(texts).alias("pos0", "domain"))
     return out.select("page_id", "indicator", (F.col("pos0") + 1).alias("pos"), "domain")
 
 
-def extract_indicators(captures: DataFrame) -> DataFrame:
+def extract_subdomains(captures: DataFrame) -> DataFrame:
+    return subdomains_from(_frags(captures, "subdomains"))
+
+
+def indicators_from(frags: DataFrame) -> DataFrame:
     """Brief of each main page, its lookup token, and which section markers it shows."""
-    h = F.col("html")
-    pages = main_pages(captures).select(
-        "page_id", "url", "html", "indicator", "kind",
-        F.regexp_extract(h, TOKEN_RE, 1).alias("token"),
-        F.struct(h.contains(REVERSE_LOOKUP).alias("reverse_lookup"),
-                 h.contains(IP_ANALYSIS).alias("ip_analysis"),
-                 h.contains(WHOIS_HISTORY).alias("whois_history"),
-                 h.contains(SUBDOMAINS).alias("subdomains")).alias("sections"))
-    frags = fragment_arrays(pages, {"brief": ".//table"},
-                            carry=("indicator", "kind", "token", "sections"))
     briefs = F.filter("xmls", lambda x: F.call_function(
         "xpath_boolean", x, F.lit("/table[contains(concat(' ', @class, ' '), ' res_brief ')]")))
     x = F.try_element_at(briefs, F.lit(1))
@@ -159,16 +205,19 @@ def extract_indicators(captures: DataFrame) -> DataFrame:
         none.alias("ip"), none.alias("address"), none.alias("asn"), tags.alias("tags"),
         cell(1).alias("domain_provider"), cell(2).alias("domain_server"), cell(3).alias("rank"))
     base = F.when(x.isNull(), F.lit(None)).when(F.col("kind") == "ip", ip_brief).otherwise(domain_brief)
-    return frags.select("page_id", "indicator", "kind", "token", "sections", base.alias("base"))
+    return _part(frags, "main", "brief").select(
+        "page_id", "indicator", "kind", "token", F.col("markers").alias("sections"),
+        base.alias("base"))
 
 
-def extract_dns_history(captures: DataFrame) -> tuple[DataFrame, DataFrame]:
+def extract_indicators(captures: DataFrame) -> DataFrame:
+    return indicators_from(_frags(captures, "main"))
+
+
+def dns_history_from(frags: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Past IPs of domains (time, ips, country, province) and past domains of IPs (time, domain)."""
-    pages = section_pages(captures, "history")
-    frags = fragment_arrays(pages, {"ips": ".//table[@id='his_table']//tr",
-                                    "domains": ".//table[@id='his_domain_table']//tr"},
-                            carry=("indicator",))
-    rows = frags.select("page_id", "indicator", "part", F.posexplode("xmls").alias("pos0", "x"))
+    hist = frags.filter(F.col("section") == "history")
+    rows = hist.select("page_id", "indicator", "part", F.posexplode("xmls").alias("pos0", "x"))
     nodes = xpath_list(F.col("x"), "/*/td[1]/text()")
 
     def node(i: int) -> Column:
@@ -184,34 +233,37 @@ def extract_dns_history(captures: DataFrame) -> tuple[DataFrame, DataFrame]:
     return past_ips, past_domains
 
 
+def extract_dns_history(captures: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return dns_history_from(_frags(captures, "history"))
+
+
 WHOIS_FIELDS = ("registrar", "institution", "email", "address", "phone", "re_time", "over_time",
                 "update_time", "provider", "server")
 
 
-def extract_whois(captures: DataFrame) -> DataFrame:
+def whois_from(frags: DataFrame) -> DataFrame:
     """Current WHOIS registration from main pages: ten positional values, not stripped.
 
     With more than ten values, the second is dropped first. Pages with fewer
     than ten values give a null ``current``.
     """
-    pages = main_pages(captures)
-    frags = fragment_arrays(pages, {"whois": ".//table[@class='table-horizonal']"},
-                            carry=("indicator",))
     x = F.try_element_at("xmls", F.lit(1))
     values = xpath_list(x, "/*//tr/td[2]/text()")
     trimmed = F.when(F.size(values) > 10, F.filter(values, lambda v, i: i != 1)).otherwise(values)
     current = F.when(F.size(trimmed) >= 10, F.struct(*[
         F.get(trimmed, i).alias(n) for i, n in enumerate(WHOIS_FIELDS)]))
-    return frags.filter(F.size("xmls") > 0).select("page_id", "indicator",
-                                                   current.alias("current"))
+    return (_part(frags, "main", "whois").filter(F.size("xmls") > 0)
+            .select("page_id", "indicator", current.alias("current")))
 
 
-def extract_whois_history(captures: DataFrame) -> DataFrame:
+def extract_whois(captures: DataFrame) -> DataFrame:
+    return whois_from(_frags(captures, "main"))
+
+
+def whois_history_from(frags: DataFrame) -> DataFrame:
     """Past WHOIS registrations: date and messages (own text, then p texts, then p/span texts)."""
-    pages = section_pages(captures, "whois_history")
-    frags = fragment_arrays(pages, {"rows": ".//table[@class='table-vertical']//tr"},
-                            carry=("indicator",))
-    rows = frags.select("page_id", "indicator", F.posexplode("xmls").alias("pos0", "x"))
+    rows = _part(frags, "whois_history", "rows").select(
+        "page_id", "indicator", F.posexplode("xmls").alias("pos0", "x"))
     parts = F.concat(xpath_list(F.col("x"), "/*/td[2]/text()"),
                      xpath_list(F.col("x"), "/*/td[2]/p/text()"),
                      xpath_list(F.col("x"), "/*/td[2]/p/span/text()"))
@@ -220,22 +272,19 @@ def extract_whois_history(captures: DataFrame) -> DataFrame:
                        F.transform(parts, lambda t: utrim(t)).alias("message"))
 
 
-def extract_addresses(captures: DataFrame) -> DataFrame:
+def extract_whois_history(captures: DataFrame) -> DataFrame:
+    return whois_history_from(_frags(captures, "whois_history"))
+
+
+def addresses_from(frags: DataFrame) -> DataFrame:
     """Current IP, address and ASN of indicators from their address pages."""
-    pages = (section_pages(captures, "address")
-             .withColumn("asn", F.regexp_substr("html", F.lit(r"AS[0-9]+"))))
-    frags = fragment_arrays(pages, {"addr": ".//table[@id='ip_address_table']//tr"},
-                            carry=("indicator", "asn"))
     x = F.try_element_at("xmls", F.lit(1))
-    return frags.select(
-        "page_id", "indicator",
+    return _part(frags, "address", "addr").select(
+        "page_id", "indicator", "kind",
         F.when(x.isNotNull(), utrim(xpath_string(x, "/*/td[1]"))).alias("ip"),
         F.when(x.isNotNull(), utrim(xpath_string(x, "/*/td[2]"))).alias("address"),
         "asn")
 
 
-def latest_per_indicator(df: DataFrame) -> DataFrame:
-    """Keep the rows of the latest page (greatest page_id) of each indicator."""
-    latest = first_per_key(df.select("indicator", "page_id").dropDuplicates(["indicator", "page_id"]),
-                           ["indicator"], order="page_id", last=True)
-    return df.join(latest, ["indicator", "page_id"])
+def extract_addresses(captures: DataFrame) -> DataFrame:
+    return addresses_from(_frags(captures, "address"))

@@ -17,10 +17,6 @@ from harvestry.operators.captures import latest_sections
 from harvestry.operators.seeds import indicator_keys
 
 
-def _latest(df: DataFrame, latest_ids: DataFrame) -> DataFrame:
-    return df.join(latest_ids, "page_id", "left_semi")
-
-
 def _nest(df: DataFrame, fields: list[str], name: str) -> DataFrame:
     """(indicator, name): the rows of each indicator as an array ordered by pos; null when none."""
     return (df.groupBy("indicator")
@@ -28,22 +24,29 @@ def _nest(df: DataFrame, fields: list[str], name: str) -> DataFrame:
             .select("indicator", F.transform("__a", lambda e: e.dropFields("pos")).alias(name)))
 
 
-def enrich_domains(captures: DataFrame) -> DataFrame:
+def latest_intel_fragments(captures: DataFrame) -> DataFrame:
+    """Fragments of the latest capture of each (kind, indicator, section), from one parse.
+
+    Older captures are dropped before parsing, so each intel page is parsed
+    once and only the pages that count are parsed at all.
+    """
+    latest = latest_sections(captures).select("page_id")
+    pages = I.intel_pages(captures).join(latest, "page_id", "left_semi")
+    return I.intel_fragments(pages)
+
+
+def enrich_from(frags: DataFrame) -> DataFrame:
     """Domains with their current IP, address and ASN, and the domains co-hosted on that IP.
 
     The ASN comes from the domain's address page, else from the IP's own
     main page. Co-hosted domains are the IP's past domains, whichever page
     arrived first.
     """
-    ids = latest_sections(captures).select("page_id")
-    addr = _latest(I.extract_addresses(captures), ids)
-    domains = addr.join(latest_sections(captures).filter(F.col("kind") == "domain")
-                        .select("page_id"), "page_id", "left_semi")
-    briefs = (_latest(I.extract_indicators(captures), ids).filter(F.col("kind") == "ip")
+    domains = I.addresses_from(frags).filter(F.col("kind") == "domain")
+    briefs = (I.indicators_from(frags).filter(F.col("kind") == "ip")
               .select(F.col("indicator").alias("ip"), F.col("base.asn").alias("ip_asn")))
-    _, past_domains = I.extract_dns_history(captures)
-    cohosted = (_latest(past_domains, ids)
-                .groupBy(F.col("indicator").alias("ip"))
+    _, past_domains = I.dns_history_from(frags)
+    cohosted = (past_domains.groupBy(F.col("indicator").alias("ip"))
                 .agg(F.array_sort(F.collect_list(F.struct("pos", "domain"))).alias("__d"))
                 .select("ip", F.transform("__d", lambda e: e["domain"]).alias("cohosted")))
     return (domains.select(F.col("indicator").alias("domain"), "ip", "address", "asn")
@@ -52,21 +55,22 @@ def enrich_domains(captures: DataFrame) -> DataFrame:
                     "cohosted"))
 
 
-def assemble_profiles(captures: DataFrame, seeds: DataFrame | None = None) -> DataFrame:
+def enrich_domains(captures: DataFrame) -> DataFrame:
+    return enrich_from(latest_intel_fragments(captures))
+
+
+def profiles_from(frags: DataFrame, seeds: DataFrame | None = None) -> DataFrame:
     """One nested profile per indicator (per seed key when ``seeds`` lines are given)."""
-    ids = latest_sections(captures).select("page_id")
-    base = _latest(I.extract_indicators(captures), ids).select("indicator", "kind", "token", "base")
-    detections = _nest(_latest(I.extract_detections(captures), ids),
-                       ["source", "find_time", "type"], "detections")
-    samples = _nest(_latest(I.extract_samples(captures), ids),
-                    ["sha256", "family", "type", "rate", "analysis_time"], "samples")
-    past_ips, past_domains = I.extract_dns_history(captures)
-    ips = _nest(_latest(past_ips, ids), ["time", "ips", "country", "province"], "past_ips")
-    doms = _nest(_latest(past_domains, ids), ["time", "domain"], "past_domains")
-    subs = _nest(_latest(I.extract_subdomains(captures), ids), ["domain"], "subs")
-    whois = _latest(I.extract_whois(captures), ids).select("indicator", "current")
-    history = _nest(_latest(I.extract_whois_history(captures), ids), ["date", "message"], "history")
-    cohosted = enrich_domains(captures).select(F.col("domain").alias("indicator"), "cohosted")
+    base = I.indicators_from(frags).select("indicator", "kind", "token", "base")
+    detections = _nest(I.detections_from(frags), ["source", "find_time", "type"], "detections")
+    samples = _nest(I.samples_from(frags), list(I.SAMPLE_FIELDS), "samples")
+    past_ips, past_domains = I.dns_history_from(frags)
+    ips = _nest(past_ips, ["time", "ips", "country", "province"], "past_ips")
+    doms = _nest(past_domains, ["time", "domain"], "past_domains")
+    subs = _nest(I.subdomains_from(frags), ["domain"], "subs")
+    whois = I.whois_from(frags).select("indicator", "current")
+    history = _nest(I.whois_history_from(frags), ["date", "message"], "history")
+    cohosted = enrich_from(frags).select(F.col("domain").alias("indicator"), "cohosted")
 
     if seeds is not None:
         keys = indicator_keys(seeds).groupBy("indicator").agg(F.min("kind").alias("seed_kind"))
@@ -88,3 +92,8 @@ def assemble_profiles(captures: DataFrame, seeds: DataFrame | None = None) -> Da
         F.transform("subs", lambda e: e["domain"]).alias("subdomains"),
         F.when(F.col("current").isNotNull() | F.col("history").isNotNull(),
                F.struct("current", "history")).alias("whois"))
+
+
+def assemble_profiles(captures: DataFrame, seeds: DataFrame | None = None) -> DataFrame:
+    """Profiles from captured pages: one parse of the latest intel pages, then nesting."""
+    return profiles_from(latest_intel_fragments(captures), seeds)
