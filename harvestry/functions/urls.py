@@ -57,3 +57,23 @@ def is_installer(url: Column | str) -> Column:
         c = u.endswith(s)
         cond = c if cond is None else cond | c
     return F.coalesce(cond, F.lit(False))
+
+
+def starts_with_any(url: Column | str, prefixes) -> Column:
+    """True when the address starts with one of ``prefixes``.
+
+    Unlike a regular expression, this reaches the Parquet reader as a
+    ``StringStartsWith`` filter, so row groups whose address range cannot
+    match are skipped without reading their pages.
+    """
+    u = col_(url)
+    cond = None
+    for p in prefixes:
+        c = u.startswith(p)
+        cond = c if cond is None else cond | c
+    return cond
+
+
+def site_prefixes(host: str) -> tuple[str, str]:
+    """The http and https address prefixes of one host."""
+    return (f"http://{host}/", f"https://{host}/")

@@ -76,7 +76,8 @@ def redirect_map(captures: DataFrame) -> DataFrame:
 def intel_sections(captures: DataFrame) -> DataFrame:
     """Captures of intel pages with their kind, indicator key and section ('main' for the page)."""
     sec = F.regexp_extract("url", INTEL_RE, 3)
-    return (captures.filter(F.col("url").rlike(INTEL_RE))
+    return (captures.filter(F.col("url").startswith("https://intel.example.io/"))
+            .filter(F.col("url").rlike(INTEL_RE))
             .select(F.regexp_extract("url", INTEL_RE, 1).alias("kind"),
                     F.regexp_extract("url", INTEL_RE, 2).alias("indicator"),
                     F.when(sec == "", F.lit("main")).otherwise(sec).alias("section"),

@@ -16,11 +16,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from harvestry.functions.text import utrim
-from harvestry.functions.urls import url_host
+from harvestry.functions.urls import site_prefixes, starts_with_any, url_host
 from harvestry.operators.captures import usable
 from harvestry.operators.intel import xpath_list, xpath_string
 from harvestry.sources.pages import anchor_rows, fragment_arrays
 
+CVE_HOST, CNVD_HOST, CNNVD_HOST = "cve.example.org", "cnvd.example.net", "cnnvd.example.com"
 CVE_PAGE_RE = r"^https?://cve\.example\.org/vuln/[^/?#]+$"
 CNVD_PAGE_RE = r"^https?://cnvd\.example\.net/flaw/show/[^/?#]+$"
 CNNVD_PAGE_RE = r"^https?://cnnvd\.example\.com/vuln/detail/[^/?#]+$"
@@ -37,6 +38,12 @@ CVSS_LABELS = {
 }
 
 
+def _pages(captures: DataFrame, host: str, pattern: str) -> DataFrame:
+    """Usable captures of one host whose address matches ``pattern`` (prefix filter pushed down)."""
+    return (usable(captures).filter(starts_with_any("url", site_prefixes(host)))
+            .filter(F.col("url").rlike(pattern)))
+
+
 def _documents(pages: DataFrame) -> DataFrame:
     """(page_id, url, doc): each page as one well-formed XML document."""
     frags = fragment_arrays(pages, {"doc": "."}, carry=("url",))
@@ -92,7 +99,7 @@ def _record(doc: DataFrame, **fields: Column) -> DataFrame:
 
 def cve_pages(captures: DataFrame) -> DataFrame:
     """CVE detail pages as CVE-feed records."""
-    doc = _documents(usable(captures).filter(F.col("url").rlike(CVE_PAGE_RE)))
+    doc = _documents(_pages(captures, CVE_HOST, CVE_PAGE_RE))
     cnnvd = _text("//div[@class='summary']/p[2]")
     score = _text("//table[@id='cvss']/tr[1]/td[2]")
     no_cvss = F.col("doc").contains(NO_CVSS)
@@ -118,7 +125,7 @@ def cve_pages(captures: DataFrame) -> DataFrame:
 
 def cnvd_pages(captures: DataFrame) -> DataFrame:
     """CNVD detail pages as CNVD-feed records; the detail table is read from both ends."""
-    doc = _documents(usable(captures).filter(F.col("url").rlike(CNVD_PAGE_RE)))
+    doc = _documents(_pages(captures, CNVD_HOST, CNVD_PAGE_RE))
     t = "//table[@class='gg_detail']/tbody"
     level = _text(f"{t}/tr[3]/td[2]/text()[1]")
     vector = _text("//a[@class='showInfo']")
@@ -144,7 +151,7 @@ def cnvd_pages(captures: DataFrame) -> DataFrame:
 
 def cnnvd_pages(captures: DataFrame) -> DataFrame:
     """CNNVD detail pages as CNNVD-feed records, with type, threat type and product lines."""
-    doc = _documents(usable(captures).filter(F.col("url").rlike(CNNVD_PAGE_RE)))
+    doc = _documents(_pages(captures, CNNVD_HOST, CNNVD_PAGE_RE))
     t = "//div[@class='cont_details']/table"
     outer = "(//table)[2]"
     return _record(

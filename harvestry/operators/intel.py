@@ -17,9 +17,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from harvestry.functions.text import utrim
+from harvestry.functions.urls import starts_with_any
 from harvestry.operators.captures import usable
 from harvestry.sources.pages import fragment_arrays
 
+INTEL_PREFIX = "https://intel.example.io/"
 INTEL = r"^https://intel\.example\.io/(ip|domain)/([^/?#]+)"
 MAIN_RE = INTEL + "$"
 SECTION_RE = INTEL + r"/([^/?#]+)$"
@@ -47,7 +49,8 @@ def xpath_int(frag: Column, path: str) -> Column:
 
 def main_pages(captures: DataFrame) -> DataFrame:
     """Usable captures of indicator main pages with kind and indicator key."""
-    return (usable(captures).filter(F.col("url").rlike(MAIN_RE))
+    return (usable(captures).filter(starts_with_any("url", [INTEL_PREFIX]))
+            .filter(F.col("url").rlike(MAIN_RE))
             .withColumn("kind", F.regexp_extract("url", MAIN_RE, 1))
             .withColumn("indicator", F.regexp_extract("url", MAIN_RE, 2)))
 
@@ -104,7 +107,8 @@ def intel_pages(captures: DataFrame, sections=None) -> DataFrame:
     no-match sentinel of samples pages.
     """
     sec = F.regexp_extract("url", ANY_RE, 3)
-    pages = (usable(captures).filter(F.col("url").rlike(ANY_RE))
+    pages = (usable(captures).filter(starts_with_any("url", [INTEL_PREFIX]))
+             .filter(F.col("url").rlike(ANY_RE))
              .withColumn("kind", F.regexp_extract("url", ANY_RE, 1))
              .withColumn("indicator", F.regexp_extract("url", ANY_RE, 2))
              .withColumn("section", F.when(sec == "", F.lit("main")).otherwise(sec)))
