@@ -73,13 +73,18 @@ class _TreeBuilder(HTMLParser):
             names, scope = names | {"p"}, scope | {"div", "td", "th", "li", "body"}
         if not names:
             return
+        # Close the outermost matching element below the nearest scope
+        # boundary, with everything opened inside it (a new row closes the
+        # open row and its open cell).
+        cut = None
         for i in range(len(self.stack) - 1, 0, -1):
             t = self.stack[i].tag
-            if t in names:
-                del self.stack[i:]
-                return
             if t in scope:
-                return
+                break
+            if t in names:
+                cut = i
+        if cut is not None:
+            del self.stack[cut:]
 
     def _open(self, tag: str, attrs, void: bool) -> None:
         self._close_implied(tag)

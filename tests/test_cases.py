@@ -212,3 +212,23 @@ def test_merge_precedence(spark):
     assert (m.description, m.cnvd, m.cnnvd, m.is_ics, m.vul_type) == ("x", "V1", "N1", True, "其他")
     left = adv.backfill_records(cve, cnvd, ics).collect()
     assert [r.cnvd for r in left] == ["V2"]
+
+
+def test_listing_recipe_rows_and_rejects(spark):
+    from harvestry.operators import listings
+    recipe = [("s1", "demo", "Demo", ["demo.example.com"], ["https://demo.example.com/d/"],
+               [("/d/", True, True)], "//table[@class='soft-list']/tr[position()>1]",
+               "td[1]/a/text()", "td[2]/text()", "td[3]//text()", "td[4]/text()",
+               "td[1]/a/@href", None, None)]
+    recipes = spark.createDataFrame(recipe, SCHEMAS["site_recipes"])
+    page = ("<table class='soft-list'><tr><th>Name</th></tr>"
+            "<tr><td><a href='/f/a b.zip'>Tool A</a><td>1.0<td>x<br>y<td>2016-01-01"
+            "<tr><td><a href='/f/b.zip'></a><td>2.0<td><td>"
+            "<tr><td><a href='c.zip'>Tool C</a><td><td>z<td>2017-02-02</table>")
+    caps = captures(spark, [(1, "https://www.demo.example.com/d/?page=1", 200, page)])
+    valid, rejects = listings.extract_listing(caps, recipes)
+    got = sorted((r.pos, r.name, r.version, r.description, r.published, r.download_url)
+                 for r in valid.collect())
+    assert got == [(1, "Tool A", "1.0", "xy", "2016-01-01", "https://www.demo.example.com/f/a b.zip"),
+                   (3, "Tool C", None, "z", "2017-02-02", "https://www.demo.example.com/d/c.zip")]
+    assert [(r.pos, r.reason) for r in rejects.collect()] == [(2, "empty name")]
