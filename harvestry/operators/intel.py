@@ -88,7 +88,8 @@ def _cells(frag: Column, n: int) -> list[Column]:
 # Row paths read from each kind of intel page, by section ('main' for the page itself).
 SECTION_PARTS = {
     "main": {"brief": ".//table", "hits": ".//table[@id='intelli_table']//tr",
-             "whois": ".//table[@class='table-horizonal']"},
+             "whois": ".//table[@class='table-horizonal']",
+             "cohosted": ".//table[@id='share_domain_table']//td"},
     "samples": {"rows": ".//table//tr"},
     "history": {"ips": ".//table[@id='his_table']//tr",
                 "domains": ".//table[@id='his_domain_table']//tr"},
@@ -190,6 +191,25 @@ def extract_subdomains(captures: DataFrame) -> DataFrame:
     return subdomains_from(_frags(captures, "subdomains"))
 
 
+def related_domains_from(frags: DataFrame) -> DataFrame:
+    """(page_id, indicator, relation, pos, domain): co-hosted domains listed on main pages
+    and subdomains from subdomain pages, stripped, empty cells skipped."""
+    texts = F.filter(F.transform("xmls", lambda x: utrim(xpath_string(x, "/*"))),
+                     lambda t: t != "")
+    cells = frags.filter(((F.col("section") == "main") & (F.col("part") == "cohosted"))
+                         | ((F.col("section") == "subdomains") & (F.col("part") == "cells")))
+    out = cells.select("page_id", "indicator",
+                       F.when(F.col("section") == "main", F.lit("cohosted"))
+                       .otherwise(F.lit("subdomain")).alias("relation"),
+                       F.posexplode(texts).alias("pos0", "domain"))
+    return out.select("page_id", "indicator", "relation", (F.col("pos0") + 1).alias("pos"),
+                      "domain")
+
+
+def extract_related_domains(captures: DataFrame) -> DataFrame:
+    return related_domains_from(intel_fragments(intel_pages(captures, ["main", "subdomains"])))
+
+
 def indicators_from(frags: DataFrame) -> DataFrame:
     """Brief of each main page, its lookup token, and which section markers it shows."""
     briefs = F.filter("xmls", lambda x: F.call_function(

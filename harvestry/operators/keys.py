@@ -80,6 +80,24 @@ def append_new(spark: SparkSession, batch: DataFrame, table_path: str,
     return staged
 
 
+def replace_by_key(spark: SparkSession, batch: DataFrame, current: str | None,
+                   keys: Sequence[str], order: str = "seq") -> str:
+    """Upsert whole records, last wins, into a new snapshot; returns its path.
+
+    The rows of the snapshot at ``current`` (if any) and of ``batch`` are
+    reduced to the row with the greatest ``order`` per key (an aggregate,
+    combined map-side). The result is written to a fresh folder, whose
+    ``_SUCCESS`` marker says it is complete; the snapshot read is never
+    overwritten, so a failed run leaves the previous one intact.
+    """
+    rows = batch
+    if current is not None:
+        rows = spark.read.parquet(current).select(*batch.columns).unionByName(batch)
+    path = new_table_path(spark, "snapshot")
+    first_per_key(rows, keys, order, last=True).write.parquet(path)
+    return path
+
+
 def quarantine(df: DataFrame, checks: dict[str, Column], key_cols: Sequence[str]
                ) -> tuple[DataFrame, DataFrame]:
     """Split ``df`` into rows that pass every check and one reject row per failed check.

@@ -17,10 +17,11 @@ from harvestry.operators.products import product_vendors
 
 
 def report_set(merged_valid: DataFrame, backfill: DataFrame) -> DataFrame:
-    """(cve, cnvd, is_ics, vul_type, vendors) for merged and back-filled records."""
-    merged = merged_valid.select("cve", "cnvd", "is_ics", "vul_type", "vendors")
+    """(cve, cnvd, is_ics, vul_type, vendors, released) for merged and back-filled records."""
+    merged = merged_valid.select("cve", "cnvd", "is_ics", "vul_type", "vendors", "released")
     extra = backfill.select("cve", "cnvd", "is_ics", F.lit(None).cast("string").alias("vul_type"),
-                            product_vendors(F.col("product_lines"), "cnvd").alias("vendors"))
+                            product_vendors(F.col("product_lines"), "cnvd").alias("vendors"),
+                            text_date("released").alias("released"))
     return merged.unionByName(extra)
 
 
@@ -54,6 +55,12 @@ def ics_by_vendor(reports: DataFrame) -> DataFrame:
             .groupBy("vendor").agg(F.count(F.lit(1)).alias("n")))
 
 
+def ics_by_year(reports: DataFrame) -> DataFrame:
+    """Industrial-control records per release year (null when the date is missing)."""
+    return (ics_records(reports).select(F.year("released").alias("year"))
+            .groupBy("year").agg(F.count(F.lit(1)).alias("n")))
+
+
 def severity_by_year(merged_valid: DataFrame) -> DataFrame:
     return (merged_valid.select(F.year("released").alias("year"),
                                 F.col("cvss.severity").alias("severity"))

@@ -441,7 +441,7 @@ FROM g
 
 def _report_set(spark: SparkSession, root: str) -> DataFrame:
     t = tables(spark, root)
-    outputs = ["cve", "cnvd", "is_ics", "vul_type", "vendors", "cvss"]
+    outputs = ["cve", "cnvd", "is_ics", "vul_type", "vendors", "released", "cvss"]
     valid, _ = adv.split_unreadable(adv.merge_advisories(t.cve_feed, t.cnvd_feed, t.cnnvd_feed,
                                                          t.ics_list, outputs))
     backfill = adv.backfill_records(t.cve_feed, t.cnvd_feed, t.ics_list)
@@ -500,6 +500,23 @@ SELECT vendor, count(*) AS n FROM iv GROUP BY vendor
 """
 
 
+def ics_by_year(spark: SparkSession, root: str) -> DataFrame:
+    """Industrial-control advisories per release year, merged and back-filled records alike."""
+    return reports.ics_by_year(_report_set(spark, root))
+
+
+ICS_BY_YEAR_SQL = f"""
+WITH keys AS ({MERGED_ADVISORY_KEYS_SQL}),
+txt AS ({MERGED_ADVISORY_TEXT_SQL}),
+bfs AS ({BACKFILL_CNVD_RECORDS_SQL}),
+y AS (
+  SELECT year(t.released) AS year FROM keys k JOIN txt t USING (cve) WHERE k.is_ics
+  UNION ALL
+  SELECT year({sql_date('f.released')}) FROM bfs b JOIN cnvd_feed f USING (seq) WHERE b.is_ics)
+SELECT CAST(year AS INTEGER) AS year, count(*) AS n FROM y GROUP BY ALL
+"""
+
+
 def severity_by_year(spark: SparkSession, root: str) -> DataFrame:
     """Merged advisories by release year and graded severity."""
     t = tables(spark, root)

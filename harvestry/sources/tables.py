@@ -69,3 +69,28 @@ class Tables:
         if name not in SCHEMAS:
             raise AttributeError(name)
         return read_table(self.spark, self.root, name)
+
+
+def read_pages(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """Captured pages from Parquet, JSON lines, or a folder of saved HTML files.
+
+    Parquet and JSON are read with the declared captures schema. For
+    ``fmt="html"`` every ``*.html`` file under ``path`` is one page: its
+    address is the file path, its body the file decoded as UTF-8, its
+    ``page_id`` a 64-bit hash of the path and ``fetched_at`` the file's
+    modification time; ``status`` and ``request_url`` are unknown.
+    """
+    if fmt == "parquet":
+        return spark.read.schema(CAPTURES).parquet(path)
+    if fmt == "json":
+        return spark.read.schema(CAPTURES).json(path)
+    if fmt == "html":
+        from pyspark.sql import functions as F
+        files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.html")
+                 .option("recursiveFileLookup", "true").load(path))
+        return files.select(
+            F.xxhash64("path").alias("page_id"), F.col("path").alias("url"),
+            F.lit(None).cast("string").alias("request_url"), F.lit(None).cast("int").alias("status"),
+            F.col("modificationTime").alias("fetched_at"),
+            F.decode("content", "UTF-8").alias("html"))
+    raise ValueError(f"unknown page format {fmt!r}")

@@ -28,6 +28,7 @@ CASES = [
     (jobs.ics_summary, jobs.ICS_SUMMARY_SQL),
     (jobs.ics_by_type, jobs.ICS_BY_TYPE_SQL),
     (jobs.ics_by_vendor, jobs.ICS_BY_VENDOR_SQL),
+    (jobs.ics_by_year, jobs.ICS_BY_YEAR_SQL),
     (jobs.severity_by_year, jobs.SEVERITY_BY_YEAR_SQL),
     (jobs.vendor_cves_by_year, jobs.VENDOR_CVES_BY_YEAR_SQL),
     (jobs.top_vendors_by_advisories, jobs.TOP_VENDORS_BY_ADVISORIES_SQL),

@@ -232,3 +232,39 @@ def test_listing_recipe_rows_and_rejects(spark):
     assert got == [(1, "Tool A", "1.0", "xy", "2016-01-01", "https://www.demo.example.com/f/a b.zip"),
                    (3, "Tool C", None, "z", "2017-02-02", "https://www.demo.example.com/d/c.zip")]
     assert [(r.pos, r.reason) for r in rejects.collect()] == [(2, "empty name")]
+
+
+def test_read_pages_from_html_folder(spark, tmp_path):
+    from harvestry.sources.tables import read_pages
+    (tmp_path / "a").mkdir()
+    (tmp_path / "a" / "one.html").write_text("<a href='x.zip'>x</a>", encoding="utf-8")
+    (tmp_path / "two.html").write_text("<p>二</p>", encoding="utf-8")
+    (tmp_path / "skip.txt").write_text("no", encoding="utf-8")
+    pages = read_pages(spark, str(tmp_path), "html")
+    got = sorted((r.url.rsplit("/", 1)[-1], r.html) for r in pages.collect())
+    assert got == [("one.html", "<a href='x.zip'>x</a>"), ("two.html", "<p>二</p>")]
+    assert links.extract_links(pages).count() == 1
+
+
+def test_replace_by_key_last_wins(spark):
+    from harvestry.operators.keys import replace_by_key
+    first = spark.createDataFrame([(1, "k1", "a"), (2, "k2", "b")], "seq long, k string, v string")
+    snap1 = replace_by_key(spark, first, None, ["k"])
+    later = spark.createDataFrame([(3, "k1", "c"), (0, "k2", "old")], "seq long, k string, v string")
+    snap2 = replace_by_key(spark, later, snap1, ["k"])
+    assert sorted(tuple(r) for r in spark.read.parquet(snap2).collect()) == [(2, "k2", "b"), (3, "k1", "c")]
+    assert spark.read.parquet(snap1).count() == 2
+
+
+def test_related_domains(spark):
+    from harvestry.operators.intel import extract_related_domains
+    main = ("<table id='share_domain_table'><tr><td> a.example </td><td> </td>"
+            "<td>b.example</td></tr></table>")
+    subs = "<table id='sub_domain_table'><tr><td>x.d.example<tr><td>y.d.example</table>"
+    caps = captures(spark, [(1, "https://intel.example.io/domain/d.example", 200, main),
+                            (2, "https://intel.example.io/domain/d.example/subdomains", None, subs)])
+    got = sorted(tuple(r) for r in extract_related_domains(caps).collect())
+    assert got == [(1, "d.example", "cohosted", 1, "a.example"),
+                   (1, "d.example", "cohosted", 2, "b.example"),
+                   (2, "d.example", "subdomain", 1, "x.d.example"),
+                   (2, "d.example", "subdomain", 2, "y.d.example")]
