@@ -87,3 +87,13 @@ def contains_digit(c: Column) -> Column:
 def ws_split(c: Column | str) -> Column:
     """Split on runs of Unicode white space."""
     return F.split(col_(c), f"{WS}+")
+
+
+def let(value: Column, body) -> Column:
+    """``body(v)`` with ``value`` evaluated once and bound to ``v``.
+
+    Spark inlines a column every time an expression refers to it; binding it
+    as the element of a one-item array evaluated by ``transform`` computes
+    it once, however often ``body`` uses it.
+    """
+    return F.element_at(F.transform(F.array(value), body), 1)

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from harvestry.functions.text import is_blank, non_blank, present, text_date
+from harvestry.functions.text import is_blank, let, non_blank, present, text_date
 from harvestry.operators.cvss import bad_score, grade, vector_weights, word_weights
 from harvestry.operators.keys import first_per_key, quarantine
 from harvestry.operators.products import nest_products, product_vendors
@@ -130,16 +130,25 @@ def _merge_fields(outputs: list[str]) -> dict[str, Column]:
 
 
 def _merged_cvss(rc: Column, vc: Column) -> Column:
-    chosen_raw = F.when(rc.isNotNull(), rc).otherwise(vc)
+    """The CVE feed's CVSS if present, else the CNVD feed's, with weights and grade.
+
+    The chosen raw struct, its six weights and its grade are each computed
+    once (bound with :func:`let`) and then assembled.
+    """
+    def assemble(c: Column) -> Column:
+        g = c["grade"]
+        w = c["weights"]
+        return F.when(c["raw"].isNotNull(), F.struct(
+            g["base_score"].alias("base_score"),
+            *[w[x].alias(x) for x in ("access_vector", "access_complexity", "authentication",
+                                       "conf_impact", "integ_impact", "avail_impact")],
+            g["severity"].alias("severity"), g["readable"].alias("readable")))
+    chosen = F.when(rc.isNotNull(), rc).otherwise(vc)
     weights = F.when(rc.isNotNull(), word_weights(rc)).when(vc.isNotNull(),
                                                             vector_weights(vc["vector"]))
-    g = grade(chosen_raw)
-    return F.when(chosen_raw.isNotNull(), F.struct(
-        g["base_score"].alias("base_score"),
-        *[weights[w].alias(w) for w in ("access_vector", "access_complexity", "authentication",
-                                         "conf_impact", "integ_impact", "avail_impact")],
-        g["severity"].alias("severity"),
-        g["readable"].alias("readable")))
+    staged = let(chosen, lambda raw: F.struct(raw.alias("raw"), grade(raw).alias("grade")))
+    return let(F.struct(staged["raw"].alias("raw"), staged["grade"].alias("grade"),
+                        weights.alias("weights")), assemble)
 
 
 def merge_advisories(cve: DataFrame, cnvd: DataFrame, cnnvd: DataFrame,

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from harvestry.functions.text import UNRATED, decimal_value, is_blank, severity_of, utrim
+from harvestry.functions.text import UNRATED, decimal_value, is_blank, let, severity_of, utrim
 
 # Output field names of the six weights, in CVSS v2 order.
 WEIGHTS = ("access_vector", "access_complexity", "authentication",
@@ -41,20 +41,23 @@ def _impact(word: Column) -> Column:
 
 def word_weights(cvss: Column) -> Column:
     """Six weights from the CVE feed's labelled words (trimmed, upper-cased)."""
-    w = {name: F.upper(utrim(cvss[name])) for name in WEIGHTS}
-    av, ac, au = w["access_vector"], w["access_complexity"], w["authentication"]
-    return F.struct(
-        (F.when(av.contains("LOCAL"), _dbl(0.395))
-         .when(av.isin("ADJACENT NETWORK", "ADJACENT_NETWORK"), _dbl(0.646))
-         .when(av == "NETWORK", _dbl(1.0))).alias("access_vector"),
-        (F.when(ac == "HIGH", _dbl(0.35)).when(ac == "MEDIUM", _dbl(0.61))
-         .when(ac == "LOW", _dbl(0.71))).alias("access_complexity"),
-        (F.when(au.contains("MULTIPLE"), _dbl(0.45)).when(au.contains("SINGLE"), _dbl(0.56))
-         .when(au == "NONE", _dbl(0.704))).alias("authentication"),
-        _impact(w["conf_impact"]).alias("conf_impact"),
-        _impact(w["integ_impact"]).alias("integ_impact"),
-        _impact(w["avail_impact"]).alias("avail_impact"),
-    )
+    words = F.struct(*[F.upper(utrim(cvss[name])).alias(name) for name in WEIGHTS])
+
+    def weigh(w: Column) -> Column:
+        av, ac, au = w["access_vector"], w["access_complexity"], w["authentication"]
+        return F.struct(
+            (F.when(av.contains("LOCAL"), _dbl(0.395))
+             .when(av.isin("ADJACENT NETWORK", "ADJACENT_NETWORK"), _dbl(0.646))
+             .when(av == "NETWORK", _dbl(1.0))).alias("access_vector"),
+            (F.when(ac == "HIGH", _dbl(0.35)).when(ac == "MEDIUM", _dbl(0.61))
+             .when(ac == "LOW", _dbl(0.71))).alias("access_complexity"),
+            (F.when(au.contains("MULTIPLE"), _dbl(0.45)).when(au.contains("SINGLE"), _dbl(0.56))
+             .when(au == "NONE", _dbl(0.704))).alias("authentication"),
+            _impact(w["conf_impact"]).alias("conf_impact"),
+            _impact(w["integ_impact"]).alias("integ_impact"),
+            _impact(w["avail_impact"]).alias("avail_impact"),
+        )
+    return let(words, weigh)
 
 
 def _vector_code(vector: Column, key: str) -> Column:
@@ -68,30 +71,34 @@ def _vector_code(vector: Column, key: str) -> Column:
 
 def vector_weights(vector: Column) -> Column:
     """Six weights from a CVSS v2 vector string; a missing key or unknown code gives null."""
-    fields = []
-    for name in WEIGHTS:
-        key = VECTOR_KEYS[name]
-        code = _vector_code(vector, key)
-        expr = None
-        for c, weight in VECTOR_WEIGHTS[key].items():
-            expr = (F.when(code == c, _dbl(weight)) if expr is None
-                    else expr.when(code == c, _dbl(weight)))
-        fields.append(expr.alias(name))
-    return F.struct(*fields)
+    codes = F.struct(*[_vector_code(vector, VECTOR_KEYS[name]).alias(name) for name in WEIGHTS])
+
+    def weigh(c: Column) -> Column:
+        fields = []
+        for name in WEIGHTS:
+            code, expr = c[name], None
+            for k, weight in VECTOR_WEIGHTS[VECTOR_KEYS[name]].items():
+                expr = (F.when(code == k, _dbl(weight)) if expr is None
+                        else expr.when(code == k, _dbl(weight)))
+            fields.append(expr.alias(name))
+        return F.struct(*fields)
+    return let(codes, weigh)
 
 
 def grade(cvss: Column) -> Column:
     """Typed score and grade: struct(base_score, severity, readable).
 
     Unrated or scoreless: both null and readable. A non-blank score that is
-    not a finite decimal number: both null and not readable.
+    not a finite decimal number: both null and not readable. The score is
+    parsed once and reused by the grade.
     """
     raw = cvss["base_score"]
-    ungraded = (cvss["severity"] == F.lit(UNRATED)) | is_blank(raw)
-    score = F.when(~F.coalesce(ungraded, F.lit(False)), decimal_value(raw))
-    readable = F.coalesce(ungraded, F.lit(False)) | score.isNotNull()
-    return F.struct(score.alias("base_score"), severity_of(score).alias("severity"),
-                    readable.alias("readable"))
+    ungraded = F.coalesce((cvss["severity"] == F.lit(UNRATED)) | is_blank(raw), F.lit(False))
+    parsed = F.struct(ungraded.alias("ungraded"),
+                      F.when(~ungraded, decimal_value(raw)).alias("score"))
+    return let(parsed, lambda p: F.struct(
+        p["score"].alias("base_score"), severity_of(p["score"]).alias("severity"),
+        (p["ungraded"] | p["score"].isNotNull()).alias("readable")))
 
 
 def bad_score(cvss: Column) -> Column:

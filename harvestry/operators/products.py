@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from harvestry.functions.text import contains_digit, is_blank, utrim, ws_split
+from harvestry.functions.text import contains_digit, is_blank, let, utrim, ws_split
 
 # Lines meaning "no product information yet".
 NONE_YET = ("暂无", "暂无数据")
@@ -24,36 +24,35 @@ NONE_YET = ("暂无", "暂无数据")
 
 def cpe_product(line: Column) -> Column:
     """struct(vendor, name, version, part) of a CPE line, or null when it has under four fields."""
-    f = F.split(line, ":")
-    return F.when(line.isNotNull() & (F.size(f) >= 4), F.struct(
+    return let(F.split(line, ":"), lambda f: F.when(line.isNotNull() & (F.size(f) >= 4), F.struct(
         F.get(f, 2).alias("vendor"), F.get(f, 3).alias("name"), F.get(f, 4).alias("version"),
-        F.regexp_replace(F.get(f, 1), "/", "").alias("part")))
+        F.regexp_replace(F.get(f, 1), "/", "").alias("part"))))
 
 
 def cnvd_product(line: Column) -> Column:
     """struct(vendor, name, version) of a CNVD line, or null for blank and placeholder lines."""
-    t = utrim(line)
-    tok = F.split(t, " ")
-    n = F.size(tok)
-    last = F.get(tok, n - 1)
-    has_version = (n > 1) & contains_digit(last)
-    name = (F.when(n == 1, F.lit(None).cast("string"))
-            .when(has_version, F.array_join(F.slice(tok, 2, F.greatest(n - 2, F.lit(0))), " "))
-            .otherwise(F.array_join(F.slice(tok, 2, F.greatest(n - 1, F.lit(0))), " ")))
-    version = F.when(has_version, last)
-    return F.when(t.isNotNull() & (t != "") & (t != NONE_YET[0]), F.struct(
-        F.get(tok, 0).alias("vendor"), name.alias("name"), version.alias("version")))
+    def parse(t: Column, tok: Column) -> Column:
+        n = F.size(tok)
+        last = F.get(tok, n - 1)
+        has_version = (n > 1) & contains_digit(last)
+        name = (F.when(n == 1, F.lit(None).cast("string"))
+                .when(has_version, F.array_join(F.slice(tok, 2, F.greatest(n - 2, F.lit(0))), " "))
+                .otherwise(F.array_join(F.slice(tok, 2, F.greatest(n - 1, F.lit(0))), " ")))
+        return F.when(t.isNotNull() & (t != "") & (t != NONE_YET[0]), F.struct(
+            F.get(tok, 0).alias("vendor"), name.alias("name"),
+            F.when(has_version, last).alias("version")))
+    return let(utrim(line), lambda t: let(F.split(t, " "), lambda tok: parse(t, tok)))
 
 
 def cnnvd_product(line: Column) -> Column:
     """struct(vendor, name, version) of a CNNVD line, or null for blank and placeholder lines."""
-    f = F.split(line, ":")
-    words = ws_split(utrim(F.get(f, 0)))
-    last = utrim(F.get(f, F.size(f) - 1))
-    version = F.when((F.size(f) >= 2) & contains_digit(last), last)
+    def parse(f: Column) -> Column:
+        words = ws_split(utrim(F.get(f, 0)))
+        return let(utrim(F.get(f, F.size(f) - 1)), lambda last: F.struct(
+            F.get(words, 0).alias("vendor"), F.get(words, 1).alias("name"),
+            F.when((F.size(f) >= 2) & contains_digit(last), last).alias("version")))
     keep = ~is_blank(line) & ~line.isin(*NONE_YET)
-    return F.when(keep, F.struct(F.get(words, 0).alias("vendor"), F.get(words, 1).alias("name"),
-                                 version.alias("version")))
+    return F.when(keep, let(F.split(line, ":"), parse))
 
 
 PARSERS = {"cve": cpe_product, "cnvd": cnvd_product, "cnnvd": cnnvd_product}
@@ -88,14 +87,16 @@ def nest_products(lines: Column, dialect: str = "cve") -> Column:
     Items are (name, version, part); ``part`` is null outside CPE lines. A
     record with no product gives ``[]``.
     """
-    parsed = parsed_products(lines, dialect)
-    vendors = F.array_sort(F.array_distinct(F.transform(parsed, lambda p: p["vendor"])))
     def item(p: Column) -> Column:
         part = p["part"] if dialect == "cve" else F.lit(None).cast("string")
         return F.struct(p["name"].alias("name"), p["version"].alias("version"), part.alias("part"))
-    nested = F.transform(vendors, lambda v: F.struct(
-        v.alias("vendor"),
-        F.transform(F.filter(parsed, lambda p: p["vendor"].eqNullSafe(v)), item).alias("items")))
+
+    def by_vendor(parsed: Column) -> Column:
+        vendors = F.array_sort(F.array_distinct(F.transform(parsed, lambda p: p["vendor"])))
+        return F.transform(vendors, lambda v: F.struct(
+            v.alias("vendor"),
+            F.transform(F.filter(parsed, lambda p: p["vendor"].eqNullSafe(v)), item).alias("items")))
+    nested = let(parsed_products(lines, dialect), by_vendor)
     return F.coalesce(nested, F.array().cast(
         "array<struct<vendor:string,items:array<struct<name:string,version:string,part:string>>>>"))
 
