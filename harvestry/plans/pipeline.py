@@ -77,13 +77,15 @@ def flag_by_vendor_patterns(records: DataFrame, patterns: DataFrame,
             .drop("__hit"))
 
 
-def repair_record_ids(records: DataFrame) -> DataFrame:
+def repair_record_ids(spark: SparkSession, records: DataFrame) -> DataFrame:
     """Replace each record's CVE text by its repaired id(s), settling collisions.
 
     ``rkey`` must be unique per record; it orders records when split ids
-    collide.
+    collide. The repaired ids are stored once, since settling the claims
+    reads them several times.
     """
-    repaired = repair_cve_ids(records.select("rkey", F.col("cve")).withColumnRenamed("rkey", "seq"))
+    ids = records.select(F.col("rkey").alias("seq"), "cve")
+    repaired = write_table(spark, repair_cve_ids(ids), "repaired_ids")
     claims = claim_split_ids(repaired).withColumnRenamed("seq", "rkey")
     return records.drop("cve").join(claims, "rkey")
 
@@ -98,6 +100,6 @@ def backfill_flag_repair(spark: SparkSession, cve: DataFrame, cnvd: DataFrame, c
     write_table(spark, extra_rejects, "backfill_rejects")
     both = (merged.withColumn("rkey", F.col("seq") * 2)
             .unionByName(extra.select(*ADVISORY_COLUMNS).withColumn("rkey", F.col("seq") * 2 + 1)))
-    flagged = flag_by_vendor_patterns(both, patterns)
-    out = repair_record_ids(flagged)
+    flagged = write_table(spark, flag_by_vendor_patterns(both, patterns), "flagged_advisories")
+    out = repair_record_ids(spark, flagged)
     return write_table(spark, out.select(*ADVISORY_COLUMNS, "rkey"), "advisories")
