@@ -24,7 +24,7 @@ def write_table(spark: SparkSession, df: DataFrame, name: str, mode: str = "over
     return spark.read.parquet(path)
 
 
-# --- SQL fragments (DuckDB dialect) used to build the reference statements ---
+# --- SQL fragments (DuckDB dialect) for the statements of job results ---
 
 # One Unicode white-space character (same class as harvestry.functions.text.WS).
 SQL_WS = r"[\s\p{Z}\x{0B}\x{85}]"

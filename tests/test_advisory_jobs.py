@@ -1,4 +1,4 @@
-"""Advisory jobs against their reference SQL on the sample and odd tables."""
+"""Advisory jobs against SQL statements of their results, on the sample and odd tables."""
 
 from __future__ import annotations
 

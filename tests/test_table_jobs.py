@@ -1,4 +1,4 @@
-"""Capture-log, catalogue and capture-table jobs against their reference SQL."""
+"""Capture-log, catalogue and capture-table jobs against SQL statements of their results."""
 
 from __future__ import annotations
 
