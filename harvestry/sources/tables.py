@@ -94,3 +94,17 @@ def read_pages(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFram
             F.col("modificationTime").alias("fetched_at"),
             F.decode("content", "UTF-8").alias("html"))
     raise ValueError(f"unknown page format {fmt!r}")
+
+
+def write_clustered_pages(pages: DataFrame, path: str, rows_per_file: int = 200_000) -> None:
+    """Store captures range-partitioned and sorted by address.
+
+    Files and their row groups then each cover a narrow range of addresses,
+    so the address-prefix filters of the page jobs skip the bodies of other
+    hosts from Parquet statistics alone. The number of files follows the
+    row count, ``rows_per_file`` rows each.
+    """
+    n = pages.count()
+    parts = max(1, -(-n // rows_per_file))
+    (pages.repartitionByRange(parts, "url").sortWithinPartitions("url", "page_id")
+     .write.mode("errorifexists").parquet(path))

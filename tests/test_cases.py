@@ -268,3 +268,16 @@ def test_related_domains(spark):
                    (1, "d.example", "cohosted", 2, "b.example"),
                    (2, "d.example", "subdomain", 1, "x.d.example"),
                    (2, "d.example", "subdomain", 2, "y.d.example")]
+
+
+def test_clustered_pages_keep_rows_and_prune(spark, tmp_path):
+    import os
+    from harvestry.sources.tables import read_table, write_clustered_pages
+    from harvestry.plans.intel import extract_detections
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    out = str(tmp_path / "captures.parquet")
+    write_clustered_pages(read_table(spark, root, "captures"), out, rows_per_file=100)
+    assert spark.read.parquet(out).count() == read_table(spark, root, "captures").count()
+    got = sorted(tuple(r) for r in extract_detections(spark, str(tmp_path)).collect())
+    want = sorted(tuple(r) for r in extract_detections(spark, root).collect())
+    assert got == want
