@@ -128,14 +128,20 @@ def reachable_pages(spark: SparkSession, seeds: DataFrame, edges: DataFrame,
     start = (seeds.select("normal_id", "url", F.lit(0).alias("depth"))
              .dropDuplicates(["normal_id", "url"]))
     if edges.count() <= bucketed_above:
-        visited = _stored(spark, start, "reach_visited")
-        frontier, depth = visited, 0
+        # The visited set is the union of the stored rounds, read back together,
+        # so no round rewrites what earlier rounds stored.
+        rounds = [new_table_path(spark, "reach_round")]
+        start.write.parquet(rounds[0])
+        frontier, depth = spark.read.parquet(rounds[0]), 0
         while True:
             depth += 1
-            frontier = _stored(spark, _round(frontier, edges, visited, depth), "reach_frontier")
+            visited = spark.read.parquet(*rounds)
+            path = new_table_path(spark, "reach_round")
+            _round(frontier, edges, visited, depth).write.parquet(path)
+            frontier = spark.read.parquet(path)
             if frontier.isEmpty():
                 return visited
-            visited = _stored(spark, visited.unionByName(frontier), "reach_visited")
+            rounds.append(path)
     edge_table = _bucketed(spark, edges, "reach_edges", ["src"])
     visited_table = _bucketed(spark, start, "reach_visited", ["normal_id", "url"])
     frontier, depth = spark.table(visited_table), 0
