@@ -142,16 +142,20 @@ def _frags(captures: DataFrame, section: str) -> DataFrame:
     return intel_fragments(intel_pages(captures, [section]))
 
 
-def detections_from(frags: DataFrame) -> DataFrame:
+def _ids(with_kind: bool) -> list[str]:
+    return ["page_id", "indicator"] + (["kind"] if with_kind else [])
+
+
+def detections_from(frags: DataFrame, with_kind: bool = False) -> DataFrame:
     """Intelligence hits listed on main pages: source, find_time, type, ranked per page."""
     rows = F.transform("xmls", lambda x: F.struct(*[
         c.alias(n) for c, n in zip(_cells(x, 3), ("source", "find_time", "type"))]))
     kept = F.filter(rows, lambda r: ~((F.coalesce(r["source"], F.lit("")) == "")
                                       & (F.coalesce(r["find_time"], F.lit("")) == "")
                                       & (F.coalesce(r["type"], F.lit("")) == "")))
-    out = _part(frags, "main", "hits").select("page_id", "indicator",
+    out = _part(frags, "main", "hits").select(*_ids(with_kind),
                                               F.posexplode(kept).alias("pos0", "r"))
-    return out.select("page_id", "indicator", (F.col("pos0") + 1).alias("pos"),
+    return out.select(*_ids(with_kind), (F.col("pos0") + 1).alias("pos"),
                       "r.source", "r.find_time", "r.type")
 
 
@@ -162,15 +166,15 @@ def extract_detections(captures: DataFrame) -> DataFrame:
 SAMPLE_FIELDS = ("sha256", "family", "type", "rate", "analysis_time")
 
 
-def samples_from(frags: DataFrame) -> DataFrame:
+def samples_from(frags: DataFrame, with_kind: bool = False) -> DataFrame:
     """Related malware samples from samples pages: rows with exactly five cells."""
     five = F.filter("xmls", lambda x: xpath_int(x, "count(/*/td)") == 5)
     rows = F.transform(five, lambda x: F.struct(*[
         utrim(xpath_string(x, f"/*/td[{i}]")).alias(n)
         for i, n in enumerate(SAMPLE_FIELDS, start=1)]))
     out = (_part(frags, "samples", "rows").filter(~F.col("no_samples"))
-           .select("page_id", "indicator", F.posexplode(rows).alias("pos0", "r")))
-    return out.select("page_id", "indicator", (F.col("pos0") + 1).alias("pos"),
+           .select(*_ids(with_kind), F.posexplode(rows).alias("pos0", "r")))
+    return out.select(*_ids(with_kind), (F.col("pos0") + 1).alias("pos"),
                       *[F.col(f"r.{n}").alias(n) for n in SAMPLE_FIELDS])
 
 
@@ -178,13 +182,13 @@ def extract_samples(captures: DataFrame) -> DataFrame:
     return samples_from(_frags(captures, "samples"))
 
 
-def subdomains_from(frags: DataFrame) -> DataFrame:
+def subdomains_from(frags: DataFrame, with_kind: bool = False) -> DataFrame:
     """Subdomains listed on subdomain pages, trimmed, empty cells skipped."""
     texts = F.filter(F.transform("xmls", lambda x: utrim(xpath_string(x, "/*"))),
                      lambda t: t != "")
     out = _part(frags, "subdomains", "cells").select(
-        "page_id", "indicator", F.posexplode(texts).alias("pos0", "domain"))
-    return out.select("page_id", "indicator", (F.col("pos0") + 1).alias("pos"), "domain")
+        *_ids(with_kind), F.posexplode(texts).alias("pos0", "domain"))
+    return out.select(*_ids(with_kind), (F.col("pos0") + 1).alias("pos"), "domain")
 
 
 def extract_subdomains(captures: DataFrame) -> DataFrame:
@@ -238,20 +242,20 @@ def extract_indicators(captures: DataFrame) -> DataFrame:
     return indicators_from(_frags(captures, "main"))
 
 
-def dns_history_from(frags: DataFrame) -> tuple[DataFrame, DataFrame]:
+def dns_history_from(frags: DataFrame, with_kind: bool = False) -> tuple[DataFrame, DataFrame]:
     """Past IPs of domains (time, ips, country, province) and past domains of IPs (time, domain)."""
     hist = frags.filter(F.col("section") == "history")
-    rows = hist.select("page_id", "indicator", "part", F.posexplode("xmls").alias("pos0", "x"))
+    rows = hist.select(*_ids(with_kind), "part", F.posexplode("xmls").alias("pos0", "x"))
     nodes = xpath_list(F.col("x"), "/*/td[1]/text()")
 
     def node(i: int) -> Column:
         return utrim(F.try_element_at(nodes, F.lit(i)))
     past_ips = (rows.filter(F.col("part") == "ips")
-                .select("page_id", "indicator", (F.col("pos0") + 1).alias("pos"),
+                .select(*_ids(with_kind), (F.col("pos0") + 1).alias("pos"),
                         node(1).alias("time"), node(2).alias("ips"),
                         node(4).alias("country"), node(5).alias("province")))
     past_domains = (rows.filter(F.col("part") == "domains")
-                    .select("page_id", "indicator", (F.col("pos0") + 1).alias("pos"),
+                    .select(*_ids(with_kind), (F.col("pos0") + 1).alias("pos"),
                             utrim(xpath_string(F.col("x"), "/*/td[1]")).alias("time"),
                             utrim(xpath_string(F.col("x"), "/*/td[2]")).alias("domain")))
     return past_ips, past_domains
@@ -265,7 +269,7 @@ WHOIS_FIELDS = ("registrar", "institution", "email", "address", "phone", "re_tim
                 "update_time", "provider", "server")
 
 
-def whois_from(frags: DataFrame) -> DataFrame:
+def whois_from(frags: DataFrame, with_kind: bool = False) -> DataFrame:
     """Current WHOIS registration from main pages: ten positional values, not stripped.
 
     With more than ten values, the second is dropped first. Pages with fewer
@@ -277,21 +281,21 @@ def whois_from(frags: DataFrame) -> DataFrame:
     current = F.when(F.size(trimmed) >= 10, F.struct(*[
         F.get(trimmed, i).alias(n) for i, n in enumerate(WHOIS_FIELDS)]))
     return (_part(frags, "main", "whois").filter(F.size("xmls") > 0)
-            .select("page_id", "indicator", current.alias("current")))
+            .select(*_ids(with_kind), current.alias("current")))
 
 
 def extract_whois(captures: DataFrame) -> DataFrame:
     return whois_from(_frags(captures, "main"))
 
 
-def whois_history_from(frags: DataFrame) -> DataFrame:
+def whois_history_from(frags: DataFrame, with_kind: bool = False) -> DataFrame:
     """Past WHOIS registrations: date and messages (own text, then p texts, then p/span texts)."""
     rows = _part(frags, "whois_history", "rows").select(
-        "page_id", "indicator", F.posexplode("xmls").alias("pos0", "x"))
+        *_ids(with_kind), F.posexplode("xmls").alias("pos0", "x"))
     parts = F.concat(xpath_list(F.col("x"), "/*/td[2]/text()"),
                      xpath_list(F.col("x"), "/*/td[2]/p/text()"),
                      xpath_list(F.col("x"), "/*/td[2]/p/span/text()"))
-    return rows.select("page_id", "indicator", (F.col("pos0") + 1).alias("pos"),
+    return rows.select(*_ids(with_kind), (F.col("pos0") + 1).alias("pos"),
                        utrim(xpath_string(F.col("x"), "/*/td[1]")).alias("date"),
                        F.transform(parts, lambda t: utrim(t)).alias("message"))
 

@@ -1,8 +1,8 @@
 """Nested threat profiles from the per-section extracts.
 
-Every section is reduced to one array per indicator, ordered by ``pos`` (the
-rows of one indicator's page, a bounded group), and the sections are joined
-on the indicator. Only the latest capture of each (kind, indicator, section)
+Every section is reduced to one array per (kind, indicator), ordered by
+``pos`` (the rows of one indicator's page, a bounded group), and the sections
+are joined on that key. Only the latest capture of each (kind, indicator, section)
 counts, so recaptures replace older pages instead of duplicating rows. A
 missing or empty section is null.
 """
@@ -17,11 +17,14 @@ from harvestry.operators.captures import latest_sections
 from harvestry.operators.seeds import indicator_keys
 
 
+KEY = ["kind", "indicator"]
+
+
 def _nest(df: DataFrame, fields: list[str], name: str) -> DataFrame:
-    """(indicator, name): the rows of each indicator as an array ordered by pos; null when none."""
-    return (df.groupBy("indicator")
+    """(kind, indicator, name): each indicator's rows as an array ordered by pos; null when none."""
+    return (df.groupBy(*KEY)
             .agg(F.array_sort(F.collect_list(F.struct("pos", *fields))).alias("__a"))
-            .select("indicator", F.transform("__a", lambda e: e.dropFields("pos")).alias(name)))
+            .select(*KEY, F.transform("__a", lambda e: e.dropFields("pos")).alias(name)))
 
 
 def latest_intel_fragments(captures: DataFrame) -> DataFrame:
@@ -60,27 +63,35 @@ def enrich_domains(captures: DataFrame) -> DataFrame:
 
 
 def profiles_from(frags: DataFrame, seeds: DataFrame | None = None) -> DataFrame:
-    """One nested profile per indicator (per seed key when ``seeds`` lines are given)."""
-    base = I.indicators_from(frags).select("indicator", "kind", "token", "base")
-    detections = _nest(I.detections_from(frags), ["source", "find_time", "type"], "detections")
-    samples = _nest(I.samples_from(frags), list(I.SAMPLE_FIELDS), "samples")
-    past_ips, past_domains = I.dns_history_from(frags)
+    """One nested profile per (kind, indicator); with seed ``lines``, one per seeded key.
+
+    A seeded key gets the kind of its captured pages (a key filed under the
+    wrong kind in the seeds still finds its pages), else the seed's kind; a
+    key captured under both kinds has one profile per kind.
+    """
+    base = I.indicators_from(frags).select(*KEY, "token", "base")
+    detections = _nest(I.detections_from(frags, True), ["source", "find_time", "type"],
+                       "detections")
+    samples = _nest(I.samples_from(frags, True), list(I.SAMPLE_FIELDS), "samples")
+    past_ips, past_domains = I.dns_history_from(frags, True)
     ips = _nest(past_ips, ["time", "ips", "country", "province"], "past_ips")
     doms = _nest(past_domains, ["time", "domain"], "past_domains")
-    subs = _nest(I.subdomains_from(frags), ["domain"], "subs")
-    whois = I.whois_from(frags).select("indicator", "current")
-    history = _nest(I.whois_history_from(frags), ["date", "message"], "history")
-    cohosted = enrich_from(frags).select(F.col("domain").alias("indicator"), "cohosted")
+    subs = _nest(I.subdomains_from(frags, True), ["domain"], "subs")
+    whois = I.whois_from(frags, True).select(*KEY, "current")
+    history = _nest(I.whois_history_from(frags, True), ["date", "message"], "history")
+    cohosted = enrich_from(frags).select(F.lit("domain").alias("kind"),
+                                         F.col("domain").alias("indicator"), "cohosted")
 
+    page_keys = frags.select(*KEY).dropDuplicates(KEY)
     if seeds is not None:
         keys = indicator_keys(seeds).groupBy("indicator").agg(F.min("kind").alias("seed_kind"))
-        spine = keys.join(base, "indicator", "left").withColumn(
-            "kind", F.coalesce("kind", "seed_kind")).drop("seed_kind")
+        spine = (keys.join(page_keys, "indicator", "left")
+                 .select(F.coalesce("kind", "seed_kind").alias("kind"), "indicator"))
     else:
-        spine = base
-    joined = spine
+        spine = page_keys
+    joined = spine.join(base, KEY, "left")
     for part in (detections, samples, ips, doms, subs, whois, history, cohosted):
-        joined = joined.join(part, "indicator", "left")
+        joined = joined.join(part, KEY, "left")
     return joined.select(
         F.sha2(F.concat_ws("/", "kind", "indicator"), 256).alias("profile_id"),
         "indicator", "kind", "token", "base",

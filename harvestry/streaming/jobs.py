@@ -173,4 +173,4 @@ def profile_stream(stream: DataFrame, pages: EpochTable, profiles_path: str, che
 
 def current_profiles(spark: SparkSession, profiles_path: str) -> DataFrame:
     rows = spark.read.option("basePath", profiles_path).parquet(profiles_path)
-    return latest_by_key(rows, ["indicator"])
+    return latest_by_key(rows, ["kind", "indicator"])

@@ -103,8 +103,8 @@ def test_profiles_cover_seeds_and_stream_agrees(spark, sf_dir):
     assert {r.indicator for r in batch.collect()} == seeds
     streamed = streams.stream_profiles(spark, sf_dir)
     cols = ["indicator", "kind", "base", "threat", "dns", "subdomains", "whois"]
-    b = {r.indicator: r for r in batch.select(*cols).collect() if r.base is not None}
-    s = {r.indicator: r for r in streamed.select(*cols).collect()}
+    b = {(r.kind, r.indicator): r for r in batch.select(*cols).collect() if r.base is not None}
+    s = {(r.kind, r.indicator): r for r in streamed.select(*cols).collect()}
     assert set(b) <= set(s)
     for k, row in b.items():
         assert row == s[k]
