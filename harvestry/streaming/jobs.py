@@ -107,6 +107,34 @@ def merge_stream(stream: DataFrame, read_others, merged: EpochTable, rejects: Ep
     return _run(stream, batch, checkpoint, available_now)
 
 
+def change_feed_stream(spark: SparkSession, new_ids: EpochTable) -> DataFrame:
+    """Stream the ids an ingest job publishes, one epoch folder's files at a time."""
+    return (spark.readStream.schema(new_ids.schema).option("maxFilesPerTrigger", 1)
+            .parquet(f"{new_ids.path}/epoch=*"))
+
+
+def merge_new_records(ids_stream: DataFrame, records: EpochTable, read_others,
+                      merged: EpochTable, rejects: EpochTable, checkpoint: str,
+                      available_now: bool = True) -> StreamingQuery:
+    """Merge only the CVEs an ingest job newly inserted, reading their stored records.
+
+    Chained after :func:`ingest_feed`: each micro-batch holds CVE ids from the
+    change feed; their rows are taken from the ingested record table and
+    merged as in :func:`merge_stream`. A replayed or re-delivered id finds
+    its CVE already merged and adds nothing.
+    """
+    def batch(ids: DataFrame, epoch: int) -> None:
+        rows = records.read().join(ids.select("cve").dropDuplicates(["cve"]), "cve", "left_semi")
+        seen = merged.before(epoch).select("cve").unionByName(rejects.before(epoch).select("cve"))
+        pending = rows.join(seen, "cve", "left_anti")
+        cnvd, cnnvd, ics = read_others()
+        valid, bad = adv.split_unreadable(adv.merge_advisories(pending, cnvd, cnnvd, ics,
+                                                               adv.KEY_OUTPUTS))
+        merged.write(epoch, adv.merged_keys(valid))
+        rejects.write(epoch, bad)
+    return _run(ids_stream, batch, checkpoint, available_now)
+
+
 RUN_STATE = T.StructType([T.StructField(n, t) for n, t in (
     ("run_id", T.StringType()), ("site_id", T.StringType()), ("started", T.TimestampType()),
     ("failed", T.BooleanType()), ("closed", T.BooleanType()), ("events", T.LongType()))])

@@ -71,3 +71,22 @@ def test_feed_stream_restart_and_replay(spark, sf_dir):
     assert rows_of_spark(records.read()) == first
     assert_same(records.read().select("seq", "record_id", "cve", "cnvd", "cnnvd"), duck(sf_dir),
                 streams.STREAM_INGEST_FEED_SQL)
+
+
+def test_merge_chained_to_ingest_change_feed(spark, sf_dir):
+    """Ingest publishes new CVE ids; the chained merge of those ids equals the batch merge."""
+    schema = SCHEMAS["cve_feed"]
+    records = EpochTable(spark, new_table_path(spark, "recs"), schema)
+    ids = EpochTable(spark, new_table_path(spark, "ids"), J.KEY_SCHEMA)
+    src = J.file_stream(spark, os.path.join(sf_dir, "cve_feed.parquet"), schema)
+    J.ingest_feed(src, records, ids, new_table_path(spark, "ck1")).awaitTermination()
+    merged = EpochTable(spark, new_table_path(spark, "merged"), J.MERGED_KEYS)
+    rejects = EpochTable(spark, new_table_path(spark, "rejects"), J.MERGE_REJECTS)
+
+    def others():
+        from harvestry.sources.tables import read_table
+        return (read_table(spark, sf_dir, "cnvd_feed"), read_table(spark, sf_dir, "cnnvd_feed"),
+                read_table(spark, sf_dir, "ics_list"))
+    J.merge_new_records(J.change_feed_stream(spark, ids), records, others, merged, rejects,
+                        new_table_path(spark, "ck2")).awaitTermination()
+    assert_same(merged.read(), duck(sf_dir), advisories.MERGED_ADVISORY_KEYS_SQL)
