@@ -69,7 +69,10 @@ def expected_lookups(captures: DataFrame) -> DataFrame:
                         F.explode(sections).alias("section"))
             .select("page_id", "indicator", "section",
                     F.concat("main_url", F.lit("/"), "section").alias("url")))
-    have = captures.select("url").dropDuplicates(["url"]).withColumn("captured", F.lit(True))
+    # Section addresses extend intel main-page addresses, so only intel
+    # captures can hold them; the prefix filter reaches the Parquet scan.
+    have = (captures.filter(starts_with_any("url", [INTEL_PREFIX])).select("url")
+            .dropDuplicates(["url"]).withColumn("captured", F.lit(True)))
     return (need.join(have, "url", "left")
             .select("page_id", "indicator", "section", "url",
                     F.coalesce("captured", F.lit(False)).alias("captured")))
