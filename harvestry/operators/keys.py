@@ -45,11 +45,16 @@ def null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Colu
 
 def new_rows(batch: DataFrame, existing: DataFrame | None, keys: Sequence[str],
              order: str = "seq") -> DataFrame:
-    """Rows of ``batch`` to insert: the first per key, and only keys ``existing`` lacks."""
+    """Rows of ``batch`` to insert: the first per key, and only keys ``existing`` lacks.
+
+    Only the key columns of ``existing`` are read, and they are not
+    de-duplicated first: the anti-join only tests existence, so repeated
+    keys change nothing and a distinct would shuffle the history once more.
+    """
     first = first_per_key(batch, keys, order)
     if existing is None:
         return first
-    seen = existing.select(*keys).dropDuplicates(list(keys))
+    seen = existing.select(*keys)
     return first.join(seen, null_safe_on(first, seen, keys), "left_anti")
 
 
