@@ -281,3 +281,30 @@ def test_clustered_pages_keep_rows_and_prune(spark, tmp_path):
     got = sorted(tuple(r) for r in extract_detections(spark, str(tmp_path)).collect())
     want = sorted(tuple(r) for r in extract_detections(spark, root).collect())
     assert got == want
+
+
+def _recipes(spark, rules):
+    recipe = [("s1", "demo", "Demo", ["demo.example.com"], ["https://demo.example.com/d/"],
+               rules, None, None, None, None, None, None, None, None)]
+    return spark.createDataFrame(recipe, SCHEMAS["site_recipes"])
+
+
+def test_route_links_first_rule_and_default_follow(spark):
+    rules = [(r"/download/.*page=\d+", True, True), ("/download/detail/", None, True),
+             ("", None, False)]
+    page = ('<a href="/download/?page=2">n</a><a href="/download/detail/7">d</a>'
+            '<a href="/about">a</a>')
+    caps = captures(spark, [(1, "https://www.demo.example.com/download/", 200, page)])
+    got = sorted((r.pos, r.rule_no, r.follow, r.extract)
+                 for r in links.route_links(caps, _recipes(spark, rules)).collect())
+    assert got == [(1, 1, True, True), (2, 2, False, True), (3, 3, True, False)]
+
+
+def test_pagination_takes_first_next_link(spark):
+    page = ('<a href="?p=1">1</a><a href="?cur=3"> 下一页 </a><a href="?cur=9">Next</a>')
+    caps = captures(spark, [(1, "https://demo.example.com/list.do?cur=2", None, page),
+                            (2, "https://demo.example.com/list.do?cur=3", 200, "<p>end</p>"),
+                            (3, "https://other.example.com/x", 200, '<a href="y">Next</a>')])
+    got = [tuple(r) for r in links.pagination_edges(caps, _recipes(spark, [])).collect()]
+    assert got == [("s1", 1, "https://demo.example.com/list.do?cur=2",
+                    "https://demo.example.com/list.do?cur=3")]
