@@ -103,30 +103,44 @@ def approx_vendor_cves(cve: DataFrame, rsd: float = 0.01) -> DataFrame:
         F.approx_count_distinct("cve", rsd).cast("double").alias("approx_cves"))
 
 
-def pattern_hits(patterns: DataFrame, vendors: DataFrame, max_broadcast: int = 10_000,
-                 chunk: int = 2_000) -> DataFrame:
-    """Per non-blank pattern (as written), the number of distinct vendors it finds a match in.
-
-    Regex matching has no join key, so each vendor is tested against the
-    pattern list. The list is broadcast when it is within ``max_broadcast``
-    rows; a longer list is tested in bounded chunks, each broadcast, so no
-    step ever holds more than one chunk of patterns in memory.
+def regex_matches(values: DataFrame, value_col: str, patterns: DataFrame,
+                  max_broadcast: int = 10_000, chunk: int = 2_000) -> DataFrame:
+    """(pattern, value) for every non-blank pattern that finds a match in a value.
+
+    Regex matching has no join key, so each value is tested against the
+    pattern list. The list is broadcast when it holds at most
+    ``max_broadcast`` distinct patterns; a longer list is split into bounded
+    chunks, each broadcast and matched in turn, so no step holds more than one
+    chunk of patterns and no step pairs rows without a broadcast side.
     """
     pats = patterns.filter(~is_blank("pattern")).select("pattern").dropDuplicates(["pattern"])
-    vend = vendors.select("vendor").filter(F.col("vendor").isNotNull()).dropDuplicates(["vendor"])
+    vals = values.select(F.col(value_col).alias("__v")).filter(F.col("__v").isNotNull())
     small = checked_broadcast(pats, max_broadcast)
     if small is not pats:
         pieces = [small]
     else:
-        numbered = pats.withColumn("__c", F.abs(F.hash("pattern")) % F.lit(
-            max(1, pats.count() // chunk + 1)))
-        n_chunks = numbered.agg(F.max("__c")).first()[0] + 1
+        n_chunks = pats.count() // chunk + 1
+        numbered = pats.withColumn("__c", F.abs(F.xxhash64("pattern")) % F.lit(n_chunks))
         pieces = [F.broadcast(numbered.filter(F.col("__c") == i).drop("__c"))
                   for i in range(n_chunks)]
     hits = None
     for piece in pieces:
-        h = vend.join(piece, F.expr("regexp_like(vendor, pattern)")).select("pattern", "vendor")
+        h = vals.join(piece, F.expr("regexp_like(__v, pattern)")).select(
+            "pattern", F.col("__v").alias(value_col))
         hits = h if hits is None else hits.unionByName(h)
+    return hits
+
+
+def pattern_hits(patterns: DataFrame, vendors: DataFrame, max_broadcast: int = 10_000,
+                 chunk: int = 2_000) -> DataFrame:
+    """Per non-blank pattern (as written), the number of distinct vendors it finds a match in.
+
+    Every pattern is counted against the whole vendor list, independently of
+    the others; patterns matching nothing count 0.
+    """
+    pats = patterns.filter(~is_blank("pattern")).select("pattern").dropDuplicates(["pattern"])
+    vend = vendors.select("vendor").filter(F.col("vendor").isNotNull()).dropDuplicates(["vendor"])
+    hits = regex_matches(vend, "vendor", pats, max_broadcast, chunk)
     counts = hits.groupBy("pattern").agg(F.count(F.lit(1)).alias("vendors"))
     return (pats.join(counts, "pattern", "left")
             .select("pattern", F.coalesce("vendors", F.lit(0)).cast("bigint").alias("vendors")))

@@ -11,11 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from harvestry.functions.text import is_blank, non_blank, present, text_date
+from harvestry.functions.text import non_blank, present, text_date
 from harvestry.operators import advisories as adv
 from harvestry.operators.cve_ids import claim_split_ids, repair_cve_ids
 from harvestry.operators.cvss import WEIGHTS, grade, vector_weights
-from harvestry.operators.keys import append_new, checked_broadcast
+from harvestry.operators.keys import append_new
+from harvestry.operators.reports import regex_matches
 from harvestry.operators.products import nest_products, product_vendors
 from harvestry.plans.common import write_table
 
@@ -65,11 +66,11 @@ def backfill_advisories(cve: DataFrame, cnvd: DataFrame, ics: DataFrame) -> Data
 def flag_by_vendor_patterns(records: DataFrame, patterns: DataFrame,
                             max_patterns: int = 10_000) -> DataFrame:
     """Set ``is_ics`` when any vendor of a record matches any non-blank pattern (unanchored)."""
-    pats = patterns.filter(~is_blank("pattern")).select("pattern").dropDuplicates(["pattern"])
-    pats = checked_broadcast(pats, max_patterns)
-    hits = (records.select("record_id", F.explode("vendors").alias("vendor"))
-            .dropDuplicates(["record_id", "vendor"])
-            .join(pats, F.expr("regexp_like(vendor, pattern)"))
+    pairs = records.select("record_id", F.explode("vendors").alias("vendor"))
+    vendors = pairs.select("vendor").dropDuplicates(["vendor"])
+    matched = (regex_matches(vendors, "vendor", patterns, max_patterns)
+               .select("vendor").dropDuplicates(["vendor"]))
+    hits = (pairs.join(matched, "vendor", "left_semi")
             .select("record_id").dropDuplicates(["record_id"])
             .withColumn("__hit", F.lit(True)))
     return (records.join(hits, "record_id", "left")

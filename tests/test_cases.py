@@ -308,3 +308,12 @@ def test_pagination_takes_first_next_link(spark):
     got = [tuple(r) for r in links.pagination_edges(caps, _recipes(spark, [])).collect()]
     assert got == [("s1", 1, "https://demo.example.com/list.do?cur=2",
                     "https://demo.example.com/list.do?cur=3")]
+
+
+def test_regex_matches_in_chunks_equals_broadcast(spark):
+    pats = spark.createDataFrame([(p,) for p in ["^A", "b$", "c", "", "^A"]], "pattern string")
+    vals = spark.createDataFrame([(v,) for v in ["Abc", "xb", "zzz", None]], "vendor string")
+    whole = sorted(tuple(r) for r in reports.regex_matches(vals, "vendor", pats).collect())
+    chunked = sorted(tuple(r) for r in reports.regex_matches(vals, "vendor", pats,
+                                                             max_broadcast=1, chunk=1).collect())
+    assert whole == chunked == [("^A", "Abc"), ("b$", "xb"), ("c", "Abc")]
