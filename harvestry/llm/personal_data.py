@@ -142,7 +142,7 @@ def personal_data(texts: pa.Array) -> pa.Array:
 
 @F.arrow_udf(StringType())
 def _masked(texts: pa.Array) -> pa.Array:
-    return pa.array((None if t is None else masked(t) for t in map(pa.Scalar.as_py, texts)), pa.string())
+    return pa.array((None if t is None else masked(t) for t in texts.to_pylist()), pa.string())
 
 
 def mask_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
