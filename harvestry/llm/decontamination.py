@@ -15,9 +15,7 @@ benchmark is.
 from __future__ import annotations
 
 import math
-import re
 from collections.abc import Iterator
-from itertools import repeat
 from typing import NamedTuple
 
 import numpy as np
@@ -26,11 +24,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from harvestry.llm.words import ascii_lower
+from harvestry.llm.words import SIGNS, word_numbers
 from harvestry.plans.common import write_table
 
-#: Letters, digits and everything beyond ASCII, after lower-casing.
-WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 BLOCK_CHARACTERS = 20_000_000
 SEGMENT_WORDS = 2_000_000
 
@@ -45,11 +41,7 @@ class TestItems(NamedTuple):
 
     ids: list[str]
     words: list[list[int]]
-    terms: dict[str, int]
-
-
-def words_of(text: str | None) -> list[str]:
-    return WORD.findall(ascii_lower(text or ""))
+    terms: dict[int, int]
 
 
 def item_blocks(benchmark: DataFrame, item_id: str = "item_id", text: str = "text") -> Iterator[TestItems]:
@@ -60,22 +52,26 @@ def item_blocks(benchmark: DataFrame, item_id: str = "item_id", text: str = "tex
     blocks = max(1, math.ceil(total / BLOCK_CHARACTERS))
     for block in range(blocks):
         rows = items.filter(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == block).distinct().collect()
-        terms: dict[str, int] = {}
+        terms: dict[int, int] = {}
         ids, words = [], []
         for row in sorted(rows):
-            if found := words_of(row.text):
+            if found := word_numbers(row.text, SIGNS).tolist():
                 ids.append(row.id)
                 words.append([terms.setdefault(w, len(terms)) for w in found])
         yield TestItems(ids, words, terms)
 
 
-def build_index(docs: DataFrame, terms: dict[str, int], gap: int) -> DataFrame:
+def build_index(docs: DataFrame, terms: dict[int, int], gap: int) -> DataFrame:
     """Positions of ``terms`` in ``docs`` (``doc_id``, ``text``), a row per segment.
 
     Positions count the words of a segment, with ``gap`` empty places after each
     document, so that no phrase reaches from one document into the next.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(terms)
+    numbers = np.sort(np.array([*terms], np.uint64))
+    shared = docs.sparkSession.sparkContext.broadcast(
+        (numbers, np.array([terms[n] for n in numbers.tolist()], np.int32)))
+
+    kind = np.min_scalar_type(len(terms))
 
     def segment(ids: list[int | None], lengths: list[int], found: list[np.ndarray]) -> pa.RecordBatch:
         starts = np.cumsum([0, *(n + gap for n in lengths)])
@@ -83,7 +79,7 @@ def build_index(docs: DataFrame, terms: dict[str, int], gap: int) -> DataFrame:
         position = np.arange(len(term)) + np.repeat(starts[:-1] - np.cumsum([0, *lengths[:-1]]), lengths)
         known = term >= 0
         term, position = term[known], position[known].astype(np.int32)
-        order = np.argsort(term.astype(np.min_scalar_type(len(shared.value))), kind="stable")
+        order = np.argsort(term.astype(kind), kind="stable")
         present, counts = np.unique(term[order], return_counts=True)
         columns = [pa.array(ids, pa.int64()), pa.array(lengths, pa.int32()), pa.array(present, pa.int32()),
                    pa.array(counts, pa.int32()), pa.array(position[order])]
@@ -92,14 +88,15 @@ def build_index(docs: DataFrame, terms: dict[str, int], gap: int) -> DataFrame:
             names=["doc_ids", "lengths", "terms", "counts", "positions"])
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number = shared.value.get
+        known, term = shared.value
         ids, lengths, found, total = [], [], [], 0
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
-                words = words_of(text.as_py())
+                words = word_numbers(text.as_py(), SIGNS)
+                at = np.minimum(np.searchsorted(known, words), len(known) - 1)
                 ids.append(doc_id)
                 lengths.append(len(words))
-                found.append(np.fromiter(map(number, words, repeat(-1)), np.int32, len(words)))
+                found.append(np.where(known[at] == words, term[at], -1) if len(known) else np.full(len(words), -1))
                 total += len(words) + gap
                 if total >= SEGMENT_WORDS:
                     yield segment(ids, lengths, found)

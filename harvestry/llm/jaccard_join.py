@@ -19,21 +19,19 @@ No region is gathered in one task, and groups of copies are never paired out.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType
+from pyspark.sql.types import ArrayType, BooleanType, LongType
 
 
-from harvestry.llm.words import WordNumbers, ascii_lower, shingles
+from harvestry.llm.words import SPACES, mixed, shingles, word_numbers
 from harvestry.operators.components import connected_components
 from harvestry.plans.common import write_table
 
-WORD = re.compile(r"[^\x20\x09-\x0D]+")
 #: Most shingles that are known as frequent; they are broadcast, eight bytes each.
 MOST_FREQUENT = 1_000_000
 #: A shingle counts as frequent from this many texts on in one batch of ``BATCH_SHINGLES``.
@@ -41,19 +39,22 @@ FREQUENT = 4
 BATCH_SHINGLES = 4_000_000
 REFERENCES = 64
 
-SETS = "doc_id bigint, n_shingles bigint, low bigint, high bigint, profile binary, first array<bigint>"
+#: Bits of the filter that picks the texts to compare in full.
+FILTER_BITS = 1 << 23
+
+SETS = "doc_id bigint, n_shingles bigint, node bigint, profile binary, first array<bigint>"
 SALT = 0x2545F4914F6CDD1D
 
 
-def shingle_set(text: str | None, size: int, numbers: WordNumbers) -> np.ndarray:
+def shingle_set(text: str | None, size: int) -> np.ndarray:
     """Distinct shingles of a text, ascending."""
-    return np.unique(shingles(numbers.of(WORD.findall(ascii_lower(text or ""))), size))
+    return np.unique(shingles(word_numbers(text, SPACES), size))
 
 
 def frequent_shingles(docs: DataFrame, size: int) -> np.ndarray:
     """Shingles of many texts, rarest first. What is missed here only costs time."""
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers, sets, total = WordNumbers(), [], 0
+        sets, total = [], 0
 
         def often() -> pa.RecordBatch:
             found, texts = np.unique(np.concatenate(sets), return_counts=True)
@@ -63,7 +64,7 @@ def frequent_shingles(docs: DataFrame, size: int) -> np.ndarray:
 
         for batch in batches:
             for text in batch["text"]:
-                sets.append(shingle_set(text.as_py(), size, numbers))
+                sets.append(shingles(word_numbers(text.as_py(), SPACES), size))
                 total += len(sets[-1])
                 if total >= BATCH_SHINGLES:
                     yield often()
@@ -78,38 +79,34 @@ def frequent_shingles(docs: DataFrame, size: int) -> np.ndarray:
 
 
 def text_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Each text's set in short: its size, a 128-bit digest, its profile, and the
-    shingles into whose regions it is copied."""
+    """Each text's set in short: its size, a digest as its ``node``, its profile, and
+    the shingles into whose regions it is copied. Texts of equal sets share a node."""
     frequent = frequent_shingles(docs, size)
     order = np.argsort(frequent)
     shared = docs.sparkSession.sparkContext.broadcast((frequent[order], order))
 
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers = WordNumbers()
         known, rank = shared.value
-        known = np.append(known, np.uint64(0))
         for batch in batches:
-            sizes, low, high, profiles, firsts = [], [], [], [], []
+            sizes, nodes, profiles, firsts = [], [], [], []
             for text in batch["text"]:
-                found = shingle_set(text.as_py(), size, numbers)
-                at = np.searchsorted(known[:-1], found)
-                often = known[at] == found if len(known) > 1 else np.zeros(len(found), bool)
+                found = shingle_set(text.as_py(), size)
+                at = np.minimum(np.searchsorted(known, found), len(known) - 1)
+                often = known[at] == found if len(known) else np.zeros(len(found), bool)
                 regions = len(found) - -(-percent * len(found) // 100) + 1 if len(found) else 0
                 first = found[~often][:regions]
                 if len(first) < regions:
                     later = found[often][np.argsort(rank[at[often]])]
                     first = np.concatenate((first, later[:regions - len(first)]))
                 sizes.append(len(found))
-                low.append(np.bitwise_xor.reduce(found * np.uint64(SALT), initial=np.uint64(len(found))))
-                high.append((found ^ (found >> np.uint64(32))).sum(dtype=np.uint64))
+                nodes.append(mixed(found).sum(dtype=np.uint64))
                 profiles.append(np.minimum(np.bincount((found % np.uint64(REFERENCES)).astype(np.int64),
                                                        minlength=REFERENCES), 255).astype(np.uint8).tobytes())
                 firsts.append(first.view(np.int64))
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(np.array(low, np.uint64).view(np.int64)),
-                 pa.array(np.array(high, np.uint64).view(np.int64)), pa.array(profiles, pa.binary()),
-                 pa.array(firsts, pa.list_(pa.int64()))],
-                names=["doc_id", "n_shingles", "low", "high", "profile", "first"])
+                [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(np.array(nodes, np.uint64).view(np.int64)),
+                 pa.array(profiles, pa.binary()), pa.array(firsts, pa.list_(pa.int64()))],
+                names=["doc_id", "n_shingles", "node", "profile", "first"])
 
     return docs.select(F.col("doc_id").cast(LongType()), "text").mapInArrow(described, SETS)
 
@@ -126,26 +123,48 @@ def may_link(percent: int) -> Column:
         (100 - percent) * (F.col("n_shingles") + F.col("pivot_n")))
 
 
-def linked(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+def among(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``docs`` whose id is in ``wanted``, and a few others.
+
+    A Bloom filter of fixed size: one bit for each hash of a wanted id. It spares the
+    other texts the way to the join that follows, which settles who is wanted.
+    """
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
+    words = (wanted.select(F.shiftright(slot, 6).alias("word"),
+                           F.expr(f"shiftleft(1L, CAST(pmod(xxhash64(doc_id), {FILTER_BITS}) & 63 AS INT))").alias("bit"))
+             .groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow())
+    bits = np.zeros(FILTER_BITS // 64, np.int64)
+    bits[words["word"].to_numpy()] = words["bits"].to_numpy()
+    shared = docs.sparkSession.sparkContext.broadcast(bits)
+
+    @F.arrow_udf(BooleanType())
+    def marked(slots: pa.Array) -> pa.Array:
+        at = slots.to_numpy()
+        return pa.array((shared.value[at >> 6] >> (at & 63)) & 1 == 1)
+
+    return docs.filter(marked(slot))
+
+
+def linked(pairs: DataFrame, sets: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Those of ``pairs`` (``node``, ``pivot``) whose whole sets are within the radius."""
     @F.arrow_udf(ArrayType(LongType()))
     def whole_set(texts: pa.Array) -> pa.Array:
-        numbers = WordNumbers()
-        return pa.array([shingle_set(t.as_py(), size, numbers).view(np.int64) for t in texts],
-                        pa.list_(pa.int64()))
+        return pa.array([shingle_set(t.as_py(), size).view(np.int64) for t in texts], pa.list_(pa.int64()))
 
     spark = pairs.sparkSession
-    short = nodes.select("node", "n_shingles", "profile")
-    pivots = short.toDF("pivot", "pivot_n", "pivot_profile")
+    one = sets.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"),
+                                   F.first("profile").alias("profile"))
+    nodes = write_table(spark, one.join(pairs.select("node").union(pairs.select("pivot")).distinct(), "node"), "nodes")
+    pivots = nodes.toDF("pivot", "pivot_doc", "pivot_n", "pivot_profile")
     alike = (F.least("n_shingles", "pivot_n") * 100 >= percent * F.greatest("n_shingles", "pivot_n"))
-    pairs = write_table(spark, pairs.join(short, "node").join(pivots, "pivot").filter(alike)
-                        .filter(may_link(percent)).select("node", "pivot", "n_shingles", "pivot_n"), "pairs")
-    wanted = pairs.select("node").union(pairs.select("pivot")).distinct()
-    sets = write_table(spark, docs.select(F.col("doc_id").cast(LongType()).alias("node"), "text")
-                       .join(wanted, "node").dropDuplicates(["node"])
-                       .select("node", whole_set("text").alias("shingles")), "sets")
+    pairs = write_table(spark, pairs.join(nodes, "node").join(pivots, "pivot").filter(alike)
+                        .filter(may_link(percent)).drop("profile", "pivot_profile"), "pairs")
+    wanted = pairs.select("node", "doc_id").union(pairs.select("pivot", "pivot_doc")).distinct()
+    texts = among(docs.select(F.col("doc_id").cast(LongType()), "text").filter("doc_id IS NOT NULL"), wanted)
+    whole = write_table(spark, texts.join(wanted, "doc_id").dropDuplicates(["node"])
+                        .select("node", whole_set("text").alias("shingles")), "sets")
     common = F.size(F.array_intersect("shingles", "pivot_shingles"))
-    return (pairs.join(sets, "node").join(sets.toDF("pivot", "pivot_shingles"), "pivot")
+    return (pairs.join(whole, "node").join(whole.toDF("pivot", "pivot_shingles"), "pivot")
             .filter(common * 100 >= percent * (F.col("n_shingles") + F.col("pivot_n") - common))
             .select(F.col("node").alias("a"), F.col("pivot").alias("b")))
 
@@ -164,21 +183,16 @@ def jaccard_classes(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     spark = docs.sparkSession
     docs = docs.select("doc_id", "text")
     sets = write_table(spark, text_sets(docs, size, percent), "text-sets")
-    some = sets.filter("n_shingles > 0")
-    same = some.groupBy("low", "high").agg(F.min("doc_id").alias("node")).filter("node IS NOT NULL")
-    nodes = write_table(spark, some.withColumnRenamed("doc_id", "node").join(same, ["node", "low", "high"])
-                        .dropDuplicates(["node"]), "nodes")
-    copies = nodes.select(F.explode("first").alias("region"), "node")
+    some = sets.filter("n_shingles > 0 AND doc_id IS NOT NULL")
+    copies = some.select(F.explode("first").alias("region"), "node")
     # The pivot is the smallest node after flipping bits that differ between regions.
     flip = F.col("region").bitwiseAND(F.lit(3)) * F.lit(SALT >> 2)
-    pivots = (copies.groupBy("region").agg(F.min(F.col("node").bitwiseXOR(flip)).alias("least"),
-                                           F.count("*").alias("texts")).filter("texts > 1")
+    pivots = (copies.groupBy("region").agg(F.min(F.col("node").bitwiseXOR(flip)).alias("least"))
               .select("region", F.col("least").bitwiseXOR(flip).alias("pivot")))
-    regions = write_table(spark, copies.join(pivots, "region"), "regions")
-    links = write_table(spark, linked(regions.filter("node != pivot").select("node", "pivot").distinct(),
-                                      nodes, docs, size, percent), "links")
+    regions = write_table(spark, copies.join(pivots, "region").filter("node != pivot").distinct(), "regions")
+    links = write_table(spark, linked(regions.select("node", "pivot").distinct(), some, docs, size, percent), "links")
     classes = connected_components(links)
-    regions = regions.filter("node != pivot").select("region", "node")
+    regions = regions.select("region", "node")
     spread = 8
     while True:
         regions = _open_regions(regions, classes)
@@ -193,16 +207,19 @@ def jaccard_classes(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
                  .filter(F.col("class") != F.coalesce("pivot_class", "pivot"))
                  .select(F.greatest("node", "pivot").alias("node"), F.least("node", "pivot").alias("pivot"))
                  .distinct())
-        new = linked(pairs, nodes, docs, size, percent)
+        new = linked(pairs, some, docs, size, percent)
         links = write_table(spark, classes.select(F.col("node").alias("a"), F.col("component").alias("b"))
                             .union(new), "links")
         classes = connected_components(links)
         regions = (regions.select("region", "node")
                    .join(pivots.withColumnRenamed("pivot", "node"), ["region", "node"], "left_anti"))
         spread *= 8
-    by_set = nodes.join(classes, "node", "left").select(
-        "low", "high", F.coalesce("component", "node").alias("component_id"))
-    found = some.join(by_set, ["low", "high"], "left").select("doc_id", "n_shingles", "component_id")
+    found = sets.filter("n_shingles > 0").select("doc_id", "n_shingles", "node")
+    known = found.select("node", "doc_id").groupBy("node").agg(F.min("doc_id").alias("least"))
+    known = known.join(classes, "node", "left").select("node", "least", F.coalesce("component", "node").alias("class"))
+    least = known.groupBy("class").agg(F.min("least").alias("component_id"))
+    found = (found.join(known.join(least, "class").select("node", "component_id"), "node")
+             .select("doc_id", "n_shingles", "component_id"))
     alone = sets.filter("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
     return found.union(alone)
 

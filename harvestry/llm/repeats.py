@@ -13,7 +13,6 @@ many tasks. The rows at the borders between tasks are compared in a last step.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,10 +21,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructType
 
-from harvestry.llm.words import WordNumbers, ascii_lower, shingles
+from harvestry.llm.words import SPACES, shingles, word_numbers
 from harvestry.plans.common import write_table
 
-WORD = re.compile(r"[^\x20\x09-\x0D]+")
 #: Words that two suffixes must share for sure, by a 64-bit number. The words around
 #: them are compared by one byte each, so a passage may seem a word longer once in 255 cases.
 GRAM = 20
@@ -50,11 +48,10 @@ def suffixes(docs: DataFrame, length: int) -> DataFrame:
     around = length - GRAM
 
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers = WordNumbers()
         for batch in batches:
             rows: list[tuple[np.ndarray, ...]] = []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
-                words = numbers.of(WORD.findall(ascii_lower(text.as_py() or "")))
+                words = word_numbers(text.as_py(), SPACES)
                 if len(words) < length:
                     continue
                 grams = shingles(words, GRAM)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import functools
+import re
+
 import numpy as np
 import xxhash
 
@@ -9,6 +12,16 @@ import xxhash
 SPREAD = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
 
+def _breaks(pattern: str) -> np.ndarray:
+    """Which bytes of UTF-8 end a word: those ASCII characters that ``pattern`` matches."""
+    return np.array([b < 128 and re.match(pattern, chr(b)) is not None for b in range(256)])
+
+
+#: Words set apart by white space, and words of letters, digits and all beyond ASCII.
+SPACES = _breaks(r"[\x20\x09-\x0D]")
+SIGNS = _breaks(r"[^0-9A-Za-z]")
+
+
 def ascii_lower(text: str) -> str:
     """``text`` with A to Z in lower case; no other character changes."""
     return text.encode().lower().decode()
@@ -38,6 +51,32 @@ def mixed(numbers: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
+#: A random-looking number for each byte.
+BYTE_NUMBERS = mixed(mixed(np.arange(1, 257, dtype=np.uint64)))
+
+
+@functools.cache
+def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of an odd number modulo 2**64, and their inverses."""
+    base = int(SPREAD[0])
+    return tuple(np.cumprod(np.full(size, x, np.uint64)) for x in (base, pow(base, -1, 1 << 64)))
+
+
+def word_numbers(text: str | None, breaks: np.ndarray) -> np.ndarray:
+    """A number for each word of a text in order; A to Z count as a to z.
+
+    A word's number is a polynomial of its bytes, taken from running sums over the
+    whole text, so that all words are numbered at once.
+    """
+    data = np.frombuffer(f" {text or ''} ".encode().lower(), np.uint8)
+    outside = breaks[data]
+    edges = np.flatnonzero(outside[1:] != outside[:-1]) + 1
+    powers, inverses = _powers(max(1 << 16, 1 << len(data).bit_length()))
+    sums = np.cumsum(BYTE_NUMBERS[data] * powers[:len(data)], dtype=np.uint64)
+    starts, ends = edges[::2], edges[1::2]
+    return (sums[ends - 1] - sums[starts - 1]) * inverses[starts]
+
+
 def shingles(numbers: np.ndarray, size: int) -> np.ndarray:
     """One number for each run of ``size`` consecutive words, in text order.
 
