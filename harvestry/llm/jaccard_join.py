@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, LongType
 
 
-from harvestry.llm.words import SPACES, mixed, shingles, word_numbers
+from harvestry.llm.words import SPACES, distinct, mixed, shingles, word_numbers
 from harvestry.operators.components import connected_components
 from harvestry.plans.common import write_table
 
@@ -48,7 +48,7 @@ SALT = 0x2545F4914F6CDD1D
 
 def shingle_set(text: str | None, size: int) -> np.ndarray:
     """Distinct shingles of a text, ascending."""
-    return np.unique(shingles(word_numbers(text, SPACES), size))
+    return distinct(shingles(word_numbers(text, SPACES), size))
 
 
 def frequent_shingles(docs: DataFrame, size: int) -> np.ndarray:

@@ -3,9 +3,8 @@
 Of all places in a text, only minimisers are kept: those where the next ``GRAM``
 words have the smallest number among ``length - GRAM + 1`` places in a row. Two texts
 that share a passage of ``length`` words keep the same places in it. The suffixes
-that begin there are sorted over the whole corpus; neighbours agree in most words,
-so each is compared only with the nearest of another text before and after it, and
-their match is extended to the right and to the left.
+that begin there are sorted over the whole corpus, so those that begin alike lie
+side by side; their matches are extended to the right and to the left.
 
 Suffixes are dealt out by range, so a passage found in every text is spread over
 many tasks. The rows at the borders between tasks are compared in a last step.
@@ -21,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructType
 
-from harvestry.llm.words import SPACES, shingles, word_numbers
+from harvestry.llm.words import SPACES, mixed, shingles, word_numbers
 from harvestry.plans.common import write_table
 
 #: Words that two suffixes must share for sure, by a 64-bit number. The words around
@@ -75,34 +74,46 @@ def suffixes(docs: DataFrame, length: int) -> DataFrame:
     return docs.mapInArrow(kept, SUFFIXES)
 
 
+def running_numbers(signs: pa.ChunkedArray, width: int) -> list[np.ndarray]:
+    """A number for the first 0, 1, ... ``width`` bytes of each row."""
+    columns = np.frombuffer(b"".join(signs.to_pylist()), np.uint8).reshape(-1, width).T
+    numbers = [np.zeros(len(signs), np.uint64)]
+    for column in columns:
+        numbers.append(mixed(numbers[-1] + column))
+    return numbers
+
+
 def matched(rows: pa.Table, length: int) -> pa.Table:
-    """Compare sorted suffixes with their neighbours of other texts.
+    """Compare sorted suffixes with others that begin alike, and extend their matches.
 
-    Returns a row for each match of at least ``length`` words, and the first and the
+    A suffix is part of a repeated passage if another text agrees with it in
+    ``length`` words around its first ones. For every division of these words into
+    some before and some after, suffixes are sorted by both and neighbours compared.
+    Returns a row for each such suffix with the widest passage, and the first and the
     last suffix as border rows.
     """
     around = length - GRAM
     gram, doc, at, size = (rows[c].to_numpy() for c in ("gram", "doc_id", "at", "n_words"))
-    after, before = (np.frombuffer(b"".join(rows[c].to_pylist()), np.uint8).reshape(-1, around)
-                     for c in ("after", "before"))
     n = len(gram)
-    new = np.nonzero(np.concatenate(([True], doc[1:] != doc[:-1])))[0]
-    run = np.searchsorted(new, np.arange(n), "right") - 1
-    found = []
-    for other in (new[run] - 1, np.append(new, n)[run + 1]):
-        here = np.nonzero((other >= 0) & (other < n))[0]
-        here = here[gram[other[here]] == gram[here]]
-        there = other[here]
-
-        def shared(signs: np.ndarray, here: np.ndarray = here, there: np.ndarray = there) -> np.ndarray:
-            same = signs[here] == signs[there]
-            return np.where(same.all(axis=1), around, same.argmin(axis=1))
-
-        start = at[here] - np.minimum(shared(before), at[here])
-        end = at[here] + GRAM + np.minimum(shared(after), size[here] - at[here] - GRAM)
-        long = end - start >= length
-        found.append((here[long], start[long], end[long]))
-    which, start, end = (np.concatenate(x) for x in zip(*found, strict=True))
+    first = np.flatnonzero(np.concatenate(([True], gram[1:] != gram[:-1])))
+    several = np.minimum.reduceat(doc, first) != np.maximum.reduceat(doc, first)
+    which = np.flatnonzero(np.repeat(several, np.diff(np.append(first, n))))
+    after, before = (running_numbers(rows[c].take(pa.array(which)), around) for c in ("after", "before"))
+    least, most = np.full(len(which), around + 1), np.full(len(which), -1)
+    for left in range(around + 1 if len(which) else 0):
+        # Suffixes that agree in ``left`` words before and the rest of the passage after.
+        fits = np.flatnonzero((at[which] >= left) & (size[which] - at[which] >= length - left))
+        if not len(fits):
+            continue
+        key = mixed(mixed(gram[which[fits]].view(np.uint64) + before[left][fits]) + after[around - left][fits])
+        order = np.lexsort((doc[which[fits]], key))
+        key, owner = key[order], doc[which[fits]][order]
+        group = np.flatnonzero(np.concatenate(([True], key[1:] != key[:-1])))
+        ends = np.append(group[1:], len(key)) - 1
+        shared = fits[order[np.repeat(owner[group] != owner[ends], ends - group + 1)]]
+        least[shared], most[shared] = np.minimum(least[shared], left), left
+    met = most >= 0
+    which, start, end = which[met], (at[which] - most)[met], (at[which] - least + length)[met]
     borders = np.unique([0, n - 1])
     zeros = np.zeros(len(borders), np.int32)
     table = rows.take(np.concatenate((which, borders)))

@@ -27,6 +27,12 @@ def ascii_lower(text: str) -> str:
     return text.encode().lower().decode()
 
 
+def distinct(numbers: np.ndarray) -> np.ndarray:
+    """The different numbers, ascending."""
+    numbers = np.sort(numbers)
+    return numbers[np.concatenate((numbers[:1] == numbers[:1], numbers[1:] != numbers[:-1]))]
+
+
 class WordNumbers(dict):
     """Numbers of words, each worked out once. It starts afresh when it is full."""
 
@@ -69,10 +75,12 @@ def word_numbers(text: str | None, breaks: np.ndarray) -> np.ndarray:
     whole text, so that all words are numbered at once.
     """
     data = np.frombuffer(f" {text or ''} ".encode().lower(), np.uint8)
-    outside = breaks[data]
+    outside = breaks.take(data, mode="clip")
     edges = np.flatnonzero(outside[1:] != outside[:-1]) + 1
     powers, inverses = _powers(max(1 << 16, 1 << len(data).bit_length()))
-    sums = np.cumsum(BYTE_NUMBERS[data] * powers[:len(data)], dtype=np.uint64)
+    sums = BYTE_NUMBERS.take(data, mode="clip")
+    sums *= powers[:len(data)]
+    np.cumsum(sums, out=sums)
     starts, ends = edges[::2], edges[1::2]
     return (sums[ends - 1] - sums[starts - 1]) * inverses[starts]
 
