@@ -57,6 +57,26 @@ def _name(n: str) -> str | None:
     return n if _NAME.match(n) else None
 
 
+#: Elements open at once; deeper ones become siblings, so that their text stays.
+MAX_DEPTH = 200
+
+
+def resolve(base: str, href: str) -> str:
+    """``href`` against ``base`` by the standard rules; one that can't be read as an address stays as it is."""
+    try:
+        return urljoin(base, href)
+    except ValueError:
+        return href
+
+
+def base_address(url: str, base: str | None) -> str:
+    """What a page's links are relative to: its ``base``, unless that can't be read as an address."""
+    try:
+        return url if base is None else urljoin(url, base.strip())
+    except ValueError:
+        return url
+
+
 class _TreeBuilder(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
@@ -102,7 +122,7 @@ class _TreeBuilder(HTMLParser):
             self.raw_hrefs.append(_first_attr(attrs, "href"))
         if tag == "base" and self.base is None and "href" in clean:
             self.base = _first_attr(attrs, "href")
-        if not void and tag not in VOID:
+        if not void and tag not in VOID and len(self.stack) < MAX_DEPTH:
             self.stack.append(el)
 
     def handle_starttag(self, tag, attrs):
@@ -141,10 +161,10 @@ def parse(html: str | None, url: str | None = None) -> _TreeBuilder:
         b.feed(html)
         b.close()
     if url is not None:
-        base = urljoin(url, b.base.strip()) if b.base is not None else url
+        base = base_address(url, b.base)
         b.base_url = base
         for el, raw in zip(b.anchors, b.raw_hrefs):
-            el.set("href_abs", xml_text(urljoin(base, raw.strip())))
+            el.set("href_abs", xml_text(resolve(base, raw.strip())))
     return b
 
 
@@ -181,7 +201,7 @@ def anchors(html: str | None, url: str) -> list[tuple[int, int | None, str, str
         usable = bool(h) and "javascript" not in h.lower()
         if usable:
             kept += 1
-        out.append((n, kept if usable else None, raw, urljoin(b.base_url, h),
+        out.append((n, kept if usable else None, raw, resolve(b.base_url, h),
                     "".join(el.itertext())))
     return out
 
@@ -215,12 +235,12 @@ def links(html: str | None, url: str) -> list[tuple[int, str]]:
     if html:
         scan.feed(html)
         scan.close()
-    base = urljoin(url, scan.base.strip()) if scan.base is not None else url
+    base = base_address(url, scan.base)
     out = []
     for raw in scan.hrefs:
         h = raw.strip()
         if h and "javascript" not in h.lower():
-            out.append((len(out) + 1, urljoin(base, h)))
+            out.append((len(out) + 1, resolve(base, h)))
     return out
 
 

@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-CANONICAL_RE = r"^CVE-[0-9]{4}-[0-9]{4,}$"
-ONE_SPACE_RE = r"^CVE [0-9]{4}-[0-9]{4,}$"
+CANONICAL_RE = r"^CVE-[0-9]{4}-[0-9]{4,}\z"
+ONE_SPACE_RE = r"^CVE [0-9]{4}-[0-9]{4,}\z"
 # An id inside longer text; spaces are allowed around the hyphens.
 EMBEDDED_RE = r"CVE *- *[0-9]{4} *- *[0-9]{4,}"
 

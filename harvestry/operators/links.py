@@ -55,8 +55,9 @@ def allowed_hosts(sites: DataFrame) -> DataFrame:
 def links_in_scope(captures: DataFrame, sites: DataFrame) -> DataFrame:
     """Links of generic-site pages that stay on an allowed host (or a subdomain), plus installers."""
     pages = site_pages(captures, sites)
-    links = link_rows(pages.select("page_id", "url", "html"))
-    owner = pages.select("page_id", "normal_id")
+    # A page of a host that two sites share is parsed for each, but its links count once.
+    links = link_rows(pages.select("page_id", "url", "html")).dropDuplicates(["page_id", "pos"])
+    owner = pages.select("page_id", "normal_id").distinct()
     hosts = checked_broadcast(allowed_hosts(sites), MAX_SITE_ROWS)
     lh = web_host("url")
     on_site = F.exists("hosts", lambda h: (lh == h) | lh.endswith(F.concat(F.lit("."), h)))

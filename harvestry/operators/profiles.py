@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from harvestry.operators import intel as I
-from harvestry.operators.captures import latest_sections
+from harvestry.operators.captures import latest_sections, usable
 from harvestry.operators.seeds import indicator_keys
 
 
@@ -30,9 +30,10 @@ def _nest(df: DataFrame, fields: list[str], name: str) -> DataFrame:
 def latest_intel_fragments(captures: DataFrame) -> DataFrame:
     """Fragments of the latest capture of each (kind, indicator, section), from one parse.
 
-    Older captures are dropped before parsing, so each intel page is parsed
+    Error pages never stand in for an earlier good capture. Older captures are dropped before parsing, so each intel page is parsed
     once and only the pages that count are parsed at all.
     """
+    captures = usable(captures)
     latest = latest_sections(captures).select("page_id")
     pages = I.intel_pages(captures).join(latest, "page_id", "left_semi")
     return I.intel_fragments(pages)
