@@ -69,7 +69,7 @@ def learn_codes(rows: DataFrame, most_examples: int = MOST_EXAMPLES, rounds: int
         return None
     vectors = np.stack(sample["vector"].to_numpy())
     center = vectors.mean(axis=0)
-    _, _, main = np.linalg.svd(vectors - center, full_matrices=True)
+    main = np.linalg.eigh(np.cov(vectors.T, bias=True).reshape(vectors.shape[1], -1))[1].T[::-1]
     width = min(BITS, vectors.shape[1])
     flat = (vectors - center) @ main[:width].T
     random = np.random.default_rng(0)
