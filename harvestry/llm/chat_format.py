@@ -25,7 +25,8 @@ Template = Callable[[list[Turn]], str]
 #: Strings that steer chat models. Inside texts they are broken up by a backslash.
 CONTROLS = ("<|im_start|>", "<|im_end|>", "<|endoftext|>", "<s>", "</s>", "[INST]", "[/INST]",
             "<<SYS>>", "<</SYS>>")
-OPEN = re.compile("|".join(rf"(?<={re.escape(c[0])})\\*(?={re.escape(c[1:])})" for c in CONTROLS))
+OPEN = re.compile("|".join(rf"{re.escape(first)}\\*(?={'|'.join(re.escape(c[1:]) for c in CONTROLS if c[0] == first)})"
+                           for first in sorted({c[0] for c in CONTROLS})))
 TURN = re.compile(r"<\|im_start\|>(.*?)\n(.*?)<\|im_end\|>\n", re.S)
 
 
@@ -39,7 +40,7 @@ def escaped(text: str) -> str:
 
 
 def unescaped(text: str) -> str:
-    return OPEN.sub(lambda m: m[0][1:], text)
+    return OPEN.sub(lambda m: m[0].removesuffix("\\"), text)
 
 
 def chat_markup(turns: list[Turn]) -> str:
