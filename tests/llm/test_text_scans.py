@@ -64,7 +64,8 @@ SECRET = 'token = "04dbebab91ab85687d33eeaaf9ac699e"'
 def test_secrets_below_layers(wrap):
     text = f"see {wrap(SECRET)} there"
     spans = {(s.start, s.end) for s in secret_scan.find_secrets(text) if s.kind == "assign"}
-    assert any(start == 4 and end >= len(text) - 11 for start, end in spans)
+    # The closing quote, six characters when escaped, is not part of the find.
+    assert any(start == 4 and end >= len(text) - len(" there") - 6 for start, end in spans)
 
 
 def test_cycles_and_long_texts_end():
