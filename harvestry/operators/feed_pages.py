@@ -118,15 +118,24 @@ def cve_pages(captures: DataFrame) -> DataFrame:
         released=_text("(//table)[1]/tr[1]/td[3]"),
         updated=_text("(//table)[1]/tr[2]/td[1]"),
         description=_text("//div[@class='summary']/p[1]"),
-        refs=F.concat(_l("//div[@id='officialref']//a/@href"), _l("//div[@id='reference']//a/@href")),
+        advice=_l("//*[@id='officialref']//a/@href"),
+        refs=_l("//*[@id='reference']//a/@href"),
         product_lines=cpe,
         cvss=cvss)
 
 
 def cnvd_pages(captures: DataFrame) -> DataFrame:
-    """CNVD detail pages as CNVD-feed records; the detail table is read from both ends."""
+    """CNVD detail pages as CNVD-feed records.
+
+    Rows after the product list vary in number and are missing where a page was cut
+    off, so they are found by their labels.
+    """
     doc = _documents(_pages(captures, CNVD_HOST, CNVD_PAGE_RE))
     t = "//table[@class='gg_detail']/tbody"
+
+    def row(label: str) -> str:
+        return f"{t}/tr[normalize-space(td[1])='{label}']/td[2]"
+
     level = _text(f"{t}/tr[3]/td[2]/text()[1]")
     vector = _text("//a[@class='showInfo']")
     cvss = F.when(vector.isNotNull() | _text("//div[@id='showDiv']/div").isNotNull(), F.struct(
@@ -140,12 +149,12 @@ def cnvd_pages(captures: DataFrame) -> DataFrame:
         cnvd=_text(f"{t}/tr[1]/td[2]"),
         name=_text("//div[@class='blkContainerSblk']/h1"),
         released=_text(f"{t}/tr[2]/td[2]"),
-        cve=_text(f"{t}/tr[td[1]='CVE ID']/td[2]"),
+        cve=_text(row("CVE ID")),
         product_lines=F.filter(_lines(f"{t}/tr[4]/td[2]/text()"), lambda x: x != "暂无"),
-        description=_text(f"{t}/tr[last()-10]/td[2]"),
-        refs=_lines(f"{t}/tr[last()-9]/td[2]//text()"),
-        advice=F.filter(F.array(_text(f"{t}/tr[last()-8]/td[2]")), lambda x: x.isNotNull()),
-        updated=_text(f"{t}/tr[last()-2]/td[2]"),
+        description=_text(row("漏洞描述")),
+        refs=_lines(row("参考链接") + "//text()"),
+        advice=F.filter(F.array(_text(row("漏洞解决方案"))), lambda x: x.isNotNull()),
+        updated=_text(row("更新时间")),
         cvss=cvss)
 
 
