@@ -11,8 +11,9 @@ the triangle inequality to keep regions small and comparisons few:
    Texts linked to a pivot are linked with each other, so a region whose texts all
    belong to one class is done. The others are joined again around further
    pivots, eight times as many each time, until no region is left.
-3. Before two sets are compared, their distances to 64 fixed reference sets are;
-   if these differ by more than the radius allows, so do the texts.
+3. Before two sets are compared, their distances to fixed reference sets are; if
+   these differ by more than the radius allows, so do the texts. All pairs are held
+   against 64 references first, what is left against as many as its size calls for.
 
 No region is gathered in one task, and groups of copies are never paired out.
 """
@@ -42,7 +43,7 @@ REFERENCES = 64
 #: Bits of the filter that picks the texts to compare in full.
 FILTER_BITS = 1 << 23
 
-SETS = "doc_id bigint, n_shingles bigint, node bigint, profile binary, first array<bigint>"
+SETS = "doc_id bigint, n_shingles bigint, node bigint, profile binary, detail binary, first array<bigint>"
 SALT = 0x2545F4914F6CDD1D
 
 
@@ -51,6 +52,24 @@ def shingle_set(text: str | None, size: int) -> np.ndarray:
     return distinct(shingles(word_numbers(text, SPACES), size))
 
 
+def profile(found: np.ndarray, references: int = REFERENCES) -> np.ndarray:
+    """Shingles that a set shares with each of ``references`` sets, a power of two; 255 at most."""
+    which = (found % np.uint64(references)).astype(np.int64)
+    return np.minimum(np.bincount(which, minlength=references), 255).astype(np.uint8)
+
+
+def detailed_profile(found: np.ndarray) -> np.ndarray:
+    """A profile with a reference set for every two to four shingles, so that it tells long texts apart."""
+    return profile(found, max(REFERENCES, 1 << len(found).bit_length() >> 2))
+
+
+def least_difference(left: np.ndarray, right: np.ndarray) -> int:
+    """At least how many shingles are in one set alone, by two profiles of any length."""
+    references = min(len(left), len(right))
+    a, b = (x.reshape(-1, references).sum(axis=0, dtype=np.int64) for x in (left, right))
+    return int(np.abs(a - b).sum())
+
+
 def frequent_shingles(docs: DataFrame, size: int) -> np.ndarray:
     """Shingles of many texts, rarest first. What is missed here only costs time."""
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -88,7 +107,7 @@ def text_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, rank = shared.value
         for batch in batches:
-            sizes, nodes, profiles, firsts = [], [], [], []
+            sizes, nodes, profiles, details, firsts = [], [], [], [], []
             for text in batch["text"]:
                 found = shingle_set(text.as_py(), size)
                 at = np.minimum(np.searchsorted(known, found), len(known) - 1)
@@ -100,27 +119,26 @@ def text_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
                     first = np.concatenate((first, later[:regions - len(first)]))
                 sizes.append(len(found))
                 nodes.append(mixed(found).sum(dtype=np.uint64))
-                profiles.append(np.minimum(np.bincount((found % np.uint64(REFERENCES)).astype(np.int64),
-                                                       minlength=REFERENCES), 255).astype(np.uint8).tobytes())
+                profiles.append(profile(found).tobytes())
+                details.append(detailed_profile(found).tobytes())
                 firsts.append(first.view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(np.array(nodes, np.uint64).view(np.int64)),
-                 pa.array(profiles, pa.binary()), pa.array(firsts, pa.list_(pa.int64()))],
-                names=["doc_id", "n_shingles", "node", "profile", "first"])
+                 pa.array(profiles, pa.binary()), pa.array(details, pa.binary()),
+                 pa.array(firsts, pa.list_(pa.int64()))],
+                names=["doc_id", "n_shingles", "node", "profile", "detail", "first"])
 
     return docs.select(F.col("doc_id").cast(LongType()), "text").mapInArrow(described, SETS)
 
 
-def may_link(percent: int) -> Column:
-    """Whether two sets' distances to the reference sets leave them within the radius."""
+def may_link(left: str, right: str, percent: int) -> Column:
+    """Whether two sets' distances to the reference sets, in these columns, leave them within the radius."""
     @F.arrow_udf(LongType())
-    def least_difference(left: pa.Array, right: pa.Array) -> pa.Array:
-        a, b = (np.frombuffer(b"".join(x.to_pylist()), np.uint8).reshape(-1, REFERENCES).astype(np.int16)
-                for x in (left, right))
-        return pa.array(np.abs(a - b).sum(axis=1, dtype=np.int64))
+    def difference(lefts: pa.Array, rights: pa.Array) -> pa.Array:
+        profiles = ((np.frombuffer(x, np.uint8) for x in side.to_pylist()) for side in (lefts, rights))
+        return pa.array(map(least_difference, *profiles), pa.int64())
 
-    return least_difference("profile", "pivot_profile") * (100 + percent) <= (
-        (100 - percent) * (F.col("n_shingles") + F.col("pivot_n")))
+    return difference(left, right) * (100 + percent) <= (100 - percent) * (F.col("n_shingles") + F.col("pivot_n"))
 
 
 def among(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -158,7 +176,12 @@ def linked(pairs: DataFrame, sets: DataFrame, docs: DataFrame, size: int, percen
     pivots = nodes.toDF("pivot", "pivot_doc", "pivot_n", "pivot_profile")
     alike = (F.least("n_shingles", "pivot_n") * 100 >= percent * F.greatest("n_shingles", "pivot_n"))
     pairs = write_table(spark, pairs.join(nodes, "node").join(pivots, "pivot").filter(alike)
-                        .filter(may_link(percent)).drop("profile", "pivot_profile"), "pairs")
+                        .filter(may_link("profile", "pivot_profile", percent)).drop("profile", "pivot_profile"), "pairs")
+    either = pairs.select("node").union(pairs.select("pivot")).distinct()
+    details = write_table(spark, sets.select("node", "detail").join(either, "node", "left_semi")
+                          .dropDuplicates(["node"]), "details")
+    pairs = write_table(spark, pairs.join(details, "node").join(details.toDF("pivot", "pivot_detail"), "pivot")
+                        .filter(may_link("detail", "pivot_detail", percent)).drop("detail", "pivot_detail"), "pairs")
     wanted = pairs.select("node", "doc_id").union(pairs.select("pivot", "pivot_doc")).distinct()
     texts = among(docs.select(F.col("doc_id").cast(LongType()), "text").filter("doc_id IS NOT NULL"), wanted)
     whole = write_table(spark, texts.join(wanted, "doc_id").dropDuplicates(["node"])

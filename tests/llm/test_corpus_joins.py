@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from harvestry.llm.decontamination import find_items
-from harvestry.llm.jaccard_join import jaccard_classes, keep_one_of_each
+from harvestry.llm.jaccard_join import detailed_profile, jaccard_classes, keep_one_of_each, least_difference
 from harvestry.llm.licences import scan_licences
 from harvestry.llm.nearest import nearest
 from harvestry.llm.repeats import repeated_passages
@@ -62,6 +62,15 @@ def test_jaccard_classes(spark, texts, size, percent):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == classes(texts, size, percent)
 
 
+@pytest.mark.parametrize("sizes", [(0, 5), (90, 100), (1000, 1100), (4000, 9000)])
+def test_profiles_never_overstate_a_difference(sizes):
+    numbers = np.random.default_rng(3).integers(0, 1 << 63, 10_000).astype(np.uint64)
+    for shift in (0, 7, sizes[1] // 2, sizes[1]):
+        a, b = np.sort(numbers[:sizes[0]]), np.sort(numbers[shift:shift + sizes[1]])
+        apart = len(np.setxor1d(a, b))
+        assert least_difference(detailed_profile(a), detailed_profile(b)) <= apart
+
+
 def test_one_of_each_class_stays(spark, texts):
     docs = frame(spark, texts)
     kept = keep_one_of_each(docs)
