@@ -8,8 +8,6 @@ shuffle that adaptive execution may still turn into a broadcast at run time.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -74,27 +72,6 @@ def link_edges(scoped: DataFrame, captures: DataFrame) -> DataFrame:
             .join(pages, "page_id").select("src", "dst").dropDuplicates(["src", "dst"]))
 
 
-def _bucketed(spark: SparkSession, df: DataFrame, name: str, keys: list[str],
-              table: str | None = None) -> str:
-    """Write ``df`` as a table bucketed (and sorted) on ``keys`` in the shared folder.
-
-    With ``table`` the rows are appended to that existing table. Returns the
-    table name. Joins on ``keys`` then read the table without shuffling it.
-    """
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    writer = df.repartition(buckets, *keys).write.bucketBy(buckets, *keys).sortBy(*keys)
-    if table is None:
-        table = f"{name}_{uuid.uuid4().hex}"
-        writer.option("path", new_table_path(spark, name)).saveAsTable(table)
-    else:
-        writer.mode("append").saveAsTable(table)
-    return table
-
-
-# Edge count above which reachability stores edges and visited set bucketed.
-BUCKETED_EDGES = 5_000_000
-
-
 def _round(frontier: DataFrame, edges: DataFrame, visited: DataFrame, depth: int) -> DataFrame:
     """Addresses first reached at ``depth``: frontier successors the site has not visited."""
     return (frontier.join(edges, frontier["url"] == edges["src"])
@@ -110,49 +87,30 @@ def _stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def reachable_pages(spark: SparkSession, seeds: DataFrame, edges: DataFrame,
-                    bucketed_above: int = BUCKETED_EDGES) -> DataFrame:
+def reachable_pages(spark: SparkSession, seeds: DataFrame, edges: DataFrame) -> DataFrame:
     """Every address reachable from each site's seeds, with its fewest edges.
 
     Breadth-first over distinct (src, dst) edges, one round per depth; every
     round is stored in the shared folder before the next starts, so a lost
     executor costs at most one round, and cycles end because an address is
-    visited once per site.
-
-    Small edge sets are joined by broadcast, so rounds simply store the
-    frontier and the visited set. Above ``bucketed_above`` edges, the edges
-    are stored once bucketed on ``src`` and the visited set as a table
-    bucketed on (normal_id, url) that each round appends to: a round then
-    shuffles only the frontier, never the edge table or the visited set.
+    visited once per site. The visited set is the union of the stored rounds,
+    read back together, so no round rewrites what earlier rounds stored.
     """
     edges = _stored(spark, edges.select("src", "dst").dropDuplicates(["src", "dst"]), "reach_edges")
     start = (seeds.select("normal_id", "url", F.lit(0).alias("depth"))
              .dropDuplicates(["normal_id", "url"]))
-    if edges.count() <= bucketed_above:
-        # The visited set is the union of the stored rounds, read back together,
-        # so no round rewrites what earlier rounds stored.
-        rounds = [new_table_path(spark, "reach_round")]
-        start.write.parquet(rounds[0])
-        frontier, depth = spark.read.parquet(rounds[0]), 0
-        while True:
-            depth += 1
-            visited = spark.read.parquet(*rounds)
-            path = new_table_path(spark, "reach_round")
-            _round(frontier, edges, visited, depth).write.parquet(path)
-            frontier = spark.read.parquet(path)
-            if frontier.isEmpty():
-                return visited
-            rounds.append(path)
-    edge_table = _bucketed(spark, edges, "reach_edges", ["src"])
-    visited_table = _bucketed(spark, start, "reach_visited", ["normal_id", "url"])
-    frontier, depth = spark.table(visited_table), 0
+    rounds = [new_table_path(spark, "reach_round")]
+    start.write.parquet(rounds[0])
+    frontier, depth = spark.read.parquet(rounds[0]), 0
     while True:
         depth += 1
-        step = _round(frontier, spark.table(edge_table), spark.table(visited_table), depth)
-        frontier = _stored(spark, step, "reach_frontier")
+        visited = spark.read.parquet(*rounds)
+        path = new_table_path(spark, "reach_round")
+        _round(frontier, edges, visited, depth).write.parquet(path)
+        frontier = spark.read.parquet(path)
         if frontier.isEmpty():
-            return spark.table(visited_table)
-        _bucketed(spark, frontier, "reach_visited", ["normal_id", "url"], table=visited_table)
+            return visited
+        rounds.append(path)
 
 
 def seed_urls(sites: DataFrame) -> DataFrame:

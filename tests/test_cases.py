@@ -165,9 +165,8 @@ def test_claim_split_ids(spark):
 def test_reachable_pages_ends_on_cycles(spark):
     edges = spark.createDataFrame([("a", "b"), ("b", "a"), ("b", "c"), ("d", "a")], "src string, dst string")
     seeds = spark.createDataFrame([("s", "a")], "normal_id string, url string")
-    for bucketed_above in (100, 0):
-        out = links.reachable_pages(spark, seeds, edges, bucketed_above)
-        assert sorted((r.url, r.depth) for r in out.collect()) == [("a", 0), ("b", 1), ("c", 2)]
+    out = links.reachable_pages(spark, seeds, edges)
+    assert sorted((r.url, r.depth) for r in out.collect()) == [("a", 0), ("b", 1), ("c", 2)]
 
 
 def test_append_new_is_idempotent(spark):
