@@ -7,7 +7,8 @@ that begin there are sorted over the whole corpus, so those that begin alike lie
 side by side; their matches are extended to the right and to the left.
 
 Suffixes are dealt out by range, so a passage found in every text is spread over
-many tasks. The rows at the borders between tasks are compared in a last step.
+many tasks. Suffixes whose first words also begin some in another task are compared
+across tasks by a number for each passage they may be part of.
 """
 
 from __future__ import annotations
@@ -28,7 +29,9 @@ from harvestry.plans.common import write_table
 GRAM = 20
 
 SUFFIXES = "gram bigint, after binary, before binary, doc_id bigint, at int, n_words int"
-MATCHES = SUFFIXES + ", start int, end int, border boolean"
+#: A passage of ``doc_id``. With a ``key``, the number of its words, it is repeated only if
+#: another document has that key; the task has seen it in ``doc_id`` to ``last_doc``.
+MATCHES = "key bigint, doc_id bigint, last_doc bigint, start int, end int"
 ORDER = ["gram", "after", "before", "doc_id", "at"]
 
 
@@ -83,43 +86,57 @@ def running_numbers(signs: pa.ChunkedArray, width: int) -> list[np.ndarray]:
     return numbers
 
 
-def matched(rows: pa.Table, length: int) -> pa.Table:
+def passages(*columns: np.ndarray | None) -> pa.RecordBatch:
+    """Columns of ``MATCHES`` as a batch; None stands for nulls."""
+    n = next(len(c) for c in columns if c is not None)
+    types = pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32()
+    return pa.RecordBatch.from_arrays(
+        [pa.nulls(n, t) if c is None else pa.array(c.astype(t.to_pandas_dtype())) for c, t in zip(columns, types, strict=True)],
+        names=["key", "doc_id", "last_doc", "start", "end"])
+
+
+def matched(rows: pa.Table, length: int) -> Iterator[pa.RecordBatch]:
     """Compare sorted suffixes with others that begin alike, and extend their matches.
 
     A suffix is part of a repeated passage if another text agrees with it in
     ``length`` words around its first ones. For every division of these words into
     some before and some after, suffixes are sorted by both and neighbours compared.
-    Returns a row for each such suffix with the widest passage, and the first and the
-    last suffix as border rows.
+    Returns the widest passage of each such suffix. Those that begin like the first or
+    the last row may have their like in other tasks: each passage that only one
+    document has here is returned with its key, and each of several documents once.
     """
     around = length - GRAM
     gram, doc, at, size = (rows[c].to_numpy() for c in ("gram", "doc_id", "at", "n_words"))
     n = len(gram)
     first = np.flatnonzero(np.concatenate(([True], gram[1:] != gram[:-1])))
     several = np.minimum.reduceat(doc, first) != np.maximum.reduceat(doc, first)
+    several[[0, -1]] = True
     which = np.flatnonzero(np.repeat(several, np.diff(np.append(first, n))))
+    border = (gram[which] == gram[0]) | (gram[which] == gram[-1])
     after, before = (running_numbers(rows[c].take(pa.array(which)), around) for c in ("after", "before"))
     least, most = np.full(len(which), around + 1), np.full(len(which), -1)
-    for left in range(around + 1 if len(which) else 0):
+    for left in range(around + 1):
         # Suffixes that agree in ``left`` words before and the rest of the passage after.
         fits = np.flatnonzero((at[which] >= left) & (size[which] - at[which] >= length - left))
         if not len(fits):
             continue
         key = mixed(mixed(gram[which[fits]].view(np.uint64) + before[left][fits]) + after[around - left][fits])
         order = np.lexsort((doc[which[fits]], key))
-        key, owner = key[order], doc[which[fits]][order]
+        key, owner, fits = key[order], doc[which[fits]][order], fits[order]
         group = np.flatnonzero(np.concatenate(([True], key[1:] != key[:-1])))
-        ends = np.append(group[1:], len(key)) - 1
-        shared = fits[order[np.repeat(owner[group] != owner[ends], ends - group + 1)]]
+        sizes = np.diff(np.append(group, len(key)))
+        last = np.repeat(owner[group + sizes - 1], sizes)
+        met = np.repeat(owner[group], sizes) != last
+        shared = fits[met]
         least[shared], most[shared] = np.minimum(least[shared], left), left
+        met[group] = False
+        open_ = np.flatnonzero(border[fits] & ~met)
+        if len(open_):
+            start = at[which[fits[open_]]] - left
+            yield passages(key[open_].view(np.int64), owner[open_], last[open_], start, start + length)
     met = most >= 0
-    which, start, end = which[met], (at[which] - most)[met], (at[which] - least + length)[met]
-    borders = np.unique([0, n - 1])
-    zeros = np.zeros(len(borders), np.int32)
-    table = rows.take(np.concatenate((which, borders)))
-    for name, column in (("start", np.concatenate((start, zeros))), ("end", np.concatenate((end, zeros)))):
-        table = table.append_column(name, pa.array(column.astype(np.int32)))
-    return table.append_column("border", pa.array(np.arange(len(table)) >= len(which)))
+    which = which[met]
+    yield passages(None, doc[which], None, at[which] - most[met], at[which] - least[met] + length)
 
 
 SPANS = ArrayType(StructType().add("start", IntegerType()).add("end", IntegerType()))
@@ -153,13 +170,17 @@ def repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if part := list(batches):
-            yield from matched(pa.Table.from_batches(part), length).combine_chunks().to_batches()
+            yield from matched(pa.Table.from_batches(part), length)
 
     rows = suffixes(docs.select(F.col("doc_id").cast(LongType()), "text").dropna(), length)
     near = write_table(spark, rows.repartitionByRange(*ORDER).sortWithinPartitions(*ORDER)
                        .mapInArrow(compare, MATCHES), "repeats")
-    borders = near.filter("border").select(*rows.columns).coalesce(1).sortWithinPartitions(*ORDER)
-    spans = (near.union(borders.mapInArrow(compare, MATCHES)).filter("NOT border")
+    # A task returns a key once, or as often as its only document has it, so no key fills a task.
+    alone = F.when(F.col("doc_id") == F.col("last_doc"), F.struct("doc_id", "start", "end"))
+    across = (near.filter("key IS NOT NULL").groupBy("key")
+              .agg(F.min("doc_id").alias("first"), F.max("last_doc").alias("last"), F.collect_list(alone).alias("found"))
+              .filter("first < last").select(F.inline("found")))
+    spans = (near.filter("key IS NULL").select("doc_id", "start", "end").union(across)
              .groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("spans")))
     spans = spans.select("doc_id", merged("spans").alias("spans"))
     words = F.aggregate("spans", F.lit(0).cast("bigint"), lambda n, s: n + s["end"] - s["start"])

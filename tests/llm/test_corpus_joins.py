@@ -96,6 +96,23 @@ def test_repeated_passages(spark, texts):
     assert all(want[i] <= found[i] and len(found[i]) <= len(want[i]) + 4 for i in want)
 
 
+def test_passages_around_a_frequent_line(spark):
+    """Two texts share ten words and a line that all texts have, which fills several tasks."""
+    choose = random.Random(8)
+    words = [f"w{i}" for i in range(5000)]
+    line = choose.choices(words, k=40)
+    own = [choose.choices(words, k=10) for _ in range(300)]
+    docs = frame(spark, {i: " ".join(own[i // 2] + line + choose.choices(words, k=30)) for i in range(600)})
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")
+    try:
+        found = {r.doc_id: r.spans[0] for r in repeated_passages(docs).collect()}
+    finally:
+        spark.conf.unset(setting)
+    assert len(found) == 600
+    assert all(s.start == 0 and 50 <= s.end <= 53 for s in found.values())
+
+
 def test_benchmark_items(spark, texts):
     items = {1: " ".join((texts[3] or "").split()[:30]), 2: "w1 w2 nowhere", 3: texts[110], 4: "", 5: None, 6: "one"}
     want = {}
