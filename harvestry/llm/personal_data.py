@@ -28,7 +28,16 @@ DOTTED = re.compile(r"[0-9]\.[0-9]")
 IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9]){13,}+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}+(?![A-Za-z0-9])")
+#: The start of an IBAN, and all that may belong to it or follow it in capitals and digits.
+IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?=((?: ?[A-Z0-9]){11,30}+))")
+WORD_END = re.compile(r"(?<=[A-Z0-9])(?![A-Za-z0-9])")
+#: Characters of an IBAN by country.
+IBAN_LENGTHS = {country: length for length, countries in {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV", 22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}.items() for country in countries.split()}
 NATIONAL_ID = re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])")
 
 #: Words that speak for a kind when they stand within ``CONTEXT`` characters before a span.
@@ -80,6 +89,21 @@ def emails(text: str) -> Iterator[tuple[int, int]]:
         at = text.find("@", free)
 
 
+def ibans(text: str) -> Iterator[tuple[int, int]]:
+    """Valid IBANs, whatever words or numbers follow them. Countries without a known length may have any."""
+    free = 0
+    for m in IBAN.finditer(text):
+        if m.start() < free:
+            continue
+        for end in range(m.end(1), m.start() + 14, -1):
+            if WORD_END.match(text, end):
+                account = text[m.start():end].replace(" ", "")
+                if len(account) == IBAN_LENGTHS.get(account[:2], max(15, len(account))) and mod_97(account):
+                    yield m.start(), end
+                    free = end
+                    break
+
+
 def small(part: str) -> bool:
     """Whether a run of digits is at most 255, however many zeros lead it."""
     part = part.lstrip("0")
@@ -101,9 +125,7 @@ def proposals(text: str) -> Iterator[tuple[str, int, int]]:
         for m in PHONE.finditer(text):
             if 10 <= sum(map(str.isdigit, m[0])) <= 15:
                 yield "phone", m.start(), m.end()
-    for m in IBAN.finditer(text):
-        if mod_97(m[0].replace(" ", "")):
-            yield "iban", m.start(), m.end()
+    yield from (("iban", *span) for span in ibans(text))
     yield from (("national_id", m.start(), m.end()) for m in NATIONAL_ID.finditer(text))
 
 

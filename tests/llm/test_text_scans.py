@@ -41,6 +41,13 @@ def test_personal_data():
     assert kinds("a@b.c_x@d.e") == [("email", "a@b.c"), ("email", "_x@d.e")]
 
 
+@pytest.mark.parametrize("after", [" Thanks", " COBADEFFXXX", " 2024", " A", " GB82 WEST 1234 5698 7654 32", ""])
+@pytest.mark.parametrize("iban", ["DE89370400440532013000", "DE89 3704 0044 0532 0130 00"])
+def test_iban_before_other_words(iban, after):
+    assert ("iban", iban) in kinds(f"REF AB12 {iban}{after}")
+    assert ("iban", iban) not in kinds(f"{iban}X{after}")
+
+
 def test_masking_keeps_rows(spark):
     rows = spark.createDataFrame([(1, "to a@b.example"), (1, "to a@b.example"), (2, None), (3, "")],
                                  "doc_id long, text string")
