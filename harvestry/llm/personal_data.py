@@ -40,7 +40,7 @@ IBAN_LENGTHS = {country: length for length, countries in {
 }.items() for country in countries.split()}
 NATIONAL_ID = re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])")
 
-#: Words that speak for a kind when they stand within ``CONTEXT`` characters before a span.
+#: Words that speak for a kind when they stand within ``CONTEXT`` characters before or after a span.
 CONTEXT = 40
 CONTEXT_WORDS = {
     "email": re.compile(r"e-?mail|contact|write to|reply", re.I),
@@ -133,7 +133,8 @@ def find_personal_data(text: str, threshold: float = 0.5) -> list[Span]:
     """All spans of one text, by start; those of the later kinds only from ``threshold`` on."""
     spans = []
     for kind, start, end in proposals(text):
-        near = CONTEXT_WORDS[kind].search(text, max(0, start - CONTEXT), start)
+        words = CONTEXT_WORDS[kind]
+        near = words.search(text, max(0, start - CONTEXT), start) or words.search(text, end, end + CONTEXT)
         score = min(1.0, FORM_SCORE[kind] + CONTEXT_SCORE * bool(near))
         if kind in BASE_KINDS or score >= threshold:
             spans.append(Span(kind, start, end, round(score, 2)))

@@ -37,6 +37,7 @@ def test_personal_data():
     assert kinds("+1 (017) 555-7713, +1 23") == [("phone", "+1 (017) 555-7713")]
     assert ("iban", "GB82 WEST 1234 5698 7654 32") in kinds("IBAN GB82 WEST 1234 5698 7654 32.")
     assert kinds("SSN 078-05-1120") == [("national_id", "078-05-1120")]
+    assert kinds("078-05-1120 is my SSN") == kinds("| 078-05-1120 | social security |") == [("national_id", "078-05-1120")]
     assert kinds("part 078-05-1120") == []
     assert kinds("a@b.c_x@d.e") == [("email", "a@b.c"), ("email", "_x@d.e")]
 
