@@ -1,8 +1,8 @@
 """Secrets in texts, also below layers of encoding.
 
 A worklist starts with the text itself. Each layer is scanned; then its URL
-escapes, Unicode escapes, and base64 runs with whatever they hold compressed are
-decoded, and each result is a new layer, until none is new. Finds in a layer are
+escapes, Unicode escapes, and base64 runs, also wrapped ones, with whatever they hold
+compressed are decoded, and each result is a new layer, until none is new. Finds in a layer are
 mapped back to the characters of the original text that carry them.
 """
 
@@ -39,6 +39,10 @@ ESCAPE = re.compile(r"(?:\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2})+")
 ESCAPED = re.compile(r"\\[ux]([0-9A-Fa-f]+)")
 BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+={0,2}")
 WITHIN_PATH = re.compile(r"[A-Za-z0-9+]{16,}+={0,2}")
+#: A line break, also one written as an escape, and the base64 characters of the lines around it.
+BREAK = r"[ \t]*(?:\r?\n|(?:\\r)?\\n)[ \t]*"
+NEXT_LINE = re.compile(BREAK + r"([A-Za-z0-9+/_-]++={0,2})")
+SHORT_LINE = re.compile(rf"(?<![A-Za-z0-9+/_-])([A-Za-z0-9+/_-]{{1,15}}){BREAK}\Z")
 
 
 class Layer(NamedTuple):
@@ -151,29 +155,65 @@ def unpacked(data: bytes) -> tuple[bytes | None, tuple[str, ...]]:
     return data, met
 
 
+def wrapped_runs(text: str) -> Iterator[tuple[str, int, int]]:
+    """Base64 that goes on over several lines, joined, and where it stands.
+
+    All lines but the last are equally long; the first may be shorter or longer, as
+    other text may precede it or it may not belong to the others.
+    """
+    inner = -1  # start of the last line that continues a run from a line of the same length
+    for run in BASE64.finditer(text):
+        if run.start() <= inner:
+            continue
+        lines, width, at = [run[0]], len(run[0]), run.end()
+        while not lines[-1].endswith("=") and (line := NEXT_LINE.match(text, at)):
+            size = len(line[1])
+            if size > width and len(lines) > 1:
+                break
+            if size == len(run[0]):
+                inner = line.start(1)
+            lines.append(line[1])
+            at = line.end()
+            if size < width:
+                break
+            width = size
+        if len(lines) > 1:
+            yield "".join(lines), run.start(), at
+        if before := SHORT_LINE.search(text, max(0, run.start() - 80), run.start()):
+            yield "".join([before[1], *lines]), before.start(), at
+
+
+def opened(run: str) -> tuple[str | None, tuple[str, ...]] | None:
+    """The text that a base64 run holds and the compression around it, or None if it holds no text."""
+    body = run.rstrip("=").replace("-", "+").replace("_", "/")
+    body = body[:len(body) - (len(body) % 4 == 1)]  # a single character left over holds no byte
+    try:
+        data, met = unpacked(base64.b64decode(body + "=" * (-len(body) % 4)))
+        text = None if data is None else data.decode()
+    except (binascii.Error, UnicodeDecodeError):
+        return None
+    if text is None or text.isprintable() or all(c.isprintable() or c in "\t\r\n" for c in text):
+        return text, met
+    return None
+
+
 def base64_layers(layer: Layer) -> Iterator[Layer | Secret]:
     """What base64 runs of a layer hold, where that is text."""
+    def found(run: str, start: int, end: int) -> Layer | Secret | None:
+        if (held := opened(run)) is None:
+            return None
+        span = layer.origin(start, end)
+        via = (*layer.via, "base64", *held[1])
+        if held[0] is None:
+            return Secret("sealed", *span, "/".join(via))
+        return Layer(held[0], via, lambda start, end: span)
+
     for run in BASE64.finditer(layer.text):
-        opened = False
-        for m in [run, *(WITHIN_PATH.finditer(layer.text, *run.span()) if "/" in run[0] or "-" in run[0]
-                         or "_" in run[0] else ())]:
-            body = m[0].rstrip("=").replace("-", "+").replace("_", "/")
-            if opened or len(body) % 4 == 1:
-                continue
-            try:
-                data, met = unpacked(base64.b64decode(body + "=" * (-len(body) % 4)))
-                text = None if data is None else data.decode()
-            except (binascii.Error, UnicodeDecodeError):
-                continue
-            span = layer.origin(*m.span())
-            via = (*layer.via, "base64", *met)
-            if text is None:
-                yield Secret("sealed", *span, "/".join(via))
-            elif text.isprintable() or all(c.isprintable() or c in "\t\r\n" for c in text):
-                yield Layer(text, via, lambda start, end, span=span: span)
-            else:
-                continue
-            opened = True
+        if new := found(run[0], *run.span()):
+            yield new
+        elif "/" in run[0] or "-" in run[0] or "_" in run[0]:
+            yield from filter(None, (found(m[0], *m.span()) for m in WITHIN_PATH.finditer(layer.text, *run.span())))
+    yield from filter(None, (found(*run) for run in wrapped_runs(layer.text)))
 
 
 def find_secrets(text: str) -> list[Secret]:

@@ -76,6 +76,28 @@ def test_secrets_below_layers(wrap):
     assert any(start == 4 and end >= len(text) - len(" there") - 6 for start, end in spans)
 
 
+@pytest.mark.parametrize("width", [20, 64, 76])
+@pytest.mark.parametrize("packed", [False, True])
+@pytest.mark.parametrize("frame", ["{}", "see this:\n{}\nthere", "-----BEGIN CERTIFICATE-----\n{}\n-----END CERTIFICATE-----"])
+@pytest.mark.parametrize("line_break", ["\n", "\r\n  "])
+def test_secrets_in_wrapped_base64(width, packed, frame, line_break):
+    choose = random.Random(4)
+    plain = "".join(choose.choices("abcdefgh ", k=300)) + SECRET + " and more"
+    data = gzip.compress(plain.encode(), mtime=0) if packed else plain.encode()
+    run = base64.b64encode(data).decode()
+    block = line_break.join(run[i:i + width] for i in range(0, len(run), width))
+    text = frame.format(block)
+    start = text.index(block)
+    spans = [(s.start, s.end) for s in secret_scan.find_secrets(text) if s.kind == "assign"]
+    assert any(a <= start and b >= start + len(block) for a, b in spans)
+
+
+def test_first_line_of_wrapped_base64_after_other_text():
+    run = base64.b64encode(f"a note: {SECRET}".encode()).decode()
+    for first in (8, 20, 44):
+        assert secret_scan.find_secrets(f"payload: {run[:first]}\n {run[first:]}")
+
+
 def test_cycles_and_long_texts_end():
     for text in ("%25" * 10_000, "A" * 200_000, "\\u0025" * 5_000, "token" + " " * 100_000):
         secret_scan.find_secrets(text)
