@@ -43,6 +43,8 @@ WITHIN_PATH = re.compile(r"[A-Za-z0-9+]{16,}+={0,2}")
 BREAK = r"[ \t]*(?:\r?\n|(?:\\r)?\\n)[ \t]*"
 NEXT_LINE = re.compile(BREAK + r"([A-Za-z0-9+/_-]++={0,2})")
 SHORT_LINE = re.compile(rf"(?<![A-Za-z0-9+/_-])([A-Za-z0-9+/_-]{{1,15}}){BREAK}\Z")
+#: Readable stretches of bytes, also in UTF-16. No secret is shorter, and none has characters beyond ASCII.
+READABLE = re.compile(rb"(?:[\t\n\r -~]\x00){14,}+[\t\n\r -~]?|(?:\x00[\t\n\r -~]){14,}+|[\t\n\r -~]{14,}+")
 
 
 class Layer(NamedTuple):
@@ -183,37 +185,47 @@ def wrapped_runs(text: str) -> Iterator[tuple[str, int, int]]:
             yield "".join([before[1], *lines]), before.start(), at
 
 
-def opened(run: str) -> tuple[str | None, tuple[str, ...]] | None:
-    """The text that a base64 run holds and the compression around it, or None if it holds no text."""
+def readable(data: bytes) -> tuple[str, bool]:
+    """``data`` as text, and whether all of it is; if not, its readable stretches with zeros between them."""
+    try:
+        text = data.decode()
+        if text.isprintable() or all(c.isprintable() or c in "\t\r\n" for c in text):
+            return text, True
+    except UnicodeDecodeError:
+        pass
+    return "\0".join(m[0].replace(b"\0", b"").decode() for m in READABLE.finditer(data)), False
+
+
+def base64_bytes(run: str) -> bytes:
+    """What a base64 run of either alphabet holds, or nothing if it is malformed."""
     body = run.rstrip("=").replace("-", "+").replace("_", "/")
     body = body[:len(body) - (len(body) % 4 == 1)]  # a single character left over holds no byte
     try:
-        data, met = unpacked(base64.b64decode(body + "=" * (-len(body) % 4)))
-        text = None if data is None else data.decode()
-    except (binascii.Error, UnicodeDecodeError):
-        return None
-    if text is None or text.isprintable() or all(c.isprintable() or c in "\t\r\n" for c in text):
-        return text, met
-    return None
+        return base64.b64decode(body + "=" * (-len(body) % 4))
+    except binascii.Error:
+        return b""
 
 
 def base64_layers(layer: Layer) -> Iterator[Layer | Secret]:
-    """What base64 runs of a layer hold, where that is text."""
-    def found(run: str, start: int, end: int) -> Layer | Secret | None:
-        if (held := opened(run)) is None:
-            return None
+    """What base64 runs of a layer hold, as far as it is readable."""
+    def held(run: str, start: int, end: int) -> tuple[Layer | Secret | None, bool]:
+        """The layer below a run, and whether the run is surely one."""
+        data, met = unpacked(base64_bytes(run))
         span = layer.origin(start, end)
-        via = (*layer.via, "base64", *held[1])
-        if held[0] is None:
-            return Secret("sealed", *span, "/".join(via))
-        return Layer(held[0], via, lambda start, end: span)
+        via = (*layer.via, "base64", *met)
+        if data is None:
+            return Secret("sealed", *span, "/".join(via)), True
+        text, whole = readable(data)
+        return Layer(text, via, lambda start, end: span) if text else None, whole or bool(met)
 
     for run in BASE64.finditer(layer.text):
-        if new := found(run[0], *run.span()):
+        new, sure = held(run[0], *run.span())
+        if new:
             yield new
-        elif "/" in run[0] or "-" in run[0] or "_" in run[0]:
-            yield from filter(None, (found(m[0], *m.span()) for m in WITHIN_PATH.finditer(layer.text, *run.span())))
-    yield from filter(None, (found(*run) for run in wrapped_runs(layer.text)))
+        if not sure and ("/" in run[0] or "-" in run[0] or "_" in run[0]):
+            inner = (held(m[0], *m.span())[0] for m in WITHIN_PATH.finditer(layer.text, *run.span()))
+            yield from filter(None, inner)
+    yield from filter(None, (held(*run)[0] for run in wrapped_runs(layer.text)))
 
 
 def find_secrets(text: str) -> list[Secret]:

@@ -7,8 +7,10 @@ from __future__ import annotations
 
 import base64
 import gzip
+import io
 import os
 import random
+import tarfile
 import urllib.parse
 
 import numpy as np
@@ -98,6 +100,25 @@ def test_first_line_of_wrapped_base64_after_other_text():
         assert secret_scan.find_secrets(f"payload: {run[:first]}\n {run[first:]}")
 
 
+def archive(text: str) -> bytes:
+    file = io.BytesIO()
+    with tarfile.open(fileobj=file, mode="w:gz") as tar:
+        entry = tarfile.TarInfo("settings.ini")
+        entry.size = len(text)
+        tar.addfile(entry, io.BytesIO(text.encode()))
+    return file.getvalue()
+
+
+@pytest.mark.parametrize("data", [
+    archive(SECRET), SECRET.encode("utf-16"), SECRET.encode("utf-16-le"), SECRET.encode("utf-16-be"),
+    b"\xff\x00\x01" + SECRET.encode() + b"\x00\xfe", b"\x07token=12345678\x00",
+    b"\xff\x00" + base64.b64encode(SECRET.encode()) + b"\x00",
+])
+def test_secrets_among_unreadable_bytes(data):
+    run = base64.b64encode(data).decode()
+    assert ("assign", 4, 4 + len(run)) in {s[:3] for s in secret_scan.find_secrets(f"see {run} there")}
+
+
 def test_cycles_and_long_texts_end():
     for text in ("%25" * 10_000, "A" * 200_000, "\\u0025" * 5_000, "token" + " " * 100_000):
         secret_scan.find_secrets(text)
