@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import random
+import textwrap
 from itertools import combinations
 
 import numpy as np
 import pytest
 
+from harvestry.llm import licences
 from harvestry.llm.decontamination import find_items
 from harvestry.llm.jaccard_join import detailed_profile, jaccard_classes, keep_one_of_each, least_difference
 from harvestry.llm.licences import scan_licences
@@ -192,3 +194,20 @@ def test_licences(spark):
         ("a/LICENSE", "MIT", "a/LICENSE"), ("a/b/x.py", "MIT", "a"),
         ("a/b/c/COPYING", "GPL-3.0-only", "a/b/c/COPYING"), ("a/b/c/y.py", "GPL-3.0-only", "a/b/c"),
         ("a/z.py", "Apache-2.0", "a/z.py"), ("top.py", None, None), (None, None, None)}
+
+
+def test_whole_licence_texts(spark):
+    """Headers and licence files are told apart by all of their words, however they are wrapped."""
+    def comment(text, mark):
+        return "\n".join(f"{mark} {line}" for line in textwrap.wrap(text, 50)) + "\nx = 1\n"
+
+    known = {path.stem: path.read_text() for path in licences.TEXTS.glob("*.txt")}
+    notices = [(name, notice) for name, notice in licences.NOTICES if len(notice) > 200]
+    wanted = {f"{name}/LICENSE": name for name in known} | {f"h{i}/x.py": name for i, (name, _) in enumerate(notices)}
+    rows = [(f"{name}/LICENSE", f"Copyright 2020 Someone\n\n{text}") for name, text in known.items()]
+    rows += [(f"h{i}/x.py", comment(notice, "#")) for i, (_, notice) in enumerate(notices)]
+    rows += [("c/x.c", "/*\n" + comment(known["BSD-2-Clause"], " *").replace("\nx = 1", "\n */\nx = 1")),
+             ("d/x.py", "# under the terms of the GNU General Public License\nx = 1\n")]
+    wanted |= {"c/x.c": "BSD-2-Clause", "d/x.py": None}
+    found = scan_licences(spark.createDataFrame(rows, "path string, text string")).collect()
+    assert {r.path: r.licence for r in found} == wanted
