@@ -9,14 +9,18 @@ from pyspark.sql import functions as F
 
 from harvestry.llm.bpe import BytePairEncoder
 from harvestry.llm.chat_format import format_conversations, loss_text, turns_of
+from harvestry.llm.curriculum import mix, running_totals, source_sizes
 from harvestry.llm.decontamination import find_items
 from harvestry.llm.jaccard_join import jaccard_classes
 from harvestry.llm.nearest import nearest
+from harvestry.llm.periodic_runs import periodic_runs
 from harvestry.llm.personal_data import BASE_KINDS, personal_data, span_list
 from harvestry.llm.repeats import repeated_passages
 from harvestry.llm.secret_scan import BASE_KINDS as SECRET_KINDS
 from harvestry.llm.secret_scan import secrets
+from harvestry.llm.token_alignment import TokenAligner
 from harvestry.llm.toxicity import fit_severity, score_toxicity
+from harvestry.plans.common import write_table
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -110,3 +114,46 @@ def token_report(encoded: DataFrame, encoder: BytePairEncoder) -> DataFrame:
         "doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
         digest(F.concat_ws(",", F.col("ids").cast("array<string>"))).alias("ids_sha256"),
         digest("decoded").alias("decoded_sha256"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Every document's tokens in two vocabularies matched up, and how usual its matches are."""
+    tokenizers = tokenizers or os.environ["TOKENIZER_DIR"]
+    aligner = TokenAligner(spark, os.path.join(tokenizers, "byte_bpe_50k.json"),
+                           os.path.join(tokenizers, "piece_bpe_32k.model"))
+    docs = table(spark, folder, "documents").select("doc_id", aligner.align("text").alias("found")).select("doc_id", "found.*")
+    groups = F.when(F.col("groups") == "", "").otherwise(digest("groups"))
+    stored = write_table(spark, docs.select("doc_id", "n_a", "n_b", groups.alias("groups_sha256"), "links"), "alignments")
+    scores = aligner.link_scores("links", aligner.link_counts(stored))
+    links = F.size("links").cast("bigint")  # one for each group
+    return stored.select("doc_id", "n_a", "n_b", links.alias("n_groups"), links.alias("n_links"), scores.alias("scores"),
+                         "groups_sha256").select("doc_id", "n_a", "n_b", "n_groups", "n_links", "scores.*", "groups_sha256")
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """Periodic runs of ``docs`` (``doc_id``, ``text``): how many, the longest, and digests of all and of the text without repeats."""
+    found = docs.select("doc_id", periodic_runs("text").alias("found")).select("doc_id", "found.*")
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"], -r["start"], -r["period"])))
+    length, start, period = (longest[f"col{i}"].cast("bigint") for i in (1, 2, 3))
+    lines = F.array_join(F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]) + "\n"), "")
+    return found.select("doc_id", F.size("runs").cast("bigint").alias("n_runs"), (-start).alias("start"), length.alias("length"),
+                        (-period).alias("period"), F.floor(1000 * length / -period).alias("exponent_milli"),
+                        digest(lines).alias("runs_sha256"), digest("collapsed").alias("collapsed_sha256"))
+
+
+#: Weights of the sources in turn, and what part of its weight a source has at the start of
+#: training; at the end it has as much above its weight as below it at the start.
+SOURCE_WEIGHTS, FIRST_PART = (3.0, 1.0, 2.0), (0.5, 1.0, 1.5)
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents in a mixture of half as many words again, no source more than twice."""
+    sizes = write_table(spark, source_sizes(table(spark, folder, "documents")), "sizes")
+    sources = sizes.select("source").distinct().withColumn("one", F.lit(1))
+    turn = (F.col("turn") % len(SOURCE_WEIGHTS) + 1).cast("int")
+    weight, part = (F.element_at(F.array(*map(F.lit, x)), turn) for x in (SOURCE_WEIGHTS, FIRST_PART))
+    schedules = running_totals(sources, [F.col("source").asc_nulls_last()], turn="one").select("source", F.array(
+        F.struct(F.lit(0.0).alias("time"), (weight * part).alias("weight")),
+        F.struct(F.lit(1.0).alias("time"), (weight * (2 - part)).alias("weight"))).alias("schedule"))
+    mixed = mix(sizes, schedules, share=1.5, repeats=2)
+    return mixed.select("doc_id", "size", "source_size", "target", "taken", F.transform("visits", lambda v: v["time"]).alias("times"))
