@@ -133,9 +133,9 @@ def aligned_tokens(spark: SparkSession, folder: str, tokenizers: str | None = No
 def run_report(docs: DataFrame) -> DataFrame:
     """Periodic runs of ``docs`` (``doc_id``, ``text``): how many, the longest, and digests of all and of the text without repeats."""
     found = docs.select("doc_id", periodic_runs("text").alias("found")).select("doc_id", "found.*")
-    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"], -r["start"], -r["period"])))
-    length, start, period = (longest[f"col{i}"].cast("bigint") for i in (1, 2, 3))
-    lines = F.array_join(F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]) + "\n"), "")
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period"))))
+    length, start, period = (longest[name].cast("bigint") for name in ("length", "start", "period"))
+    lines = F.array_join(F.transform("runs", lambda r: F.format_string("%d,%d,%d\n", r["start"], r["length"], r["period"])), "")
     return found.select("doc_id", F.size("runs").cast("bigint").alias("n_runs"), (-start).alias("start"), length.alias("length"),
                         (-period).alias("period"), F.floor(1000 * length / -period).alias("exponent_milli"),
                         digest(lines).alias("runs_sha256"), digest("collapsed").alias("collapsed_sha256"))

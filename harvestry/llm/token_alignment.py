@@ -8,6 +8,7 @@ each pair of id tuples is aligned once and looked up from then on.
 
 from __future__ import annotations
 
+import array
 import functools
 import json
 import re
@@ -26,6 +27,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 LONG_SPACE = re.compile(r"\s{50000}")
 #: Windows kept by a worker before it starts afresh, and the most tokens of a kept window.
 WINDOWS, WINDOW_TOKENS = 200_000, 32
+#: Characters of ``groups`` after which a worker hands on its rows.
+BATCH_CHARS = 8_000_000
 
 ALIGNED = "n_a bigint, n_b bigint, groups string, links array<int>"
 SCORES = "n_best bigint, count_sum bigint"
@@ -70,30 +73,37 @@ def possible_links(a_tokens: list[bytes], b_tokens: list[bytes]) -> np.ndarray:
 
 
 class _Windows(dict):
-    """Groups and links by a window's ids of both vocabularies."""
+    """Groups and links by a window's ids of both vocabularies. Ids are packed, which takes far less memory than tuples."""
 
     def __init__(self, a_tokens: list[bytes], b_tokens: list[bytes]):
         super().__init__()
         self.a_size, self.b_size = list(map(len, a_tokens)), list(map(len, b_tokens))
+        self.name = list(map(str, range(max(len(a_tokens), len(b_tokens)))))
         self.number = {pair: i for i, pair in enumerate(possible_links(a_tokens, b_tokens).tolist())}
 
-    def __missing__(self, ids: tuple[tuple[int, ...], tuple[int, ...]]) -> tuple[str, bytes]:
-        a, b = ids
-        groups, links, a_from, b_from, j = [], [], 0, 0, 0
-        ahead = self.b_size[b[0]]  # bytes by which b is ahead of a
-        for i, token in enumerate(a, 1):
-            ahead -= self.a_size[token]
+    def __missing__(self, ids: tuple[bytes, bytes]) -> tuple[str, bytes]:
+        a, b = array.array("i", ids[0]), array.array("i", ids[1])
+        name, a_size, b_size = self.name, self.a_size, self.b_size
+        if len(a) == 1 or len(b) == 1:  # windows end together, so this is one group
+            group = f"{','.join([name[t] for t in a])}|{','.join([name[t] for t in b])}"
+            return self.kept(ids, (group, array.array("i", [self.number[a[-1] << 32 | b[-1]]]).tobytes()))
+        groups, links, others = [], array.array("i"), iter(b)
+        ahead, a_names, b_names = 0, [], []  # bytes by which b is ahead of a, and the open group
+        for token in a:
+            ahead -= a_size[token]
+            a_names.append(name[token])
             while ahead < 0:
-                j += 1
-                ahead += self.b_size[b[j]]
+                other = next(others)
+                ahead += b_size[other]
+                b_names.append(name[other])
             if ahead == 0:
-                groups.append(f"{','.join(map(str, a[a_from:i]))}|{','.join(map(str, b[b_from:j + 1]))}")
-                links.append(self.number[token << 32 | b[j]])
-                a_from, b_from = i, j + 1
-                if b_from < len(b):
-                    j, ahead = b_from, self.b_size[b[b_from]]
-        found = ";".join(groups), np.array(links, np.int32).tobytes()
-        if len(a) + len(b) <= WINDOW_TOKENS:
+                groups.append(f"{','.join(a_names)}|{','.join(b_names)}")
+                links.append(self.number[token << 32 | other])
+                a_names, b_names = [], []
+        return self.kept(ids, (";".join(groups), links.tobytes()))
+
+    def kept(self, ids: tuple[bytes, bytes], found: tuple[str, bytes]) -> tuple[str, bytes]:
+        if len(ids[0]) + len(ids[1]) <= 4 * WINDOW_TOKENS:
             if len(self) >= WINDOWS:
                 self.clear()
             self[ids] = found
@@ -130,31 +140,30 @@ class _Aligner:
         tokenizer.encode_special_tokens = True
         return tokenizer
 
-    def encode(self, text: str) -> list[int]:
+    def encode(self, text: str) -> np.ndarray:
         if len(text) > 50_000 and LONG_SPACE.search(text):
-            return self.slow_encoder.encode(text, add_special_tokens=False).ids
-        return self.encoding.encode_ordinary(text)
+            return np.array(self.slow_encoder.encode(text, add_special_tokens=False).ids, np.int32)
+        return self.encoding.encode_to_numpy(text, disallowed_special=()).view(np.int32)
 
     def align(self, text: str | None) -> tuple[int, int, str, bytes] | None:
         """Sizes, groups and packed links of a text, or None if the tokens don't spell it."""
         if not text:
             return None
-        a, b = tuple(self.encode(" " + text)), tuple(self.pieces.encode(text))
-        data = b" " + text.encode()
-        if b"".join(map(self.b_tokens.__getitem__, b)) != data or b"".join(map(self.a_tokens.__getitem__, a)) != data:
+        pieces, data = self.pieces.encode(text), b" " + text.encode()
+        # Byte-level tokens spell any text; pieces may not.
+        if b"".join(map(self.b_tokens.__getitem__, pieces)) != data:
             return None
-        a_ids, b_ids = np.array(a), np.array(b)
-        a_ends, b_ends = np.cumsum(self.a_size[a_ids]), np.cumsum(self.b_size[b_ids])
-        a_cuts = np.flatnonzero(self.a_space[a_ids[1:]]) + 1
-        b_cuts = np.flatnonzero(self.b_space[b_ids[1:]]) + 1
+        a, b = self.encode(" " + text), np.array(pieces, np.int32)
+        a_ends, b_ends = np.cumsum(self.a_size[a]), np.cumsum(self.b_size[b])
+        a_cuts, b_cuts = np.flatnonzero(self.a_space[a[1:]]) + 1, np.flatnonzero(self.b_space[b[1:]]) + 1
         # Where a token of each vocabulary ends and one with a space follows.
         marks = np.full(len(data) + 1, -1, np.int32)
         marks[a_ends[a_cuts - 1]] = a_cuts
         shared = marks[b_ends[b_cuts - 1]]
-        a_cuts, b_cuts = shared[shared >= 0].tolist(), b_cuts[shared >= 0].tolist()
-        windows = self.windows
-        found = [windows[a[i:j], b[k:m]] for i, j, k, m in zip(
-            [0, *a_cuts], [*a_cuts, len(a)], [0, *b_cuts], [*b_cuts, len(b)])]
+        a_at = [0, *(shared[shared >= 0] * 4).tolist(), 4 * len(a)]
+        b_at = [0, *(b_cuts[shared >= 0] * 4).tolist(), 4 * len(b)]
+        windows, a_ids, b_ids = self.windows, a.tobytes(), b.tobytes()
+        found = [windows[a_ids[i:j], b_ids[k:m]] for i, j, k, m in zip(a_at, a_at[1:], b_at, b_at[1:])]
         return len(a), len(b), ";".join([w[0] for w in found]), b"".join([w[1] for w in found])
 
 
@@ -163,6 +172,14 @@ def _aligner(vocabulary: str, model: bytes) -> _Aligner:
     return _Aligner(vocabulary, model)
 
 
+def _packed(rows: list[tuple[int, int, str, bytes]]) -> pa.StructArray:
+    n_a, n_b, groups, links = zip(*rows, strict=True)
+    ends = np.cumsum([0, *(len(x) // 4 for x in links)]).astype(np.int32)
+    lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(links), np.int32)))
+    return pa.StructArray.from_arrays([pa.array(n_a, pa.int64()), pa.array(n_b, pa.int64()), pa.array(groups, pa.string()), lists],
+                                      names=["n_a", "n_b", "groups", "links"])
+
+
 class TokenAligner:
     """Alignments between a byte-level vocabulary (a) and a sentencepiece model (b).
 
@@ -193,13 +210,13 @@ class TokenAligner:
         def aligned(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             aligner = _aligner(*files.value)
             for texts in batches:
-                rows = [aligner.align(text.as_py()) or (0, 0, "", b"") for text in texts]
-                n_a, n_b, groups, links = zip(*rows) if rows else ((), (), (), ())
-                ends = np.cumsum([0, *(len(x) // 4 for x in links)]).astype(np.int32)
-                flat = pa.array(np.frombuffer(b"".join(links), np.int32))
-                yield pa.StructArray.from_arrays(
-                    [pa.array(n_a, pa.int64()), pa.array(n_b, pa.int64()), pa.array(groups, pa.string()),
-                     pa.ListArray.from_arrays(pa.array(ends), flat)], names=["n_a", "n_b", "groups", "links"])
+                rows, size = [], 0
+                for i, text in enumerate(texts, 1):
+                    rows.append(aligner.align(text.as_py()) or (0, 0, "", b""))
+                    size += len(rows[-1][2])
+                    if size > BATCH_CHARS or i == len(texts):
+                        yield _packed(rows)
+                        rows, size = [], 0
 
         return aligned(text)
 

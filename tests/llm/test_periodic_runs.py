@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 
 import numpy as np
 import pytest
 
+from harvestry.llm import queries
 from harvestry.llm.periodic_runs import find_runs, periodic_runs
 
 
@@ -64,3 +66,15 @@ def test_texts(spark):
 
 def test_no_texts(spark):
     assert spark.createDataFrame([], "text string").select(periodic_runs("text")).count() == 0
+
+
+def test_report(spark):
+    texts = {1: "a b c " * 5 + "d d d d d d", 2: "x y " * 6 + "z " * 12, 3: None, 4: "u " * 7 + "v " * 7, 5: "plain words"}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    for r in queries.run_report(docs).collect():
+        words = (texts[r.doc_id] or "").split()
+        runs = all_runs(words)
+        start, length, period = min(runs, key=lambda x: (-x[1], x[0], x[2])) if runs else (None, None, None)
+        digests = [hashlib.sha256(x.encode()).hexdigest()
+                   for x in ("".join(f"{s},{n},{p}\n" for s, n, p in runs), collapsed(words))]
+        assert tuple(r) == (r.doc_id, len(runs), start, length, period, 1000 * length // period if runs else None, *digests)
