@@ -16,9 +16,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from harvestry.functions.text import utrim
+from harvestry.functions.text import text_date, utrim
 from harvestry.functions.urls import starts_with_any
 from harvestry.operators.captures import usable
+from harvestry.operators.components import connected_components
 from harvestry.sources.pages import fragment_arrays
 
 INTEL_PREFIX = "https://intel.example.io/"
@@ -100,15 +101,23 @@ SECTION_PARTS = {
     "whois_history": {"rows": ".//table[@class='table-vertical']//tr"},
     "address": {"addr": ".//table[@id='ip_address_table']//tr"},
 }
+# An autonomous system's number, and the name of its holder in a span.
+ASN_RE = r"(AS[0-9]+)\s*(?:<span[^>]*>([^<]*)</span>)?"
 ANY_RE = INTEL + r"(?:/([^/?#]+))?$"
 
 
+def asn_text(html: Column) -> Column:
+    """Number and holder of the first autonomous system a page names, such as ``AS3089 Holder``."""
+    number, holder = (F.regexp_extract(html, ASN_RE, i) for i in (1, 2))
+    return F.when(number != "", utrim(F.concat_ws(" ", number, utrim(holder))))
+
+
 def intel_pages(captures: DataFrame, sections=None) -> DataFrame:
     """Usable intel captures with kind, indicator, section and the page-level facts.
 
     The facts read from the raw body travel with the page: the lookup token
     and section markers of main pages, the ASN of address pages and the
-    no-match sentinel of samples pages.
+    no-match sentinel of samples pages. ``fetched`` is the time of the capture in microseconds.
     """
     sec = F.regexp_extract("url", ANY_RE, 3)
     pages = (usable(captures).filter(starts_with_any("url", [INTEL_PREFIX]))
@@ -126,15 +135,22 @@ def intel_pages(captures: DataFrame, sections=None) -> DataFrame:
                  h.contains(IP_ANALYSIS).alias("ip_analysis"),
                  h.contains(WHOIS_HISTORY).alias("whois_history"),
                  h.contains(SUBDOMAINS).alias("subdomains")).alias("markers"),
-        F.regexp_substr(h, F.lit(r"AS[0-9]+")).alias("asn"),
-        h.contains(NO_SAMPLES).alias("no_samples"))
+        asn_text(h).alias("asn"), h.contains(NO_SAMPLES).alias("no_samples"),
+        F.unix_micros("fetched_at").alias("fetched"))
 
 
 def intel_fragments(pages: DataFrame) -> DataFrame:
     """One parse per intel page: (page_id, kind, indicator, section, facts, part, xmls)."""
     return fragment_arrays(pages, SECTION_PARTS, key="section",
                            carry=("kind", "indicator", "section", "token", "markers", "asn",
-                                  "no_samples"))
+                                  "no_samples", "fetched"))
+
+
+def latest_fragments(frags: DataFrame) -> DataFrame:
+    """Fragments of the latest capture of each (kind, indicator, section), undated captures first."""
+    keys = ["kind", "indicator", "section"]
+    latest = frags.groupBy(*keys).agg(F.max(F.struct(F.col("fetched").isNotNull(), "fetched", "page_id")).alias("last"))
+    return frags.join(latest.select(*keys, F.col("last.page_id").alias("page_id")), [*keys, "page_id"], "left_semi")
 
 
 def _part(frags: DataFrame, section: str, part: str) -> DataFrame:
@@ -229,7 +245,7 @@ def indicators_from(frags: DataFrame) -> DataFrame:
     tags = F.when(x.isNotNull(), xpath_list(x, "/*/tr[1]/td[4]/span/text()"))
     ip_brief = F.struct(
         cell(1).alias("ip"), cell(2).alias("address"),
-        utrim(xpath_string(x, "/*/tr[1]/td[3]/text()[1]")).alias("asn"),
+        F.regexp_replace(cell(3), r"\s+", " ").alias("asn"),
         tags.alias("tags"), none.alias("domain_provider"), none.alias("domain_server"),
         none.alias("rank"))
     domain_brief = F.struct(
@@ -317,5 +333,77 @@ def addresses_from(frags: DataFrame) -> DataFrame:
         "asn")
 
 
-def extract_addresses(captures: DataFrame) -> DataFrame:
-    return addresses_from(_frags(captures, "address"))
+# Tables that name domains and IPs seen together, wherever they stand on a page.
+SIGHTING_PARTS = {"past_domains": ".//table[@id='his_domain_table']//tr",
+                  "past_ips": ".//table[@id='his_table']//tr",
+                  "hosted": ".//table[@id='share_domain_table']//a",
+                  "address": ".//table[@id='ip_address_table']//tr"}
+
+
+def sightings(captures: DataFrame) -> DataFrame:
+    """Every domain and IP that usable intel pages show together, older captures included.
+
+    Returns ``kind`` and ``indicator`` of the page, ``other``, the name it lists, and ``day`` when
+    they were seen together: the date in the row, or that of the capture for tables
+    without dates. Names are trimmed and lower-cased. A page that lists none gives one
+    row without ``other``, so that its indicator isn't lost.
+    """
+    pages = intel_pages(captures)
+    frags = fragment_arrays(pages, SIGHTING_PARTS, carry=("kind", "indicator", "fetched"))
+    captured = F.to_date(F.timestamp_micros("fetched"))
+
+    def seen(x: Column) -> Column:
+        part, first = F.col("part"), xpath_list(x, "/*/td[1]/text()")
+        name = (F.when(part == "past_domains", xpath_string(x, "/*/td[2]"))
+                .when(part == "past_ips", F.get(first, F.lit(1)))
+                .when(part == "hosted", xpath_string(x, "/*")).otherwise(xpath_string(x, "/*/td[1]")))
+        day = (F.when(part == "past_domains", text_date(utrim(xpath_string(x, "/*/td[1]"))))
+               .when(part == "past_ips", text_date(utrim(F.get(first, F.lit(0))))).otherwise(captured))
+        return F.struct(F.lower(utrim(name)).alias("other"), day.alias("day"))
+
+    named = F.filter(F.transform("xmls", seen), lambda s: F.coalesce(s["other"], F.lit("")) != "")
+    return frags.select("kind", F.lower(utrim(F.col("indicator"))).alias("indicator"),
+                        F.inline_outer(named)).distinct()
+
+
+def infrastructure_links(captures: DataFrame) -> DataFrame:
+    """Links between indicators that intel pages show together (``a``, ``b``); ``b`` is null for one without any."""
+    return sightings(captures).select(F.col("indicator").alias("a"), F.col("other").alias("b")).distinct()
+
+
+def infrastructure_clusters(links: DataFrame) -> DataFrame:
+    """The cluster of each indicator in ``links`` (``a``, ``b``), links counting both ways.
+
+    A cluster is named after its smallest member; ``members`` is its size. A name that
+    many others share is a hub, not a special case: rounds tie neighbours to the smallest
+    one instead of pairing them, however long a chain of links is.
+    """
+    tied = connected_components(links.dropna())
+    every = links.select(F.explode(F.array("a", "b")).alias("indicator")).dropna().distinct()
+    clusters = (every.join(tied, F.col("indicator") == F.col("node"), "left")
+                .select("indicator", F.coalesce("component", "indicator").alias("cluster")))
+    sizes = clusters.groupBy("cluster").agg(F.count("*").alias("members"))
+    return clusters.join(sizes, "cluster").select("indicator", "cluster", "members")
+
+
+def passive_dns(captures: DataFrame) -> DataFrame:
+    """When each domain was first and last seen on each IP, and whether pages of both show it."""
+    is_ip = F.col("kind") == "ip"
+    pairs = sightings(captures).filter("other IS NOT NULL").select(
+        F.when(is_ip, F.col("other")).otherwise(F.col("indicator")).alias("domain"),
+        F.when(is_ip, F.col("indicator")).otherwise(F.col("other")).alias("ip"), "day", "kind")
+    return pairs.groupBy("domain", "ip").agg(
+        F.min("day").alias("first_seen"), F.max("day").alias("last_seen"),
+        (F.min("kind") != F.max("kind")).alias("confirmed"))
+
+
+def threats_by_network(profiles: DataFrame) -> DataFrame:
+    """Indicators and detections per autonomous system that profiles name, with its holders' names."""
+    number, holder = (F.regexp_extract("base.asn", r"^AS([0-9]+)(.*)$", i) for i in (1, 2))
+    rows = profiles.filter(number != "").select(
+        F.concat(F.lit("AS"), number).alias("asn"), F.nullif(utrim(holder), F.lit("")).alias("holder"), "kind",
+        F.when(F.col("threat.detections").isNotNull(), F.size("threat.detections")).otherwise(0).alias("hits"))
+    return rows.groupBy("asn").agg(
+        F.array_sort(F.collect_set("holder")).alias("holders"), F.count_if(F.col("kind") == "ip").alias("ips"),
+        F.count_if(F.col("kind") == "domain").alias("domains"),
+        F.sum("hits").alias("detections"))

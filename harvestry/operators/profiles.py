@@ -9,6 +9,8 @@ missing or empty section is null.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -80,8 +82,8 @@ def profiles_from(frags: DataFrame, seeds: DataFrame | None = None) -> DataFrame
     subs = _nest(I.subdomains_from(frags, True), ["domain"], "subs")
     whois = I.whois_from(frags, True).select(*KEY, "current")
     history = _nest(I.whois_history_from(frags, True), ["date", "message"], "history")
-    cohosted = enrich_from(frags).select(F.lit("domain").alias("kind"),
-                                         F.col("domain").alias("indicator"), "cohosted")
+    enriched = enrich_from(frags).select(F.lit("domain").alias("kind"), F.col("domain").alias("indicator"), "cohosted",
+                                         F.struct("ip", "address", "asn").alias("host"))
 
     page_keys = frags.select(*KEY).dropDuplicates(KEY)
     if seeds is not None:
@@ -91,11 +93,15 @@ def profiles_from(frags: DataFrame, seeds: DataFrame | None = None) -> DataFrame
     else:
         spine = page_keys
     joined = spine.join(base, KEY, "left")
-    for part in (detections, samples, ips, doms, subs, whois, history, cohosted):
+    for part in (detections, samples, ips, doms, subs, whois, history, enriched):
         joined = joined.join(part, KEY, "left")
+    # What a domain's own brief lacks comes from its address page and the page of its IP.
+    base, host = F.col("base"), F.col("host")
+    base = F.when(host.isNull() | base.isNull(), base).otherwise(functools.reduce(
+        lambda b, c: b.withField(c, F.coalesce(base[c], host[c])), ("ip", "address", "asn"), base))
     return joined.select(
         F.sha2(F.concat_ws("/", "kind", "indicator"), 256).alias("profile_id"),
-        "indicator", "kind", "token", "base",
+        "indicator", "kind", "token", base.alias("base"),
         F.when(F.col("detections").isNotNull() | F.col("samples").isNotNull(),
                F.struct("detections", "samples")).alias("threat"),
         F.when(F.col("cohosted").isNotNull() | F.col("past_domains").isNotNull()

@@ -64,14 +64,17 @@ def stream_site_status(spark: SparkSession, root: str) -> DataFrame:
     """Crawl-run state kept current from the streamed event log; each site's latest run."""
     runs = EpochTable(spark, new_table_path(spark, "run_state"), J.RUN_STATE)
     stream = J.file_stream(spark, _path(root, "capture_log"), SCHEMAS["capture_log"])
-    J.site_status_stream(stream, runs, new_table_path(spark, "checkpoint")).awaitTermination()
-    return J.site_view(runs)
+    events = EpochTable(spark, new_table_path(spark, "run_events"), J.RUN_EVENTS)
+    for query in J.site_status_stream(stream, runs, events, new_table_path(spark, "checkpoint")):
+        query.awaitTermination()
+    return J.site_view(runs, events)
 
 
 def stream_profiles(spark: SparkSession, root: str) -> DataFrame:
     """Nested threat profiles rebuilt as their pages stream in."""
-    pages = EpochTable(spark, new_table_path(spark, "intel_pages"), SCHEMAS["captures"])
+    fragments = EpochTable(spark, new_table_path(spark, "intel_fragments"), J.FRAGMENTS)
+    hosts = EpochTable(spark, new_table_path(spark, "hosts"), J.HOSTS)
     profiles = new_table_path(spark, "profiles")
     stream = J.file_stream(spark, _path(root, "captures"), SCHEMAS["captures"])
-    J.profile_stream(stream, pages, profiles, new_table_path(spark, "checkpoint")).awaitTermination()
+    J.profile_stream(stream, fragments, hosts, profiles, new_table_path(spark, "checkpoint")).awaitTermination()
     return J.current_profiles(spark, profiles)

@@ -49,6 +49,9 @@ SCHEMAS: dict[str, T.StructType] = {
         ("start_urls", T.ArrayType(S)), ("rules", T.ArrayType(RULE)), ("row_path", S),
         ("name_path", S), ("version_path", S), ("description_path", S), ("date_path", S),
         ("link_path", S), ("state", S), ("last_time", S)),
+    "intel_captures": CAPTURES,
+    "landing_captures": CAPTURES,
+    "feed_exports": _struct(("line_no", L), ("line", S)),
     "generic_sites": _struct(("normal_id", S), ("domain", S), ("vendor", S), ("state", S),
                              ("last_time", S)),
 }

@@ -36,16 +36,9 @@ class EpochTable:
             return self.spark.createDataFrame([], self.schema)
         return rows.filter(F.col("epoch") < epoch).drop("epoch")
 
-    def latest_before(self, epoch: int) -> DataFrame:
-        """The rows of the newest epoch folder earlier than ``epoch`` (for snapshot tables)."""
-        rows = self._all()
-        if rows is None:
-            return self.spark.createDataFrame([], self.schema)
-        older = rows.filter(F.col("epoch") < epoch)
-        last = older.agg(F.max("epoch")).first()[0]
-        if last is None:
-            return self.spark.createDataFrame([], self.schema)
-        return older.filter(F.col("epoch") == last).drop("epoch")
+    def at(self, epoch: int) -> DataFrame:
+        """Rows written by ``epoch``."""
+        return self.spark.read.schema(self.schema).parquet(f"{self.path}/epoch={epoch}")
 
     def write(self, epoch: int, df: DataFrame) -> None:
         df.select(*[f.name for f in self.schema.fields]).write.mode("overwrite").parquet(

@@ -18,10 +18,11 @@ from pyspark.sql.streaming import StreamingQuery
 from harvestry.functions.text import is_blank
 from harvestry.operators import advisories as adv
 from harvestry.operators import software as sw
-from harvestry.operators.captures import INTEL_RE
 from harvestry.operators.crawl_log import state_of
+from harvestry.operators.intel import addresses_from, intel_fragments, intel_pages, latest_fragments
 from harvestry.operators.keys import new_rows
-from harvestry.operators.profiles import assemble_profiles
+from harvestry.operators.profiles import KEY, profiles_from
+from harvestry.plans.common import write_table
 from harvestry.sources.tables import SCHEMAS
 from harvestry.streaming.epochs import EpochTable, latest_by_key, stream_source_path
 
@@ -137,68 +138,83 @@ def merge_new_records(ids_stream: DataFrame, records: EpochTable, read_others,
 
 RUN_STATE = T.StructType([T.StructField(n, t) for n, t in (
     ("run_id", T.StringType()), ("site_id", T.StringType()), ("started", T.TimestampType()),
-    ("failed", T.BooleanType()), ("closed", T.BooleanType()), ("events", T.LongType()))])
+    ("failed", T.BooleanType()), ("closed", T.BooleanType()))])
+RUN_EVENTS = T.StructType([T.StructField("run_id", T.StringType()), T.StructField("seq", T.LongType())])
 
 
-def site_status_stream(stream: DataFrame, runs: EpochTable, checkpoint: str,
-                       available_now: bool = True) -> StreamingQuery:
+def site_status_stream(stream: DataFrame, runs: EpochTable, events: EpochTable, checkpoint: str,
+                       available_now: bool = True) -> tuple[StreamingQuery, StreamingQuery]:
     """Keep one state row per crawl run current as events arrive.
 
-    Copies of an event (same seq) are dropped by Spark's streaming
-    de-duplication; the per-run aggregate (earliest ts, error seen, close
-    seen, events) is Spark-managed state emitted in update mode, so late and
-    replayed events change nothing. Each batch's updated runs go to their
-    epoch folder; the latest epoch of a run is its current state.
+    A run's state is its site, earliest time, and whether it has an error and a close. Late
+    and replayed events can't change these wrongly, so Spark keeps that one row per run
+    and no memory of single events. A second query stores the events' numbers, which
+    :func:`site_view` counts. Each batch's updated runs go to their epoch folder; the latest
+    epoch of a run is its current state.
     """
-    per_run = (stream.dropDuplicates(["seq"]).groupBy("run_id")
-               .agg(F.first("site_id", ignorenulls=True).alias("site_id"),
-                    F.min("ts").alias("started"),
+    per_run = (stream.groupBy("run_id")
+               .agg(F.min("site_id").alias("site_id"), F.min("ts").alias("started"),
                     F.max(F.col("event") == "error").alias("failed"),
-                    F.max(F.col("event") == "close").alias("closed"),
-                    F.count(F.lit(1)).alias("events")))
-
-    def batch(df: DataFrame, epoch: int) -> None:
-        runs.write(epoch, df)
-    return _run(per_run, batch, checkpoint, available_now, mode="update")
+                    F.max(F.col("event") == "close").alias("closed")))
+    numbers = stream.select("run_id", "seq")
+    return (_run(per_run, lambda df, epoch: runs.write(epoch, df), f"{checkpoint}/runs", available_now, mode="update"),
+            _run(numbers, lambda df, epoch: events.write(epoch, df.distinct()), f"{checkpoint}/events", available_now))
 
 
-def site_view(runs: EpochTable) -> DataFrame:
-    """Each site's latest run (greatest started, then run_id) and its state, from the run table."""
+def site_view(runs: EpochTable, events: EpochTable) -> DataFrame:
+    """Each site's latest run (greatest started, then run_id), its state, and its number of different events."""
     current = latest_by_key(runs.read_with_epoch(), ["run_id"])
-    best = current.groupBy("site_id").agg(
-        F.max(F.struct("started", "run_id", "failed", "closed", "events")).alias("r"))
-    return best.select("site_id", F.col("r.run_id").alias("run_id"),
-                       F.col("r.started").alias("last_started"),
-                       state_of(F.col("r.failed"), F.col("r.closed")).alias("state"),
-                       F.col("r.events").alias("events"))
+    best = (current.groupBy("site_id").agg(F.max(F.struct("started", "run_id", "failed", "closed")).alias("r"))
+            .select("site_id", "r.*"))
+    counts = (events.read().join(best.select("run_id"), "run_id", "left_semi").distinct()
+              .groupBy("run_id").agg(F.count("*").alias("events")))
+    return best.join(counts, "run_id").select(
+        "site_id", "run_id", F.col("started").alias("last_started"), state_of(F.col("failed"), F.col("closed")).alias("state"), "events")
 
 
-INTEL_PAGE = SCHEMAS["captures"]
+FRAGMENTS = T.StructType([T.StructField(n, t) for n, t in (
+    ("page_id", T.LongType()), ("kind", T.StringType()), ("indicator", T.StringType()), ("section", T.StringType()),
+    ("token", T.StringType()), ("markers", T.StructType([T.StructField(m, T.BooleanType()) for m in (
+        "reverse_lookup", "ip_analysis", "whois_history", "subdomains")])),
+    ("asn", T.StringType()), ("no_samples", T.BooleanType()), ("fetched", T.LongType()),
+    ("part", T.StringType()), ("xmls", T.ArrayType(T.StringType())))])
+HOSTS = T.StructType([T.StructField("ip", T.StringType()), T.StructField("domain", T.StringType())])
 
 
-def profile_stream(stream: DataFrame, pages: EpochTable, profiles_path: str, checkpoint: str,
+def profile_stream(stream: DataFrame, fragments: EpochTable, hosts: EpochTable, profiles_path: str, checkpoint: str,
                    available_now: bool = True) -> StreamingQuery:
-    """Rebuild the profile of every indicator one of whose pages arrives, in any order.
+    """Rebuild the profiles that an arriving intel page changes, in whatever order pages arrive.
 
-    New intel pages are stored (once per page_id); the touched indicators'
-    profiles are rebuilt from all their stored pages and written to the
-    epoch's folder. The latest epoch of an indicator is its current profile.
+    A page changes the profile of its own indicator. A page of an IP also changes those of the
+    domains on it: ``hosts`` keeps, for each IP, the domains whose address pages ever named
+    it. New pages are parsed once and their ``fragments`` stored; the changed profiles are
+    then rebuilt from the stored fragments of their indicators and those indicators' IPs.
+    They go to the epoch's folder. The latest epoch of an indicator is its current profile.
     """
-    spark = pages.spark
-    key = F.regexp_extract("url", INTEL_RE, 2)
+    spark = fragments.spark
+
+    def keys(rows: DataFrame, kind: str, column: str) -> DataFrame:
+        return rows.select(F.lit(kind).alias("kind"), F.col(column).alias("indicator"))
 
     def batch(df: DataFrame, epoch: int) -> None:
-        intel = df.filter(F.col("url").rlike(INTEL_RE))
-        fresh = intel.join(pages.before(epoch).select("page_id"), "page_id", "left_anti")
-        pages.write(epoch, fresh.dropDuplicates(["page_id"]))
-        touched = intel.select(key.alias("indicator")).dropDuplicates(["indicator"])
-        every = pages.before(epoch + 1)
-        mine = every.withColumn("indicator", key).join(touched, "indicator", "left_semi")
-        rebuilt = assemble_profiles(mine.drop("indicator"))
+        known = fragments.before(epoch).select("page_id")
+        fresh = intel_pages(df).dropDuplicates(["page_id"]).join(known, "page_id", "left_anti")
+        fragments.write(epoch, intel_fragments(fresh))
+        arrived = fragments.at(epoch)
+        hosts.write(epoch, addresses_from(arrived).filter("kind = 'domain' AND ip != ''")
+                    .select("ip", F.col("indicator").alias("domain")).distinct())
+        on_ip = hosts.before(epoch + 1)
+        own = arrived.select(*KEY).distinct()
+        hosted = on_ip.join(own.filter("kind = 'ip'"), F.col("ip") == F.col("indicator"), "left_semi")
+        changed = own.union(keys(hosted, "domain", "domain")).distinct()
+        ips = on_ip.join(changed.filter("kind = 'domain'"), F.col("domain") == F.col("indicator"), "left_semi")
+        needed = changed.union(keys(ips, "ip", "ip"))
+        parts = latest_fragments(fragments.before(epoch + 1).join(needed, KEY, "left_semi"))
+        rebuilt = profiles_from(write_table(spark, parts, "profile_fragments")).join(changed, KEY, "left_semi")
         rebuilt.write.mode("overwrite").parquet(f"{profiles_path}/epoch={epoch}")
     return _run(stream, batch, checkpoint, available_now)
 
 
 def current_profiles(spark: SparkSession, profiles_path: str) -> DataFrame:
     rows = spark.read.option("basePath", profiles_path).parquet(profiles_path)
-    return latest_by_key(rows, ["kind", "indicator"])
+    return latest_by_key(rows, KEY)
