@@ -14,6 +14,8 @@ shuffles nothing further.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -107,7 +109,7 @@ def _merge_fields(outputs: list[str]) -> dict[str, Column]:
         "cnnvd": lambda: F.coalesce(present(F.col("r_cnnvd")), F.col("n_cnnvd")),
         "is_ics": lambda: (F.col("v_seq").isNotNull()
                            & (F.coalesce(F.col("v_is_ics"), F.lit(False))
-                              | F.coalesce(F.col("listed"), F.lit(False)))),
+                              | F.coalesce(F.col("v_listed"), F.lit(False)))),
         "vul_type": lambda: F.coalesce(non_blank(F.col("n_vul_type")), F.lit(OTHER_TYPE)),
         "name": lambda: _first_present(F.col("v_name"), F.col("n_name")),
         "threat_type": lambda: non_blank(F.col("n_threat_type")),
@@ -173,15 +175,59 @@ def merge_advisories(cve: DataFrame, cnvd: DataFrame, cnnvd: DataFrame,
     r = _prefixed(first_by_cve(cve, sorted(need["r"])), "r_")
     joined = r
     if need["v"] or "is_ics" in outputs:
-        joined = joined.join(_prefixed(first_by_cve(cnvd, sorted(need["v"])), "v_"), "cve", "left")
+        first = first_by_cve(cnvd, sorted(need["v"]))
+        if "is_ics" in outputs:  # before the join, so that CVEs without a CNVD id don't meet under one null
+            first = first.join(ics_ids(ics), "cnvd", "left")
+        joined = joined.join(_prefixed(first, "v_"), "cve", "left")
     if need["n"]:
         joined = joined.join(_prefixed(first_by_cve(cnnvd, sorted(need["n"])), "n_"), "cve", "left")
-    if "is_ics" in outputs:
-        ids = ics_ids(ics).withColumnRenamed("cnvd", "v_cnvd")
-        joined = joined.join(ids, "v_cnvd", "left")
     return joined.select(*_merge_fields(outputs).values())
 
 
+def pending_ids(cve: DataFrame, stored: DataFrame) -> DataFrame:
+    """Distinct non-blank CVE ids of the CVE feed that ``stored`` (``cve``) doesn't hold, as exact strings."""
+    return cve.filter(~is_blank("cve")).select("cve").distinct().join(stored.select("cve"), "cve", "left_anti")
+
+
+def merge_pending(ids: DataFrame, cve: DataFrame, cnvd: DataFrame, cnnvd: DataFrame, ics: DataFrame,
+                  outputs: list[str] | None = None) -> DataFrame:
+    """:func:`merge_advisories` of the CVEs in ``ids`` only.
+
+    The feeds are narrowed to these ids before they are grouped, so a small
+    number of new CVEs costs one pass over the feeds' ids, not a shuffle of their records.
+    """
+    own = ids.select("cve").distinct()
+    cve, cnvd, cnnvd = (feed.join(own, "cve", "left_semi") for feed in (cve, cnvd, cnnvd))
+    return merge_advisories(cve, cnvd, cnnvd, ics, outputs)
+
+
+ADVISORY_REVISION_FIELDS = ("advice", "cvss", "description", "name", "product_lines", "refs", "released", "threat_type",
+                            "updated", "vul_type")
+
+
+def advisory_revisions(feeds: dict[str, DataFrame]) -> DataFrame:
+    """Feed keys that were published more than once, and which fields their first and last record differ in.
+
+    One aggregation over all feeds keeps a record's hash per field, so descriptions and
+    lists aren't shuffled. Null equals null and differs from an empty string; lists
+    are compared in their order.
+    """
+    def digests(feed: DataFrame) -> Column:
+        # A struct is never null, so that a null field has a text of its own.
+        return F.struct(*[F.sha2(F.to_json(F.struct(F.col(c).alias("v")), {"ignoreNullFields": "false"}), 256).alias(c)
+                          for c in ADVISORY_REVISION_FIELDS])
+
+    rows = functools.reduce(DataFrame.unionByName, [
+        feed.select(F.lit(name).alias("feed"), *FEED_KEY, F.struct("seq", digests(feed).alias("fields")).alias("r"))
+        for name, feed in feeds.items()])
+    ends = rows.groupBy("feed", *FEED_KEY).agg(F.min("r").alias("first"), F.max("r").alias("last"),
+                                               (F.count("*") - 1).alias("revisions")).filter("revisions > 0")
+    changed = F.filter(F.array(*[F.when(F.col(f"first.fields.{c}") != F.col(f"last.fields.{c}"), F.lit(c))
+                                 for c in ADVISORY_REVISION_FIELDS]), lambda c: c.isNotNull())
+    return ends.select("feed", F.col("first.seq").alias("first_seq"), F.col("last.seq").alias("last_seq"), *FEED_KEY,
+                       "revisions", changed.alias("changed"))
+
+
 def split_unreadable(merged: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Valid merged records, and rejects (cve, reason) whose score cannot be read."""
     unreadable = F.coalesce(~F.col("cvss.readable"), F.lit(False))

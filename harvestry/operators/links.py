@@ -18,7 +18,7 @@ from harvestry.operators.captures import usable
 from harvestry.operators.keys import checked_broadcast
 from harvestry.operators.seeds import generic_seeds, site_hosts
 from harvestry.session import new_table_path
-from harvestry.sources.pages import anchor_rows, link_rows, link_rows_with_page
+from harvestry.sources.pages import anchor_rows, link_rows, link_rows_with_page, region_links
 
 # Site configuration tables are broadcast when at most this many rows.
 MAX_SITE_ROWS = 100_000
@@ -26,9 +26,22 @@ MAX_SITE_ROWS = 100_000
 NEXT_TEXTS = ("下一页", "Next")
 
 
-def extract_links(captures: DataFrame) -> DataFrame:
-    """Usable links of every capture with status 200 or unknown."""
-    return link_rows(usable(captures))
+def extract_links(captures: DataFrame, region: str | None = None) -> DataFrame:
+    """Usable links of every capture with status 200 or unknown, or only those inside the elements at ``region``."""
+    if region is None:
+        return link_rows(usable(captures))
+    return region_links(usable(captures), {"region": region}).select("page_id", "pos", "url")
+
+
+# Where a CVE page lists official advice and other references.
+REFERENCE_REGIONS = {"advice": ".//*[@id='officialref']", "reference": ".//*[@id='reference']"}
+
+
+def cve_reference_links(captures: DataFrame) -> DataFrame:
+    """Links of CVE pages by role: official ``advice`` or other ``reference``; repeats are kept."""
+    pages = usable(captures).filter(F.col("html").contains("cve_id"))
+    return region_links(pages, REFERENCE_REGIONS, "cve_id").select(
+        "page_id", F.col("region").alias("role"), "pos", utrim("label").alias("cve"), F.col("href").alias("url"))
 
 
 def split_downloads(links: DataFrame) -> tuple[DataFrame, DataFrame]:

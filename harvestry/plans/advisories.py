@@ -13,12 +13,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from harvestry.functions.text import decimal_value
 from harvestry.operators import advisories as adv
 from harvestry.operators import cve_ids, reports
 from harvestry.operators.cvss import grade, vector_weights, word_weights
 from harvestry.operators.products import (nest_record_products, product_rows, product_vendors)
+from harvestry.plans import pipeline
 from harvestry.plans.common import (sql_blank, sql_date, sql_decimal, sql_first, sql_trim,
                                     tables, write_table)
+from harvestry.session import new_table_path
+from harvestry.sources.exports import ADVISORY_EXPORT, advisories_from_export, parse_documents
 
 # --------------------------------------------------------------------------
 # Keyed selections and flags
@@ -197,6 +201,53 @@ SELECT outcome, count(*) AS n FROM o GROUP BY outcome
 """
 
 
+def stored_advisories(spark: SparkSession, root: str) -> DataFrame:
+    """Advisories of the stored collection's export, in the flat feed layout; damaged lines are written aside."""
+    lines = tables(spark, root).feed_exports.select("line_no", F.col("line").alias("text"))
+    docs, rejects = parse_documents(lines, ADVISORY_EXPORT)
+    write_table(spark, rejects, "export_rejects")
+    return advisories_from_export(docs)
+
+
+def merge_pending_advisories(spark: SparkSession, root: str) -> DataFrame:
+    """Merged advisories of the CVEs that the exported store doesn't hold yet, added to a copy of it."""
+    t = tables(spark, root)
+    score = decimal_value("cvss.base_score")
+    stored = stored_advisories(spark, root).filter("cve IS NOT NULL").select(
+        "cve", "cnvd", "cnnvd", "is_ics", "vul_type", score.alias("base_score"), F.col("cvss.severity").alias("severity"))
+    path = new_table_path(spark, "advisory_store")
+    stored.write.parquet(path)
+    added, _ = pipeline.merge_into_store(spark, t.cve_feed, t.cnvd_feed, t.cnnvd_feed, t.ics_list, path)
+    return added
+
+
+MERGE_PENDING_ADVISORIES_SQL = f"""
+SELECT * FROM ({MERGED_ADVISORY_KEYS_SQL})
+WHERE cve NOT IN (
+  SELECT json_extract_string(line, '$.vulnerability.cve') FROM feed_exports
+  WHERE json_valid(line) AND json_extract_string(line, '$.vulnerability.cve') IS NOT NULL)
+"""
+
+
+def advisory_revisions(spark: SparkSession, root: str) -> DataFrame:
+    """Feed records published again, and which fields changed between the first and the last."""
+    t = tables(spark, root)
+    return adv.advisory_revisions({"cve": t.cve_feed, "cnvd": t.cnvd_feed, "cnnvd": t.cnnvd_feed})
+
+
+_REVISION_CHANGES = ", ".join(f"CASE WHEN a.{c} IS DISTINCT FROM b.{c} THEN '{c}' END" for c in adv.ADVISORY_REVISION_FIELDS)
+_ALL_RECORDS = " UNION ALL BY NAME ".join(f"SELECT '{f}' AS feed, * FROM {f}_feed" for f in ("cve", "cnvd", "cnnvd"))
+
+ADVISORY_REVISIONS_SQL = f"""
+WITH r AS ({_ALL_RECORDS}),
+g AS (SELECT feed, cve, cnvd, cnnvd, min(seq) AS first_seq, max(seq) AS last_seq, count(*) - 1 AS revisions
+      FROM r GROUP BY ALL HAVING count(*) > 1)
+SELECT g.feed, first_seq, last_seq, g.cve, g.cnvd, g.cnnvd, revisions,
+       list_filter([{_REVISION_CHANGES}], lambda x: x IS NOT NULL) AS changed
+FROM g JOIN r a ON a.feed = g.feed AND a.seq = first_seq JOIN r b ON b.feed = g.feed AND b.seq = last_seq
+"""
+
+
 def advisory_merge(spark: SparkSession, root: str) -> DataFrame:
     """Merge the feeds into the advisory table, skipping CVEs merged before.
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from harvestry.operators import software
 from harvestry.operators.keys import append_new
-from harvestry.plans.common import sql_blank, sql_trim, tables, write_table
+from harvestry.plans.common import sql_blank, sql_decimal, sql_first, sql_trim, tables, write_table
 from harvestry.session import new_table_path
 
 
@@ -72,3 +72,31 @@ SELECT {sql_trim('name')} AS name, count(DISTINCT site_id) AS sites,
        count(DISTINCT vendor) AS vendors
 FROM software_found WHERE NOT {sql_blank('name')} GROUP BY 1 HAVING count(DISTINCT site_id) >= 2
 """
+
+
+def vulnerable_software(spark: SparkSession, root: str) -> DataFrame:
+    """Catalogued software that known CVEs affect, for certain or possibly."""
+    t = tables(spark, root)
+    return software.vulnerable_software(t.software_found, t.cve_feed)
+
+
+_VERSION = "nullif(regexp_replace(lower({}), '^v', ''), '')"
+
+VULNERABLE_SOFTWARE_SQL = f"""
+WITH e AS (SELECT DISTINCT lower({sql_trim('name')}) AS name, {_VERSION.format(sql_trim('version'))} AS version
+           FROM software_found WHERE NOT {sql_blank('name')}),
+c AS (SELECT cve, product_lines,
+             CASE WHEN NOT (coalesce(cvss.severity = '未评级', false) OR {sql_blank('cvss.base_score')})
+                  THEN {sql_decimal('cvss.base_score')} END AS score
+      FROM ({sql_first('cve_feed', 'cve', f"NOT {sql_blank('cve')}")})),
+f AS (SELECT cve, score, string_split(unnest(product_lines), ':') AS f FROM c),
+p AS (SELECT cve, score, lower({sql_trim("replace(f[4], '_', ' ')")}) AS name,
+             {_VERSION.format(sql_trim('f[5]'))} AS version
+      FROM f WHERE len(f) >= 4),
+m AS (SELECT e.name, e.version, cve, max(score) AS score, bool_or(coalesce(p.version = e.version, false)) AS certain,
+             bool_or(p.version IS NULL OR e.version IS NULL) AS possible
+      FROM e JOIN p ON p.name = e.name AND p.name != '' GROUP BY ALL)
+SELECT name, version, count(*) FILTER (certain) AS cves, count(*) FILTER (possible AND NOT certain) AS possible_cves,
+       max(score) FILTER (certain) AS worst_score
+FROM m WHERE certain OR possible GROUP BY ALL
+"""

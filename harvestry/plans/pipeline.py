@@ -15,7 +15,7 @@ from harvestry.functions.text import non_blank, present, text_date
 from harvestry.operators import advisories as adv
 from harvestry.operators.cve_ids import claim_split_ids, repair_cve_ids
 from harvestry.operators.cvss import WEIGHTS, grade, vector_weights
-from harvestry.operators.keys import append_new
+from harvestry.operators.keys import append_new, table_exists
 from harvestry.operators.reports import regex_matches
 from harvestry.operators.products import nest_products, product_vendors
 from harvestry.plans.common import write_table
@@ -35,13 +35,32 @@ def merge_into_table(spark: SparkSession, cve: DataFrame, cnvd: DataFrame, cnnvd
     """
     _, feed_rejects = adv.quarantine_cve_feed(cve)
     write_table(spark, feed_rejects, "cve_feed_rejects")
-    merged = write_table(spark, adv.merge_advisories(cve, cnvd, cnnvd, ics), "merged_all")
+    merged = adv.merge_advisories(cve, cnvd, cnnvd, ics)
+    if table_exists(spark, table_path):
+        ids = write_table(spark, adv.pending_ids(cve, spark.read.parquet(table_path)), "pending_ids")
+        merged = adv.merge_pending(ids, cve, cnvd, cnnvd, ics)
+    merged = write_table(spark, merged, "merged_all")
     valid, rejects = adv.split_unreadable(merged)
     write_table(spark, rejects, "merge_rejects")
     append_new(spark, valid.select(*ADVISORY_COLUMNS), table_path, ["cve"])
     return spark.read.parquet(table_path)
 
 
+def merge_into_store(spark: SparkSession, cve: DataFrame, cnvd: DataFrame, cnnvd: DataFrame, ics: DataFrame,
+                     store_path: str) -> tuple[DataFrame, DataFrame]:
+    """Merge the CVEs that the store at ``store_path`` (:func:`advisories.merged_keys`) lacks, and add them to it.
+
+    Returns the added advisories, and rejects (cve, reason) whose score can't be read. A stored
+    CVE is never merged again, whatever the feeds say now, so a rerun adds nothing.
+    """
+    ids = write_table(spark, adv.pending_ids(cve, spark.read.parquet(store_path)), "pending_ids")
+    merged = write_table(spark, adv.merge_pending(ids, cve, cnvd, cnnvd, ics, adv.KEY_OUTPUTS), "merged_pending")
+    valid, rejects = adv.split_unreadable(merged)
+    added = adv.merged_keys(valid)
+    added.write.mode("append").parquet(store_path)
+    return added, write_table(spark, rejects, "merge_rejects")
+
+
 def backfill_advisories(cve: DataFrame, cnvd: DataFrame, ics: DataFrame) -> DataFrame:
     """CNVD-only records shaped as advisories: own id and products, graded, type null."""
     rows = adv.backfill_records(cve, cnvd, ics)

@@ -46,17 +46,21 @@ def read_export(spark: SparkSession, path: str, schema: T.StructType
     unwrapped into ``oid``, rejects (file, reason, text)). Blank lines are
     skipped.
     """
-    lines = (spark.read.text(path)
-             .select(F.input_file_name().alias("file"), F.col("value").alias("text"))
-             .filter(F.trim("text") != ""))
+    return parse_documents(spark.read.text(path).select(F.input_file_name().alias("file"), F.col("value").alias("text")), schema)
+
+
+def parse_documents(lines: DataFrame, schema: T.StructType) -> tuple[DataFrame, DataFrame]:
+    """Documents and rejects of export lines that are already in a table: ``text`` and one column naming the line."""
+    name = next(c for c in lines.columns if c != "text")
+    lines = lines.filter(F.trim("text") != "")
     obj = F.try_parse_json("text")
     is_object = F.coalesce(F.schema_of_variant(obj).startswith("OBJECT"), F.lit(False))
     checked = lines.withColumn("ok", obj.isNotNull() & is_object)
     rejects = (checked.filter(~F.col("ok"))
-               .select("file", F.lit("not a JSON object").alias("reason"), "text"))
+               .select(name, F.lit("not a JSON object").alias("reason"), "text"))
     docs = (checked.filter("ok")
-            .select("file", F.from_json("text", schema).alias("d"))
-            .select("file", "d.*"))
+            .select(name, F.from_json("text", schema).alias("d"))
+            .select(name, "d.*"))
     if "_id" in schema.fieldNames():
         docs = docs.withColumn("oid", F.col("_id.$oid")).drop("_id")
     return docs, rejects

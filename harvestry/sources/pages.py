@@ -10,6 +10,7 @@ Outputs:
 
 * :func:`anchor_rows` - every anchor with an href (raw, resolved, text);
 * :func:`link_rows`   - the usable links, ``pos`` ranked per page;
+* :func:`region_links` - the links inside named parts of each page;
 * :func:`fragment_arrays` / :func:`fragment_rows` - well-formed XML
   fragments selected by named row paths, for Spark's ``xpath`` functions to
   read fields from;
@@ -104,6 +105,40 @@ def link_rows_with_page(pages: DataFrame) -> DataFrame:
         _link_pass_with_page, "page_id bigint, page_url string, pos int, url string")
 
 
+REGION_SCHEMA = "page_id bigint, label string, region string, pos int, href string, url string"
+
+
+def region_links(pages: DataFrame, regions: dict[str, str], label_class: str | None = None) -> DataFrame:
+    """Anchors inside named parts of each page: (page_id, label, region, pos, href, url).
+
+    ``regions`` maps a name to the row path of the elements an anchor must lie in. Anchors with an
+    empty href don't count; ``pos`` ranks the others per page and region in document order. An
+    element that a cut-off page leaves open holds all that follows. With ``label_class``,
+    ``label`` is the text of the first element of that class, and pages without one give no row.
+    """
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        schema = pa.schema([("page_id", pa.int64()), ("label", pa.string()), ("region", pa.string()), ("pos", pa.int32()),
+                            ("href", pa.string()), ("url", pa.string())])
+        for ids, urls, htmls in _pages(batches):
+            rows = []
+            for page_id, url, html in zip(ids, urls, htmls):
+                page = H.parse(html, url or "")
+                label = None
+                if label_class is not None:
+                    labelled = (el for el in page.root.iter() if label_class in (el.get("class") or "").split())
+                    label = H.text_of(next(labelled, None))
+                    if label is None:
+                        continue
+                anchors = [(el, raw.strip()) for el, raw in zip(page.anchors, page.raw_hrefs) if raw.strip()]
+                for region, path in regions.items():
+                    inside = {id(a) for el in H.select(page.root, path) for a in el.iter("a")}
+                    found = [(el.get("href_abs"), href) for el, href in anchors if id(el) in inside]
+                    rows += [(page_id, label, region, pos, href, absolute) for pos, (absolute, href) in enumerate(found, 1)]
+            columns = zip(*rows) if rows else [[]] * len(schema)
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
+
+    return pages.select("page_id", "url", "html").mapInArrow(scan, REGION_SCHEMA)
+
 
 def _matches(tree, spec):
     path, must = (spec, None) if isinstance(spec, str) else spec

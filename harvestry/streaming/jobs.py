@@ -89,22 +89,28 @@ MERGE_REJECTS = T.StructType([T.StructField("cve", T.StringType()),
                               T.StructField("reason", T.StringType())])
 
 
+def _merge_batch(pending: DataFrame, read_others, merged: EpochTable, rejects: EpochTable, epoch: int) -> None:
+    """Merge the records of ``pending`` once, and store what is valid and what isn't."""
+    spark = merged.spark
+    ids = write_table(spark, pending.select("cve").distinct(), "pending_ids")
+    rows = write_table(spark, adv.merge_pending(ids, pending, *read_others(), adv.KEY_OUTPUTS), "merged_batch")
+    valid, bad = adv.split_unreadable(rows)
+    merged.write(epoch, adv.merged_keys(valid))
+    rejects.write(epoch, bad)
+
+
 def merge_stream(stream: DataFrame, read_others, merged: EpochTable, rejects: EpochTable,
                  checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Merge each arriving CVE not merged (or quarantined) before with the other feeds.
 
-    ``read_others()`` returns the (cnvd, cnnvd, ics_list) tables, read whole
-    at every micro-batch. A CVE once merged is never refreshed.
+    ``read_others()`` returns the (cnvd, cnnvd, ics_list) tables, narrowed to the
+    batch's CVEs before they are grouped. A CVE once merged is never refreshed.
     """
     def batch(df: DataFrame, epoch: int) -> None:
         seen = merged.before(epoch).select("cve").unionByName(
             rejects.before(epoch).select("cve"))
         pending = df.filter(~is_blank("cve")).join(seen, "cve", "left_anti")
-        cnvd, cnnvd, ics = read_others()
-        valid, bad = adv.split_unreadable(adv.merge_advisories(pending, cnvd, cnnvd, ics,
-                                                                  adv.KEY_OUTPUTS))
-        merged.write(epoch, adv.merged_keys(valid))
-        rejects.write(epoch, bad)
+        _merge_batch(pending, read_others, merged, rejects, epoch)
     return _run(stream, batch, checkpoint, available_now)
 
 
@@ -128,11 +134,7 @@ def merge_new_records(ids_stream: DataFrame, records: EpochTable, read_others,
         rows = records.read().join(ids.select("cve").dropDuplicates(["cve"]), "cve", "left_semi")
         seen = merged.before(epoch).select("cve").unionByName(rejects.before(epoch).select("cve"))
         pending = rows.join(seen, "cve", "left_anti")
-        cnvd, cnnvd, ics = read_others()
-        valid, bad = adv.split_unreadable(adv.merge_advisories(pending, cnvd, cnnvd, ics,
-                                                               adv.KEY_OUTPUTS))
-        merged.write(epoch, adv.merged_keys(valid))
-        rejects.write(epoch, bad)
+        _merge_batch(pending, read_others, merged, rejects, epoch)
     return _run(ids_stream, batch, checkpoint, available_now)
 
 

@@ -11,6 +11,8 @@ CASES = [
     (jobs.first_feed_records, jobs.FIRST_FEED_RECORDS_SQL),
     (jobs.ics_flag_by_id, jobs.ICS_FLAG_BY_ID_SQL),
     (jobs.merged_advisory_keys, jobs.MERGED_ADVISORY_KEYS_SQL),
+    (jobs.merge_pending_advisories, jobs.MERGE_PENDING_ADVISORIES_SQL),
+    (jobs.advisory_revisions, jobs.ADVISORY_REVISIONS_SQL),
     (jobs.merged_advisory_text, jobs.MERGED_ADVISORY_TEXT_SQL),
     (jobs.backfill_cnvd_records, jobs.BACKFILL_CNVD_RECORDS_SQL),
     (jobs.conform_cnnvd_records, jobs.CONFORM_CNNVD_RECORDS_SQL),

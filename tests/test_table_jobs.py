@@ -15,6 +15,7 @@ CASES = [
     (catalogue.append_new_software, catalogue.APPEND_NEW_SOFTWARE_SQL),
     (catalogue.software_versions, catalogue.SOFTWARE_VERSIONS_SQL),
     (catalogue.shared_software_names, catalogue.SHARED_SOFTWARE_NAMES_SQL),
+    (catalogue.vulnerable_software, catalogue.VULNERABLE_SOFTWARE_SQL),
     (captures.load_captures, captures.LOAD_CAPTURES_SQL),
     (captures.capture_health_by_host, captures.CAPTURE_HEALTH_BY_HOST_SQL),
     (captures.recapture_changes, captures.RECAPTURE_CHANGES_SQL),
