@@ -270,6 +270,37 @@ def select(root: ET.Element, path: str) -> list[ET.Element]:
     return out
 
 
+#: What is trimmed from field texts: every Unicode white-space character.
+WHITE_SPACE = "".join(c for c in map(chr, range(0x3001)) if c.isspace() or c in "\x0b\x85")
+
+
+def texts(el: ET.Element, path: str | None) -> list[str]:
+    """Texts or attributes at a field path relative to ``el``, such as ``td[1]/a/text()``,
+    ``b//text()`` (texts at any depth) or ``a/@href`` (a link's absolute address)."""
+    if not path:
+        return []
+    steps, _, last = path.rpartition("/")
+    deep = steps.endswith("/")
+    found = el.iterfind(steps.rstrip("/")) if steps else [el]
+    if last.startswith("@"):
+        name = "href_abs" if last == "@href" else last[1:]
+        return [x.get(name) for x in found if x.get(name) is not None]
+    if deep:
+        return [t for x in found for t in x.itertext()]
+    return [t for x in found for t in (x.text, *(child.tail for child in x)) if t]
+
+
+def first_text(el: ET.Element, path: str | None) -> str | None:
+    """The first of :func:`texts`, trimmed; None if there is none or it is blank."""
+    return next((t.strip(WHITE_SPACE) for t in texts(el, path)), None) or None
+
+
+def last_cell(row: ET.Element) -> str:
+    """Trimmed text of a table row's last cell."""
+    cells = [cell for cell in row if cell.tag in ("td", "th")]
+    return (text_of(cells[-1]) if cells else "").strip(WHITE_SPACE)
+
+
 def table_rows(table: ET.Element) -> list[ET.Element]:
     """Rows of a table in document order: direct ``tr`` children, or inside thead/tbody/tfoot."""
     rows = []

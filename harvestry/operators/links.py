@@ -51,38 +51,52 @@ def split_downloads(links: DataFrame) -> tuple[DataFrame, DataFrame]:
     return software, edges
 
 
-def site_pages(captures: DataFrame, sites: DataFrame) -> DataFrame:
-    """(normal_id, page_id, url, html) of usable captures on a generic site's host."""
-    hosts = checked_broadcast(site_hosts(sites), MAX_SITE_ROWS)
-    pages = usable(captures).withColumn("host", url_host("url"))
-    return pages.join(hosts, "host").select("normal_id", "page_id", "url", "html")
-
-
 def allowed_hosts(sites: DataFrame) -> DataFrame:
     """(normal_id, hosts array) per generic site."""
     return site_hosts(sites).groupBy("normal_id").agg(F.collect_set("host").alias("hosts"))
 
 
+def scoped_links(captures: DataFrame, sites: DataFrame) -> DataFrame:
+    """(normal_id, page_id, page_url, pos, url): links of generic-site pages that stay on an allowed host
+    (or a subdomain), plus installers.
+
+    A page is read once, however many sites share its host, and its links carry the sites.
+    """
+    owners = site_hosts(sites).join(allowed_hosts(sites), "normal_id").groupBy("host").agg(
+        F.collect_list(F.struct("normal_id", "hosts")).alias("sites"))
+    pages = (usable(captures).withColumn("host", url_host("url")).withColumn("page_url", F.col("url"))
+             .join(checked_broadcast(owners, MAX_SITE_ROWS), "host"))
+    links = link_rows(pages, ("page_url", "sites")).withColumn("site", F.explode("sites"))
+    lh = web_host("url")
+    on_site = F.exists("site.hosts", lambda h: (lh == h) | lh.endswith(F.concat(F.lit("."), h)))
+    return (links.filter(F.coalesce(on_site, F.lit(False)) | is_installer("url"))
+            .select("site.normal_id", "page_id", "page_url", "pos", "url"))
+
+
 def links_in_scope(captures: DataFrame, sites: DataFrame) -> DataFrame:
     """Links of generic-site pages that stay on an allowed host (or a subdomain), plus installers."""
-    pages = site_pages(captures, sites)
-    # A page of a host that two sites share is parsed for each, but its links count once.
-    links = link_rows(pages.select("page_id", "url", "html")).dropDuplicates(["page_id", "pos"])
-    owner = pages.select("page_id", "normal_id").distinct()
-    hosts = checked_broadcast(allowed_hosts(sites), MAX_SITE_ROWS)
-    lh = web_host("url")
-    on_site = F.exists("hosts", lambda h: (lh == h) | lh.endswith(F.concat(F.lit("."), h)))
-    return (links.join(owner, "page_id").join(hosts, "normal_id")
-            .filter(F.coalesce(on_site, F.lit(False)) | is_installer("url"))
-            .select("normal_id", "page_id", "pos", "url"))
+    return scoped_links(captures, sites).select("normal_id", "page_id", "pos", "url")
 
 
-def link_edges(scoped: DataFrame, captures: DataFrame) -> DataFrame:
+def link_edges(scoped: DataFrame) -> DataFrame:
     """Distinct (src, dst) edges: from a captured page's url to its in-scope non-installer links."""
-    pages = captures.select("page_id", F.col("url").alias("src"))
     return (scoped.filter(~is_installer("url"))
-            .select("page_id", without_fragment("url").alias("dst"))
-            .join(pages, "page_id").select("src", "dst").dropDuplicates(["src", "dst"]))
+            .select(F.col("page_url").alias("src"), without_fragment("url").alias("dst")).distinct())
+
+
+def crawl_frontier(captures: DataFrame, sites: DataFrame) -> DataFrame:
+    """Addresses that generic sites link to or start from, but that were never captured.
+
+    Returns (normal_id, url, pages, seed): the number of different pages of the site that link to
+    the address, and whether it is one of the site's start addresses. Pages are read
+    once; captured addresses are taken off after the links are counted.
+    """
+    linked = scoped_links(captures, sites).filter(~is_installer("url")).select("normal_id", "url", "page_url", F.lit(False).alias("seed"))
+    seeds = seed_urls(sites).select("normal_id", "url", F.lit(None).cast("string").alias("page_url"), F.lit(True).alias("seed"))
+    wanted = (linked.union(seeds).withColumn("url", without_fragment("url")).groupBy("normal_id", "url")
+              .agg(F.count_distinct("page_url").alias("pages"), F.max("seed").alias("seed")))
+    captured = captures.select(F.explode(F.array("url", "request_url")).alias("url")).dropna()
+    return wanted.join(captured, "url", "left_anti").select("normal_id", "url", "pages", "seed")
 
 
 def _round(frontier: DataFrame, edges: DataFrame, visited: DataFrame, depth: int) -> DataFrame:
@@ -169,10 +183,7 @@ def approx_links_per_host(captures: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 def generic_installers(captures: DataFrame, sites: DataFrame) -> DataFrame:
     """(normal_id, download_url, name, first_page_id) of installer links on generic-site pages."""
-    pages = site_pages(captures, sites)
-    links = link_rows(pages.select("page_id", "url", "html")).filter(is_installer("url"))
-    owner = pages.select("page_id", "normal_id")
-    return (links.join(owner, "page_id")
+    return (scoped_links(captures, sites).filter(is_installer("url"))
             .groupBy("normal_id", F.col("url").alias("download_url"))
             .agg(F.min("page_id").alias("first_page_id"))
             .withColumn("name", last_segment("download_url"))
@@ -186,12 +197,18 @@ def recipe_domains(recipes: DataFrame) -> DataFrame:
             .filter(F.col("domain").isNotNull()).dropDuplicates(["site_id", "domain"]))
 
 
-def listing_pages(captures: DataFrame, recipes: DataFrame) -> DataFrame:
-    """(site_id, page_id, url, html) of usable captures whose host, without 'www.', is a recipe domain."""
-    domains = checked_broadcast(recipe_domains(recipes), MAX_SITE_ROWS)
+def listing_pages(captures: DataFrame, recipes: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """(site_id, page_id, url, html) of usable captures whose host, without 'www.', is a recipe domain.
+
+    ``carry`` names columns of the site's recipe to keep with each page.
+    """
+    domains = recipe_domains(recipes)
+    if carry:
+        domains = domains.join(recipes.select("site_id", *carry), "site_id")
+    domains = checked_broadcast(domains, MAX_SITE_ROWS)
     host = F.regexp_replace(url_host("url"), r"^www\.", "")
     return (usable(captures).withColumn("domain", host).join(domains, "domain")
-            .select("site_id", "page_id", "url", "html"))
+            .select("site_id", "page_id", "url", "html", *carry))
 
 
 def pagination_edges(captures: DataFrame, recipes: DataFrame) -> DataFrame:
@@ -212,8 +229,7 @@ def route_links(captures: DataFrame, recipes: DataFrame) -> DataFrame:
     only for rules that do not extract.
     """
     pages = listing_pages(captures, recipes)
-    links = link_rows(pages.select("page_id", "url", "html"))
-    owner = pages.select("page_id", "site_id")
+    links = link_rows(pages, ("site_id",))
     rules = checked_broadcast(
         recipes.select("site_id", F.posexplode("rules").alias("rule_no0", "rule"))
         .select("site_id", (F.col("rule_no0") + 1).alias("rule_no"),
@@ -222,7 +238,7 @@ def route_links(captures: DataFrame, recipes: DataFrame) -> DataFrame:
                 F.coalesce("rule.follow", ~F.coalesce("rule.extract", F.lit(False))).alias("follow")),
         MAX_SITE_ROWS)
     matches = F.coalesce(F.col("allow"), F.lit("")) == ""
-    matched = (links.join(owner, "page_id").join(rules, "site_id")
+    matched = (links.join(rules, "site_id")
                .filter(matches | F.expr("regexp_like(url, allow)")))
     first = matched.groupBy("site_id", "page_id", "pos", "url").agg(
         F.min(F.struct("rule_no", "follow", "extract")).alias("r"))

@@ -28,7 +28,6 @@ from pyspark.sql import functions as F
 from harvestry.functions import html as H
 
 ANCHOR_SCHEMA = ("page_id bigint, n int, pos int, href string, url string, text string")
-LINK_SCHEMA = "page_id bigint, pos int, url string"
 DOCUMENT_SCHEMA = "page_id bigint, xml string"
 
 
@@ -66,43 +65,35 @@ def anchor_rows(pages: DataFrame) -> DataFrame:
     return pages.select("page_id", "url", "html").mapInArrow(_anchor_pass, ANCHOR_SCHEMA)
 
 
-def _links(batches, with_page: bool):
-    fields = [("page_id", pa.int64())] + ([("page_url", pa.string())] if with_page else []) \
-        + [("pos", pa.int32()), ("url", pa.string())]
-    schema = pa.schema(fields)
-    for ids, urls, htmls in _pages(batches):
-        out = {name: [] for name, _ in fields}
-        for pid, url, html in zip(ids, urls, htmls):
-            for pos, absolute in H.links(html, url or ""):
-                out["page_id"].append(pid)
-                if with_page:
-                    out["page_url"].append(url)
-                out["pos"].append(pos)
-                out["url"].append(absolute)
-        yield pa.RecordBatch.from_pydict(out, schema=schema)
-
-
-def _link_pass(batches):
-    return _links(batches, False)
-
+def _link_pass(carry: tuple[str, ...]):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, positions, urls = [], [], []
+            for i, (url, html) in enumerate(zip(batch["url"].to_pylist(), batch["html"].to_pylist())):
+                for pos, absolute in H.links(html, url or ""):
+                    rows.append(i)
+                    positions.append(pos)
+                    urls.append(absolute)
+            own = batch.select(["page_id", *carry]).take(pa.array(rows, pa.int32()))
+            yield pa.RecordBatch.from_arrays([*own.columns, pa.array(positions, pa.int32()), pa.array(urls, pa.string())],
+                                             names=["page_id", *carry, "pos", "url"])
+    return run
 
-def _link_pass_with_page(batches):
-    return _links(batches, True)
 
+def link_rows(pages: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """(page_id, *carry, pos, url): the usable links of each page, resolved.
 
-def link_rows(pages: DataFrame) -> DataFrame:
-    """(page_id, pos, url): the usable links of each page, resolved."""
-    return pages.select("page_id", "url", "html").mapInArrow(_link_pass, LINK_SCHEMA)
+    ``carry`` names columns of the page that its links keep, such as its site, so that
+    links need no join back to their pages.
+    """
+    types = {f.name: f.dataType.simpleString() for f in pages.schema.fields}
+    kept = "".join(f"`{c}` {types[c]}, " for c in carry)
+    return pages.select("page_id", "url", "html", *carry).mapInArrow(_link_pass(tuple(carry)), f"page_id bigint, {kept}pos int, url string")
 
 
 def link_rows_with_page(pages: DataFrame) -> DataFrame:
-    """(page_id, page_url, pos, url): usable links carrying the linking page's address.
-
-    The page address travels through the parsing pass, so reports that
-    compare a link with its page need no join back to the captures.
-    """
-    return pages.select("page_id", "url", "html").mapInArrow(
-        _link_pass_with_page, "page_id bigint, page_url string, pos int, url string")
+    """(page_id, page_url, pos, url): usable links carrying the linking page's address."""
+    return link_rows(pages.withColumn("page_url", F.col("url")), ("page_url",))
 
 
 REGION_SCHEMA = "page_id bigint, label string, region string, pos int, href string, url string"

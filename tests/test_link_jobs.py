@@ -12,8 +12,10 @@ from urllib.parse import urljoin
 import pandas as pd
 import pytest
 
+from harvestry.operators import links
 from harvestry.plans import feeds
 from harvestry.plans import links as jobs
+from harvestry.sources.tables import SCHEMAS
 from tests.conftest import assert_same, duck
 
 INSTALLER = (".iso", ".zip", ".rar", ".exe")
@@ -228,3 +230,21 @@ def test_generic_site_crawl_rerun_adds_nothing(spark, sf_dir):
     got = {(r.normal_id, r.download_url): r.first_page_id
            for r in spark.read.parquet(path).collect()}
     assert got == want
+
+
+def test_frontier_matches_sql(spark, sf_dir):
+    con = duck(sf_dir)
+    scoped = jobs.links_in_scope(spark, sf_dir).toPandas()
+    con.register("scoped", scoped)
+    assert_same(jobs.crawl_frontier(spark, sf_dir), con, jobs.CRAWL_FRONTIER_SQL)
+
+
+def test_frontier_counts_pages_once_and_keeps_seeds(spark):
+    page = "<a href='/new#top'>n</a><a href='/new'>n</a><a href='/asked'>a</a><a href='/x.zip'>z</a><a href='http://far.example/'>f</a>"
+    pages = [(1, "http://v.example/a", None, page), (2, "http://v.example/a", "http://v.example/asked", page), (3, "http://v.example/b", None, page)]
+    captures = spark.createDataFrame([(i, url, asked, None, None, html) for i, url, asked, html in pages], SCHEMAS["captures"])
+    sites = spark.createDataFrame([("n1", "http://v.example/a, http://v.example/start", None, None, None), ("n2", "http://V.example/b,ftp://v.example/", None, None, None)],
+                                  SCHEMAS["generic_sites"])
+    found = {tuple(r) for r in links.crawl_frontier(captures, sites).collect()}
+    assert found == {("n1", "http://v.example/new", 2, False), ("n2", "http://v.example/new", 2, False),
+                     ("n1", "http://v.example/start", 0, True), ("n2", "http://V.example/b", 0, True)}
