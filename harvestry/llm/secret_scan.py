@@ -14,10 +14,10 @@ import bz2
 import lzma
 import re
 import zlib
-from bisect import bisect_right
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructType
@@ -47,12 +47,34 @@ SHORT_LINE = re.compile(rf"(?<![A-Za-z0-9+/_-])([A-Za-z0-9+/_-]{{1,15}}){BREAK}\
 READABLE = re.compile(rb"(?:[\t\n\r -~]\x00){14,}+[\t\n\r -~]?|(?:\x00[\t\n\r -~]){14,}+|[\t\n\r -~]{14,}+")
 
 
+class Origin(NamedTuple):
+    """Which part of the original text each character of a layer comes from.
+
+    Without tables the layer is the original text. ``whole`` is the part that holds all of it.
+    """
+
+    starts: np.ndarray | None = None
+    ends: np.ndarray | None = None
+    whole: tuple[int, int] | None = None
+
+    def __call__(self, start: int, end: int) -> tuple[int, int]:
+        if self.whole:
+            return self.whole
+        return (start, end) if self.starts is None else (int(self.starts[start]), int(self.ends[end - 1]))
+
+    def below(self, starts: np.ndarray, ends: np.ndarray) -> Origin:
+        """The origin of a layer whose characters come from these parts of this one."""
+        if self.whole:
+            return self
+        return Origin(starts, ends) if self.starts is None else Origin(self.starts[starts], self.ends[ends - 1])
+
+
 class Layer(NamedTuple):
     """A text to scan, how it was reached, and where its characters come from."""
 
     text: str
     via: tuple[str, ...]
-    origin: Callable[[int, int], tuple[int, int]]
+    origin: Origin
 
 
 class Secret(NamedTuple):
@@ -106,32 +128,27 @@ def unescaped(layer: Layer, via: str, pattern: re.Pattern[str],
               characters: Callable[[str], Iterator[tuple[str, int]]]) -> Layer | None:
     """The layer with all escapes of one sort decoded in place, or None if it has none."""
     parts: list[str] = []
-    at, source, done, length = [0], [0], 0, 0  # where pieces begin, here and in the layer
+    starts: list[np.ndarray] = []
+    widths: list[np.ndarray] = []
+    done = 0
+
+    def keep(end: int) -> None:
+        parts.append(layer.text[done:end])
+        starts.append(np.arange(done, end))
+        widths.append(np.ones(end - done, np.int64))
+
     for run in pattern.finditer(layer.text):
-        parts.append(layer.text[done:run.start()])
-        length += run.start() - done
-        done = run.start()
-        for character, width in characters(run[0]):
-            at.append(length)
-            source.append(done)
-            parts.append(character)
-            length += 1
-            done += width
-        at.append(length)
-        source.append(done)
+        keep(run.start())
+        decoded, sizes = zip(*characters(run[0]), strict=True)
+        parts += decoded
+        widths.append(np.array(sizes))
+        starts.append(run.start() + np.cumsum(widths[-1]) - widths[-1])
+        done = run.end()
     if not parts:
         return None
-    parts.append(layer.text[done:])
-
-    def origin(start: int, end: int) -> tuple[int, int]:
-        first, last = bisect_right(at, start) - 1, bisect_right(at, end) - 1
-        if at[last] == end:
-            last_source = source[last]
-        else:
-            last_source = source[last] + end - at[last]
-        return layer.origin(source[first] + start - at[first], last_source)
-
-    return Layer("".join(parts), (*layer.via, via), origin)
+    keep(len(layer.text))
+    first = np.concatenate(starts)
+    return Layer("".join(parts), (*layer.via, via), layer.origin.below(first, first + np.concatenate(widths)))
 
 
 def unpacked(data: bytes) -> tuple[bytes | None, tuple[str, ...]]:
@@ -143,13 +160,17 @@ def unpacked(data: bytes) -> tuple[bytes | None, tuple[str, ...]]:
     met: tuple[str, ...] = ()
     seen = {data}
     while name := next((n for n, (magic, _) in openers.items() if data.startswith(magic)), None):
-        opener = openers[name][1]()
-        try:
-            inner = opener.decompress(data, MOST_BYTES)
-        except (zlib.error, OSError, EOFError, lzma.LZMAError, ValueError):
-            break
-        if not opener.eof and len(inner) >= MOST_BYTES:
-            return None, (*met, name)
+        magic, new_opener = openers[name]
+        inner, rest = b"", data
+        while rest.startswith(magic):  # a file may have several members
+            opener = new_opener()
+            try:
+                inner += opener.decompress(rest, MOST_BYTES - len(inner))
+            except (zlib.error, OSError, EOFError, lzma.LZMAError, ValueError):
+                break
+            if len(inner) >= MOST_BYTES:
+                return None, (*met, name)
+            rest = opener.unused_data if opener.eof else b""
         if not inner or inner in seen:
             break
         seen.add(inner)
@@ -216,7 +237,7 @@ def base64_layers(layer: Layer) -> Iterator[Layer | Secret]:
         if data is None:
             return Secret("sealed", *span, "/".join(via)), True
         text, whole = readable(data)
-        return Layer(text, via, lambda start, end: span) if text else None, whole or bool(met)
+        return Layer(text, via, Origin(whole=span)) if text else None, whole or bool(met)
 
     for run in BASE64.finditer(layer.text):
         new, sure = held(run[0], *run.span())
@@ -231,7 +252,7 @@ def base64_layers(layer: Layer) -> Iterator[Layer | Secret]:
 def find_secrets(text: str) -> list[Secret]:
     """All secrets of one text, by start; ``via`` names the layers around one, outermost first."""
     found: dict[tuple[str, int, int], Secret] = {}
-    work = [Layer(text, (), lambda start, end: (start, end))]
+    work = [Layer(text, (), Origin())]
     seen = {(text, None)}
     while work:
         layer = work.pop()

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from harvestry.llm import chat_format, personal_data, secret_scan
-from harvestry.llm.bpe import BytePairEncoder, BytePairVocabulary
+from harvestry.llm.bpe import BytePairEncoder, BytePairVocabulary, TokenTexts
 
 
 def vocabulary_path() -> str:
@@ -125,10 +125,23 @@ def test_cycles_and_long_texts_end():
         personal_data.find_personal_data(text)
 
 
+def test_thousands_of_layers():
+    # Made up for the test: an equals sign escaped 3000 times over.
+    text = "so token%" + "25" * 3000 + "3D" + "abcdefgh12345678 there"
+    assert ("assign", 3, len(text) - len(" there")) in {s[:3] for s in secret_scan.find_secrets(text)}
+
+
+def test_files_of_several_members():
+    data = b"".join(gzip.compress(part, mtime=0) for part in (b"first part, ", b"then ", SECRET.encode()))
+    run = base64.b64encode(data).decode()
+    assert ("assign", 4, 4 + len(run)) in {s[:3] for s in secret_scan.find_secrets(f"see {run} there")}
+
+
 def test_encoding_equals_the_library():
     path = vocabulary_path()
     with open(path, encoding="utf-8") as file:
-        ours = BytePairVocabulary(file.read())
+        vocabulary = file.read()
+    ours, texts = BytePairVocabulary(vocabulary), TokenTexts(vocabulary)
     library = Tokenizer.from_file(path)
     choose = random.Random(1)
     signs = "aabbcdeehitns  '\n\t\x1c\x85 é—中🙂𝐀123.,"
@@ -137,7 +150,7 @@ def test_encoding_equals_the_library():
         text += ["", "<|endoftext|>", "a" * 50, " " * 9][i % 4]
         ids = ours.encode(text)
         assert ids.tolist() == library.encode(text, add_special_tokens=False).ids
-        assert ours.decode(ids, np.array([len(ids)]))[0].as_py() == text
+        assert texts.decode(ids, np.array([len(ids)]))[0].as_py() == text
 
 
 def test_token_columns(spark):
