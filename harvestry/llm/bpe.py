@@ -16,7 +16,6 @@ from __future__ import annotations
 
 import array
 import functools
-import hashlib
 import itertools
 import json
 import math
@@ -49,7 +48,7 @@ SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 PIECE = re.compile(rf"'(?:[stmd]|re|ve|ll)| ?[{LETTER}]+| ?[{NUMBER}]+| ?[^{SPACE}{LETTER}{NUMBER}]+"
                    rf"|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 #: Entries kept by each of a worker's tables before they start afresh.
-TABLE_ENTRIES = 800_000
+TABLE_ENTRIES = 250_000
 #: Ids decoded at once; bounds the gather's index array.
 DECODE_IDS = 1_000_000
 
@@ -66,6 +65,33 @@ def _byte_of_symbol() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+class TokenTexts:
+    """What the tokens of a byte-level vocabulary in the tokenizers library's format spell."""
+
+    def __init__(self, text: str):
+        spec = json.loads(text)
+        byte = _byte_of_symbol()
+        tokens = {i: bytes(map(byte.__getitem__, token)) for token, i in spec["model"]["vocab"].items()}
+        tokens |= {t["id"]: t["content"].encode() for t in spec.get("added_tokens", [])}
+        data = [tokens.get(i, b"") for i in range(max(tokens) + 1)]
+        self.data = np.frombuffer(b"".join(data), np.uint8)
+        self.starts = np.concatenate(([0], np.cumsum([len(d) for d in data]))).astype(np.int32)
+
+    def decode(self, ids: np.ndarray, row_ends: np.ndarray) -> pa.Array:
+        """Texts of consecutive rows of ids; ``row_ends`` are the rows' ends within ``ids``."""
+        lengths = self.starts[ids + 1] - self.starts[ids]
+        ends = np.cumsum(lengths, dtype=np.int64)
+        shift = (self.starts[ids] - (ends - lengths)).astype(np.int32)
+        data = self.data[np.repeat(shift, lengths) + np.arange(ends[-1] if len(ends) else 0, dtype=np.int32)]
+        offsets = np.concatenate(([0], np.concatenate(([0], ends))[row_ends])).astype(np.int32)
+        rows = pa.Array.from_buffers(pa.binary(), len(row_ends),
+                                     [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+        try:
+            return rows.cast(pa.string())
+        except pa.ArrowInvalid:  # ids that don't spell whole characters
+            return pa.array([r.as_py().decode("utf-8", "replace") for r in rows], pa.string())
+
+
 class BytePairVocabulary:
     """A byte-level BPE vocabulary in the JSON format of the tokenizers library."""
 
@@ -95,16 +121,6 @@ class BytePairVocabulary:
         self._pieces = _PieceTable(self)
         self._special_split = (re.compile("(" + "|".join(map(re.escape, sorted(
             self.special, key=len, reverse=True))) + ")") if self.special else None)
-        size = max([*latin, *self.special.values()]) + 1
-        data = [b""] * size
-        for i, token in latin.items():
-            data[i] = token.encode("latin-1")
-        for content, i in self.special.items():
-            data[i] = content.encode()
-        self.data = np.frombuffer(b"".join(data), np.uint8)
-        self.starts = np.concatenate(([0], np.cumsum([len(d) for d in data]))).astype(np.int32)
-
-    # --- encoding ---
 
     def _edge(self, token: int, side: int) -> list[tuple[int, float]]:
         """What stands at one end of a token while it is merged together: each part,
@@ -201,22 +217,6 @@ class BytePairVocabulary:
         return b"".join(_packed(self.encode_piece(text[start:end]))
                         for _, (start, end) in cut.pre_tokenize_str(text))
 
-    # --- decoding ---
-
-    def decode(self, ids: np.ndarray, row_ends: np.ndarray) -> pa.Array:
-        """Texts of consecutive rows of ids; ``row_ends`` are the rows' ends within ``ids``."""
-        lengths = self.starts[ids + 1] - self.starts[ids]
-        ends = np.cumsum(lengths, dtype=np.int64)
-        shift = (self.starts[ids] - (ends - lengths)).astype(np.int32)
-        data = self.data[np.repeat(shift, lengths) + np.arange(ends[-1] if len(ends) else 0, dtype=np.int32)]
-        offsets = np.concatenate(([0], np.concatenate(([0], ends))[row_ends])).astype(np.int32)
-        rows = pa.Array.from_buffers(pa.binary(), len(row_ends),
-                                     [None, pa.py_buffer(offsets), pa.py_buffer(data)])
-        try:
-            return rows.cast(pa.string())
-        except pa.ArrowInvalid:  # ids that don't spell whole characters
-            return pa.array([r.as_py().decode("utf-8", "replace") for r in rows], pa.string())
-
 
 def _packed(ids: list[int]) -> bytes:
     return array.array("i", ids).tobytes()
@@ -242,15 +242,10 @@ class _PieceTable(dict):
         return ids
 
 
-_LOADED: dict[str, BytePairVocabulary] = {}
-
-
-def _loaded(text: str) -> BytePairVocabulary:
-    """The vocabulary, built once per Python process."""
-    key = hashlib.sha256(text.encode()).hexdigest()
-    if key not in _LOADED:
-        _LOADED[key] = BytePairVocabulary(text)
-    return _LOADED[key]
+@functools.lru_cache(maxsize=4)
+def _loaded(kind: type, text: str) -> BytePairVocabulary | TokenTexts:
+    """The vocabulary for encoding or decoding, built once per Python process."""
+    return kind(text)
 
 
 class BytePairEncoder:
@@ -268,7 +263,7 @@ class BytePairEncoder:
 
         @F.arrow_udf(ArrayType(IntegerType()))
         def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            vocabulary = _loaded(shared.value)
+            vocabulary = _loaded(BytePairVocabulary, shared.value)
             for texts in batches:
                 parts, ends, total = [], [0], 0
                 for text in texts:
@@ -283,7 +278,7 @@ class BytePairEncoder:
 
         @F.arrow_udf(StringType())
         def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            vocabulary = _loaded(shared.value)
+            vocabulary = _loaded(TokenTexts, shared.value)
             for rows in batches:
                 ids = rows.flatten().to_numpy(zero_copy_only=False)
                 sizes = rows.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
