@@ -90,3 +90,20 @@ def test_merge_chained_to_ingest_change_feed(spark, sf_dir):
     J.merge_new_records(J.change_feed_stream(spark, ids), records, others, merged, rejects,
                         new_table_path(spark, "ck2")).awaitTermination()
     assert_same(merged.read(), duck(sf_dir), advisories.MERGED_ADVISORY_KEYS_SQL)
+
+
+def test_run_state_is_one_row_per_run_and_ignores_replays(spark, small_dir):
+    """All events come twice, the second time in other batches; a restart finds nothing new."""
+    folder, _ = _split_files(spark, small_dir, "capture_log", 1)
+    log = spark.read.schema(SCHEMAS["capture_log"]).parquet(os.path.join(small_dir, "capture_log.parquet"))
+    log.coalesce(1).write.parquet(f"{folder}/part=again")
+    stream = spark.readStream.schema(SCHEMAS["capture_log"]).option("maxFilesPerTrigger", 1).parquet(f"{folder}/*")
+    runs, events = (EpochTable(spark, new_table_path(spark, "t"), schema) for schema in (J.RUN_STATE, J.RUN_EVENTS))
+    checkpoint = new_table_path(spark, "ck")
+    for _ in range(2):
+        queries = J.site_status_stream(stream, runs, events, checkpoint)
+        for query in queries:
+            query.awaitTermination()
+        states = [p["stateOperators"][0]["numRowsTotal"] for p in queries[0].recentProgress if p["stateOperators"]]
+        assert not states or states[-1] == log.select("run_id").distinct().count()
+        assert_same(J.site_view(runs, events), duck(small_dir), crawl_log.CRAWL_SITE_STATUS_SQL)
