@@ -51,7 +51,9 @@ NOTICES = (
 )
 #: Lines worth comparing, and files that speak for their directory.
 SPEAKS = r"(?i)licen[cs]e|copyright|permission is hereby|redistribution and use"
-LICENCE_FILE = r"(?i)(^|/)(licen[cs]e|copying|notice)[^/]*$"
+#: such as LICENSE, COPYING.LESSER or LICENSE-MIT.txt; a program of that name doesn't.
+LICENCE_FILE = (r"(?i)(^|/)(licen[cs]es?|copying|notice)([-.][^/]*)?"
+                r"(?<!\.(py|js|ts|go|rs|rb|sh|cs|java|c|h|cc|cpp|hpp|php|sql|css|json|toml|xml|ya?ml))$")
 #: A comment with an end at the top of a file, and lines that are comments by their first characters.
 TOP_COMMENT = r"(?s)\A(?:#![^\n]*\n)?\s*(/\*.*?\*/|<!--.*?-->|\"\"\".*?\"\"\"|\{-.*?-\})"
 COMMENT_LINE = r"^\s*(#|//|--|;|%|'|!|\*|dnl\b|(?i:rem)\b|$)"

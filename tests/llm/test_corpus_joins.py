@@ -211,3 +211,11 @@ def test_whole_licence_texts(spark):
     wanted |= {"c/x.c": "BSD-2-Clause", "d/x.py": None}
     found = scan_licences(spark.createDataFrame(rows, "path string, text string")).collect()
     assert {r.path: r.licence for r in found} == wanted
+
+
+def test_programs_do_not_license_their_folder(spark):
+    header = "# Released under the MIT License.\n"
+    files = spark.createDataFrame([("a/license_check.py", header), ("a/license.py", header), ("a/x.py", "x = 1"), ("b/LICENSE-MIT.txt", header), ("b/x.py", "x = 1")],
+                                  "path string, text string")
+    found = {r.path: r.licence for r in scan_licences(files).collect()}
+    assert found["a/x.py"] is None and found["b/x.py"] == found["a/license.py"] == "MIT"
