@@ -22,7 +22,9 @@ from harvestry.plans.common import write_table
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that are more likely toxic than not."""
     model = fit_severity(docs, table(spark, sf_dir, "labels"))
-    return score_toxicity(docs, model).filter("NOT toxic").select(*docs.columns)
+    # Documents may have columns of the same names as the scores.
+    whole = docs.select(F.struct("*").alias("document"), "text")
+    return score_toxicity(whole, model).filter("NOT toxic").select("document.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
