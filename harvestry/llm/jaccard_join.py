@@ -3,15 +3,18 @@
 Texts are sets of word shingles. The join works in regions around pivots, and uses
 the triangle inequality to keep regions small and comparisons few:
 
-1. The first pivots are single shingles. A text lies nearest to its own shingles;
-   among these, a common order (rare before frequent) settles its home region.
-   A text within the radius shares most shingles, so copying each text into the
-   regions of its first few shingles brings every such pair together in one.
+1. The first pivot is the empty set: the texts at a distance from it form rings, and
+   texts near a ring's inner border are copied into it from the ring inside. Each ring
+   deals all shingles into more parts than two linked texts can differ in. They agree
+   in a whole part, so texts that agree in one make a region.
 2. In each region, a text becomes the pivot and is compared with the others there.
    Texts linked to a pivot are linked with each other, so a region whose texts all
-   belong to one class is done. The others are joined again around further
-   pivots, eight times as many each time, until no region is left.
-3. Before two sets are compared, their distances to fixed reference sets are; if
+   belong to one class is done. The texts of the others are dealt into regions again,
+   by the rarest shingles of each, which linked texts can't differ in altogether.
+3. What is still open is split into Voronoi cells around several pivot texts. A text goes
+   to the cell of its nearest pivot, and to others that are farther by no more than
+   twice the radius. Texts far from all pivots stay together, and all is split again.
+4. Before two sets are compared, their distances to fixed reference sets are; if
    these differ by more than the radius allows, so do the texts. All pairs are held
    against 64 references first, what is left against as many as its size calls for.
 
@@ -20,6 +23,7 @@ No region is gathered in one task, and groups of copies are never paired out.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,7 +32,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, LongType
 
-
 from harvestry.llm.words import SPACES, distinct, mixed, shingles, word_numbers
 from harvestry.operators.components import connected_components
 from harvestry.plans.common import write_table
@@ -37,13 +40,13 @@ from harvestry.plans.common import write_table
 MOST_FREQUENT = 1_000_000
 #: A shingle counts as frequent from this many texts on in one batch of ``BATCH_SHINGLES``.
 FREQUENT = 4
-BATCH_SHINGLES = 4_000_000
+BATCH_SHINGLES = 1_000_000
 REFERENCES = 64
 
 #: Bits of the filter that picks the texts to compare in full.
 FILTER_BITS = 1 << 23
 
-SETS = "doc_id bigint, n_shingles bigint, node bigint, profile binary, detail binary, first array<bigint>"
+SETS = "doc_id bigint, n_shingles bigint, node bigint, profile binary, detail binary, parts array<bigint>"
 SALT = 0x2545F4914F6CDD1D
 
 
@@ -70,6 +73,39 @@ def least_difference(left: np.ndarray, right: np.ndarray) -> int:
     return int(np.abs(a - b).sum())
 
 
+@functools.cache
+def rings(size: int, percent: int) -> list[tuple[int, int]]:
+    """The rings that a set of ``size`` shingles belongs to, each with the most shingles by which linked sets differ.
+
+    A pair meets in the ring of its larger set; each ring is half as wide again as the one inside.
+    """
+    found, inner, outer = [], 0, 1
+    while inner < size * 100 // percent:
+        if size <= outer:
+            found.append((outer, 2 * outer * (100 - percent) // (100 + percent)))
+        inner, outer = outer, outer + (outer + 1) // 2
+    return found
+
+
+def part_numbers(found: np.ndarray, percent: int) -> np.ndarray:
+    """A number for each part of a set, in every ring it belongs to; linked sets have one in common.
+
+    With some parts to spare, linked sets agree in more than one. So a set with no more
+    empty parts than that needs no region for these.
+    """
+    numbers = []
+    scrambled = mixed(found)
+    for ring, apart in rings(len(found), percent):
+        spare = apart // 8 + 1
+        parts = apart + 1 + spare
+        which = (scrambled % np.uint64(parts)).astype(np.int64)
+        sums = mixed(np.arange(parts, dtype=np.uint64) + np.uint64(ring << 32))
+        np.add.at(sums, which, mixed(scrambled))
+        filled = np.bincount(which, minlength=parts) > 0
+        numbers.append(sums[filled] if parts - filled.sum() <= spare else sums)
+    return np.concatenate(numbers) if numbers else found
+
+
 def frequent_shingles(docs: DataFrame, size: int) -> np.ndarray:
     """Shingles of many texts, rarest first. What is missed here only costs time."""
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -98,46 +134,64 @@ def frequent_shingles(docs: DataFrame, size: int) -> np.ndarray:
 
 
 def text_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Each text's set in short: its size, a digest as its ``node``, its profile, and
-    the shingles into whose regions it is copied. Texts of equal sets share a node."""
-    frequent = frequent_shingles(docs, size)
-    order = np.argsort(frequent)
-    shared = docs.sparkSession.sparkContext.broadcast((frequent[order], order))
-
+    """Each text's set in short: its size, a digest as its ``node``, its profiles and
+    the numbers of its parts. Texts of equal sets share a node."""
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, rank = shared.value
         for batch in batches:
-            sizes, nodes, profiles, details, firsts = [], [], [], [], []
+            sizes, nodes, profiles, details, parts = [], [], [], [], []
             for text in batch["text"]:
                 found = shingle_set(text.as_py(), size)
-                at = np.minimum(np.searchsorted(known, found), len(known) - 1)
-                often = known[at] == found if len(known) else np.zeros(len(found), bool)
-                regions = len(found) - -(-percent * len(found) // 100) + 1 if len(found) else 0
-                first = found[~often][:regions]
-                if len(first) < regions:
-                    later = found[often][np.argsort(rank[at[often]])]
-                    first = np.concatenate((first, later[:regions - len(first)]))
                 sizes.append(len(found))
                 nodes.append(mixed(found).sum(dtype=np.uint64))
                 profiles.append(profile(found).tobytes())
                 details.append(detailed_profile(found).tobytes())
-                firsts.append(first.view(np.int64))
+                parts.append(part_numbers(found, percent).view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(np.array(nodes, np.uint64).view(np.int64)),
                  pa.array(profiles, pa.binary()), pa.array(details, pa.binary()),
-                 pa.array(firsts, pa.list_(pa.int64()))],
-                names=["doc_id", "n_shingles", "node", "profile", "detail", "first"])
+                 pa.array(parts, pa.list_(pa.int64()))],
+                names=["doc_id", "n_shingles", "node", "profile", "detail", "parts"])
 
     return docs.select(F.col("doc_id").cast(LongType()), "text").mapInArrow(described, SETS)
 
 
+def rarest_shingles(texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """Regions of ``texts`` (``node``, ``text``), named by their rarest shingles.
+
+    A text is copied into as many as it takes for linked texts to share one.
+    """
+    frequent = frequent_shingles(texts, size)
+    order = np.argsort(frequent)
+    shared = texts.sparkSession.sparkContext.broadcast((frequent[order], order))
+
+    @F.arrow_udf(ArrayType(LongType()))
+    def rarest(batch: pa.Array) -> pa.Array:
+        known, rank = shared.value
+        firsts = []
+        for text in batch:
+            found = shingle_set(text.as_py(), size)
+            at = np.minimum(np.searchsorted(known, found), len(known) - 1)
+            often = known[at] == found if len(known) else np.zeros(len(found), bool)
+            regions = len(found) - -(-percent * len(found) // 100) + 1
+            first = found[~often][:regions]
+            if len(first) < regions:
+                later = found[often][np.argsort(rank[at[often]])]
+                first = np.concatenate((first, later[:regions - len(first)]))
+            firsts.append(first.view(np.int64))
+        return pa.array(firsts, pa.list_(pa.int64()))
+
+    return texts.select(F.explode(rarest("text")).alias("region"), "node")
+
+
+@F.arrow_udf(LongType())
+def difference(lefts: pa.Array, rights: pa.Array) -> pa.Array:
+    """Column function: distance of two profiles, which is no more than that of their sets."""
+    profiles = ((np.frombuffer(x, np.uint8) for x in side.to_pylist()) for side in (lefts, rights))
+    return pa.array(map(least_difference, *profiles), pa.int64())
+
+
 def may_link(left: str, right: str, percent: int) -> Column:
     """Whether two sets' distances to the reference sets, in these columns, leave them within the radius."""
-    @F.arrow_udf(LongType())
-    def difference(lefts: pa.Array, rights: pa.Array) -> pa.Array:
-        profiles = ((np.frombuffer(x, np.uint8) for x in side.to_pylist()) for side in (lefts, rights))
-        return pa.array(map(least_difference, *profiles), pa.int64())
-
     return difference(left, right) * (100 + percent) <= (100 - percent) * (F.col("n_shingles") + F.col("pivot_n"))
 
 
@@ -207,36 +261,33 @@ def jaccard_classes(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     docs = docs.select("doc_id", "text")
     sets = write_table(spark, text_sets(docs, size, percent), "text-sets")
     some = sets.filter("n_shingles > 0 AND doc_id IS NOT NULL")
-    copies = some.select(F.explode("first").alias("region"), "node")
-    # The pivot is the smallest node after flipping bits that differ between regions.
-    flip = F.col("region").bitwiseAND(F.lit(3)) * F.lit(SALT >> 2)
-    pivots = (copies.groupBy("region").agg(F.min(F.col("node").bitwiseXOR(flip)).alias("least"))
-              .select("region", F.col("least").bitwiseXOR(flip).alias("pivot")))
-    regions = write_table(spark, copies.join(pivots, "region").filter("node != pivot").distinct(), "regions")
-    links = write_table(spark, linked(regions.select("node", "pivot").distinct(), some, docs, size, percent), "links")
-    classes = connected_components(links)
-    regions = regions.select("region", "node")
-    spread = 8
-    while True:
-        regions = _open_regions(regions, classes)
-        if regions.isEmpty():
-            break
-        slot = F.pmod(F.xxhash64("node"), F.lit(spread))
-        pivots = regions.groupBy("region", slot.alias("slot")).agg(F.min("node").alias("pivot"))
-        pivots = write_table(spark, pivots.select("region", "pivot"), "pivots")
-        around = regions.join(pivots, "region")
-        of = classes.select(F.col("node").alias("pivot"), F.col("component").alias("pivot_class"))
-        pairs = (around.join(of, "pivot", "left")
-                 .filter(F.col("class") != F.coalesce("pivot_class", "pivot"))
-                 .select(F.greatest("node", "pivot").alias("node"), F.least("node", "pivot").alias("pivot"))
-                 .distinct())
-        new = linked(pairs, some, docs, size, percent)
-        links = write_table(spark, classes.select(F.col("node").alias("a"), F.col("component").alias("b"))
-                            .union(new), "links")
-        classes = connected_components(links)
-        regions = (regions.select("region", "node")
-                   .join(pivots.withColumnRenamed("pivot", "node"), ["region", "node"], "left_anti"))
-        spread *= 8
+
+    def joined(pairs: DataFrame, classes: DataFrame | None) -> DataFrame:
+        """Classes by the links known so far and those among ``pairs``."""
+        links = linked(pairs.distinct(), some, docs, size, percent)
+        if classes is not None:
+            links = links.union(classes.select("node", "component"))
+        return connected_components(write_table(spark, links, "links"))
+
+    regions = write_table(spark, _with_pivot(some.select(F.explode("parts").alias("region"), "node")), "regions")
+    classes = joined(regions.filter("node != pivot").select("node", "pivot"), None)
+    regions = _open_regions(regions.select("region", "node"), classes)
+    if not regions.isEmpty():
+        left = some.join(regions.select("node").distinct(), "node").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
+        left = write_table(spark, left, "open-texts")
+        texts = among(docs.select(F.col("doc_id").cast(LongType()), "text").filter("doc_id IS NOT NULL"), left)
+        texts = write_table(spark, texts.join(left, "doc_id").dropDuplicates(["node"]).select("node", "text"), "texts")
+        regions = write_table(spark, _with_pivot(rarest_shingles(texts, size, percent)), "regions")
+        regions = _open_regions(regions.select("region", "node"), classes)
+    pivots = 8
+    while not regions.isEmpty():
+        away = write_table(spark, pivot_distances(regions, some, pivots), "distances")
+        near = (F.col("away") * (100 + percent) <= (100 - percent) * (F.col("n_shingles") + F.col("pivot_n")))
+        pairs = away.filter(near & (F.col("class") != F.col("pivot_class")))
+        classes = joined(pairs.select(F.greatest("node", "pivot").alias("node"), F.least("node", "pivot").alias("pivot")),
+                         classes)
+        regions = _open_regions(voronoi_cells(away, percent), classes)
+        pivots *= 8
     found = sets.filter("n_shingles > 0").select("doc_id", "n_shingles", "node")
     known = found.select("node", "doc_id").groupBy("node").agg(F.min("doc_id").alias("least"))
     known = known.join(classes, "node", "left").select("node", "least", F.coalesce("component", "node").alias("class"))
@@ -247,6 +298,51 @@ def jaccard_classes(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     return found.union(alone)
 
 
+def _with_pivot(copies: DataFrame) -> DataFrame:
+    """The regions of several nodes among ``copies`` (``region``, ``node``), each with one of them as ``pivot``."""
+    # The pivot is the smallest node after flipping bits that differ between regions.
+    flip = F.col("region").bitwiseAND(F.lit(3)) * F.lit(SALT >> 2)
+    flipped = F.col("node").bitwiseXOR(flip)
+    pivots = (copies.groupBy("region").agg(F.min(flipped).alias("least"), F.max(flipped).alias("most"))
+              .filter("least != most").select("region", F.col("least").bitwiseXOR(flip).alias("pivot")))
+    return copies.join(pivots, "region")
+
+
+def pivot_distances(regions: DataFrame, sets: DataFrame, pivots: int) -> DataFrame:
+    """Distances of the texts in ``regions`` (``region``, ``node``, ``class``) to ``pivots`` of them, or all if fewer."""
+    slot = F.pmod(F.xxhash64("node"), F.lit(pivots))
+    known = (sets.select("node", "n_shingles", "profile").join(regions.select("node").distinct(), "node", "left_semi")
+             .dropDuplicates(["node"]))
+    texts = write_table(sets.sparkSession, regions.join(known, "node"), "region-texts")
+    chosen = texts.groupBy("region", slot.alias("slot")).agg(
+        F.min(F.struct("node", "class", "n_shingles", "profile")).alias("p"))
+    chosen = chosen.select("region", F.col("p.node").alias("pivot"), F.col("p.class").alias("pivot_class"),
+                           F.col("p.n_shingles").alias("pivot_n"), F.col("p.profile").alias("pivot_profile"))
+    return (texts.join(chosen, "region").withColumn("away", difference("profile", "pivot_profile"))
+            .drop("profile", "pivot_profile"))
+
+
+def voronoi_cells(away: DataFrame, percent: int) -> DataFrame:
+    """Regions split around their pivots, by ``pivot_distances``, such that linked texts share a cell.
+
+    With r as the most that a text can differ from one it is linked to, a text belongs
+    to the cell of each pivot whose distance is at most the least one plus 2 r. This
+    would copy texts that are far from all pivots into every cell. So texts at least
+    ``far`` - r from all of them stay together instead, and only those nearer than
+    ``far`` are dealt out. The pivots are left out, being compared with all others.
+    """
+    radius = F.col("n_shingles") * (100 - percent) / percent
+    spread = away.groupBy("region").agg((F.avg("away") - 2 * F.max(radius)).alias("far"))
+    nearest = away.groupBy("region", "node").agg(F.min("away").alias("least"),
+                                                 F.max(F.col("node") == F.col("pivot")).alias("is_pivot"))
+    nearest = nearest.filter("NOT is_pivot").join(spread, "region").drop("is_pivot")
+    texts = away.join(nearest, ["region", "node"])
+    dealt = (texts.filter(F.col("least") < F.col("far")).filter(F.col("away") <= F.col("least") + 2 * radius)
+             .select(F.xxhash64("region", "pivot").alias("region"), "node"))
+    together = texts.filter(F.col("least") >= F.col("far") - radius).select("region", "node").distinct()
+    return dealt.union(together)
+
+
 def _open_regions(regions: DataFrame, classes: DataFrame) -> DataFrame:
     """The regions that hold texts of different classes, with each text's class."""
     marked = write_table(regions.sparkSession, regions.join(classes, "node", "left").select(
