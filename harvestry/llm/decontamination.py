@@ -14,6 +14,7 @@ benchmark is.
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -158,19 +159,25 @@ def find_items(docs: DataFrame, benchmark: DataFrame, window: int = 10, reach: i
     ``doc_id`` should be unique. Null and empty texts have no words; without test
     items, or with items that have no words, nothing matches.
     """
-    parts = [_find_block(docs, items, window, reach) for items in item_blocks(benchmark)]
-    if len(parts) == 1:
-        return parts[0]
-    found = parts[0]
-    for part in parts[1:]:
-        found = found.union(part)
+    blocks = item_blocks(benchmark)
+    first, second = next(blocks), next(blocks, None)
+    if second is None:
+        return _find_block(docs, first, window, reach)
+    # What the blocks find is put together by row, as ids may be missing or repeated.
+    rows = write_table(docs.sparkSession, docs.select(F.monotonically_increasing_id().alias("row"),
+                                                      F.col("doc_id").cast(LongType()), "text"), "documents")
+    numbered = rows.select(F.col("row").alias("doc_id"), "text")
+    found = _find_block(numbered, first, window, reach)
+    for items in itertools.chain([second], blocks):
+        found = found.union(_find_block(numbered, items, window, reach))
     joined = [F.array_sort(F.array_distinct(F.flatten(F.collect_list(c)))).alias(c)
               for c in ("items", "near_items", "spans")]
-    merged = found.groupBy("doc_id").agg(F.max("n_words").alias("n_words"), *joined)
+    merged = found.withColumnRenamed("doc_id", "row").groupBy("row").agg(F.max("n_words").alias("n_words"), *joined)
     # Words inside any span: each span adds what lies beyond the end of those before it.
     hit = F.aggregate("spans", F.struct(F.lit(0).alias("end"), F.lit(0).alias("n")), lambda a, s: F.struct(
         F.greatest(a["end"], s["end"]).alias("end"),
         (a["n"] + F.greatest(F.lit(0), s["end"] - F.greatest(a["end"], s["start"]))).alias("n")))["n"]
+    merged = merged.join(rows.select("row", "doc_id"), "row")
     return merged.select("doc_id", "n_words", hit.cast("bigint").alias("n_hit"), "items",
                          F.array_except("near_items", "items").alias("near_items"), "spans")
 

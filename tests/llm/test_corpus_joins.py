@@ -9,7 +9,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from harvestry.llm import licences
+from harvestry.llm import decontamination, licences
 from harvestry.llm.decontamination import find_items
 from harvestry.llm.jaccard_join import detailed_profile, jaccard_classes, keep_one_of_each, least_difference
 from harvestry.llm.licences import scan_licences
@@ -134,6 +134,21 @@ def test_benchmark_items(spark, texts):
     assert find_items(frame(spark, texts), benchmark.limit(0)).filter("n_hit > 0").count() == 0
 
 
+def test_benchmark_in_several_blocks(spark, monkeypatch):
+    """Repeated rows and rows without an id stay rows of their own, however long the benchmark is."""
+    rows = [(1, "one red fox", "en"), (1, "one red fox", "en"), (None, "a fox", "en"), (None, "two", "en"), (2, None, "en")]
+    docs = spark.createDataFrame(rows, DOCS)
+    benchmark = spark.createDataFrame([(i, t) for i, t in enumerate(["red fox", "one red", "two", "fox", "blue"])],
+                                      "item_id long, text string")
+
+    def found():
+        return sorted((str(r.doc_id), r.n_words, r.n_hit, r["items"]) for r in find_items(docs, benchmark).collect())
+
+    whole = found()
+    monkeypatch.setattr(decontamination, "BLOCK_CHARACTERS", 5)
+    assert found() == whole and len(whole) == 5 and whole[0] == ("1", 3, 3, ["0", "1", "3"])
+
+
 def test_words_near_each_other(spark):
     docs = frame(spark, {1: "a red fox ran far", 2: "far ran a fox so red", 3: "a red fox"})
     benchmark = spark.createDataFrame([(1, "red fox ran far")], "item_id long, text string")
