@@ -270,7 +270,7 @@ def jaccard_classes(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
         return connected_components(write_table(spark, links, "links"))
 
     regions = write_table(spark, _with_pivot(some.select(F.explode("parts").alias("region"), "node")), "regions")
-    classes = joined(regions.filter("node != pivot").select("node", "pivot"), None)
+    classes = joined(regions.select("node", "pivot"), None)
     regions = _open_regions(regions.select("region", "node"), classes)
     if not regions.isEmpty():
         left = some.join(regions.select("node").distinct(), "node").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
@@ -278,8 +278,9 @@ def jaccard_classes(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
         texts = among(docs.select(F.col("doc_id").cast(LongType()), "text").filter("doc_id IS NOT NULL"), left)
         texts = write_table(spark, texts.join(left, "doc_id").dropDuplicates(["node"]).select("node", "text"), "texts")
         regions = write_table(spark, _with_pivot(rarest_shingles(texts, size, percent)), "regions")
+        classes = joined(regions.select("node", "pivot"), classes)
         regions = _open_regions(regions.select("region", "node"), classes)
-    pivots = 8
+    pivots = 16
     while not regions.isEmpty():
         away = write_table(spark, pivot_distances(regions, some, pivots), "distances")
         near = (F.col("away") * (100 + percent) <= (100 - percent) * (F.col("n_shingles") + F.col("pivot_n")))
@@ -299,13 +300,13 @@ def jaccard_classes(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
 
 
 def _with_pivot(copies: DataFrame) -> DataFrame:
-    """The regions of several nodes among ``copies`` (``region``, ``node``), each with one of them as ``pivot``."""
+    """The nodes that share a region in ``copies`` (``region``, ``node``), each with another of it as ``pivot``."""
     # The pivot is the smallest node after flipping bits that differ between regions.
     flip = F.col("region").bitwiseAND(F.lit(3)) * F.lit(SALT >> 2)
     flipped = F.col("node").bitwiseXOR(flip)
     pivots = (copies.groupBy("region").agg(F.min(flipped).alias("least"), F.max(flipped).alias("most"))
               .filter("least != most").select("region", F.col("least").bitwiseXOR(flip).alias("pivot")))
-    return copies.join(pivots, "region")
+    return copies.join(pivots, "region").filter("node != pivot").distinct()
 
 
 def pivot_distances(regions: DataFrame, sets: DataFrame, pivots: int) -> DataFrame:
@@ -344,11 +345,13 @@ def voronoi_cells(away: DataFrame, percent: int) -> DataFrame:
 
 
 def _open_regions(regions: DataFrame, classes: DataFrame) -> DataFrame:
-    """The regions that hold texts of different classes, with each text's class."""
+    """The regions that hold texts of different classes, with each text's class; of regions with the same texts, one."""
     marked = write_table(regions.sparkSession, regions.join(classes, "node", "left").select(
         "region", "node", F.coalesce("component", "node").alias("class")), "regions")
-    mixed = (marked.groupBy("region").agg(F.min("class").alias("least"), F.max("class").alias("most"))
-             .filter("least != most").select("region"))
+    # Near copies share many parts, so the same texts often meet in several regions.
+    texts = F.struct(F.count("*"), F.bit_xor(F.xxhash64("node")), F.bit_xor(F.hash("node"))).alias("texts")
+    mixed = (marked.groupBy("region").agg(F.min("class").alias("least"), F.max("class").alias("most"), texts)
+             .filter("least != most").groupBy("texts").agg(F.min("region").alias("region")).select("region"))
     return write_table(regions.sparkSession, marked.join(mixed, "region"), "regions")
 
 
