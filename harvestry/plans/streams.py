@@ -1,6 +1,6 @@
 """Streaming jobs run to completion over the stored tables.
 
-Each job streams a table's files (one file per micro-batch), runs the
+Each job streams a table's files (a bounded number of bytes per micro-batch), runs the
 incremental rules with a checkpoint under the shared folder, waits until all
 available input is consumed, and returns the resulting table.
 """

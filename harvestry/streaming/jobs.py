@@ -6,6 +6,11 @@ operators, and a ``foreachBatch`` sink that writes one folder per epoch (see
 "keys never expire" rules, so no watermark is needed and none can change an
 answer; the streaming checkpoint records which files were consumed, so a
 restart resumes where it stopped and a replayed epoch rewrites its own folder.
+
+A batch looks its keys up in all that earlier batches stored. Batches are therefore
+bounded by bytes, not by a number of files, so that many small files don't
+make many passes over the stored keys. These keys are joined by a shuffle: they
+never stop growing, and a broadcast would send them all through the driver again and again.
 """
 
 from __future__ import annotations
@@ -27,10 +32,14 @@ from harvestry.sources.tables import SCHEMAS
 from harvestry.streaming.epochs import EpochTable, latest_by_key, stream_source_path
 
 
+# Bytes of files that one micro-batch takes; a larger file is a batch of its own.
+BATCH_BYTES = 1 << 30
+
+
 def file_stream(spark: SparkSession, path: str, schema: T.StructType,
-                files_per_batch: int = 1) -> DataFrame:
+                bytes_per_batch: int = BATCH_BYTES) -> DataFrame:
     """Stream the Parquet files at ``path`` (a folder, pattern or single file)."""
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    return (spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_batch)
             .parquet(stream_source_path(spark, path)))
 
 
@@ -42,6 +51,11 @@ def _run(stream: DataFrame, sink, checkpoint: str, available_now: bool = True,
     return writer.start()
 
 
+def by_shuffle(keys: DataFrame) -> DataFrame:
+    """``keys``, to be joined by a shuffle whatever their size, and so never sent through the driver."""
+    return keys.hint("merge")
+
+
 KEY_SCHEMA = T.StructType([T.StructField("cve", T.StringType())])
 
 
@@ -89,11 +103,16 @@ MERGE_REJECTS = T.StructType([T.StructField("cve", T.StringType()),
                               T.StructField("reason", T.StringType())])
 
 
+def merged_before(merged: EpochTable, rejects: EpochTable, epoch: int) -> DataFrame:
+    """CVEs that earlier batches merged or set aside."""
+    return by_shuffle(merged.before(epoch).select("cve").unionByName(rejects.before(epoch).select("cve")))
+
+
 def _merge_batch(pending: DataFrame, read_others, merged: EpochTable, rejects: EpochTable, epoch: int) -> None:
     """Merge the records of ``pending`` once, and store what is valid and what isn't."""
     spark = merged.spark
     ids = write_table(spark, pending.select("cve").distinct(), "pending_ids")
-    rows = write_table(spark, adv.merge_pending(ids, pending, *read_others(), adv.KEY_OUTPUTS), "merged_batch")
+    rows = write_table(spark, adv.merge_pending(by_shuffle(ids), pending, *read_others(), adv.KEY_OUTPUTS), "merged_batch")
     valid, bad = adv.split_unreadable(rows)
     merged.write(epoch, adv.merged_keys(valid))
     rejects.write(epoch, bad)
@@ -107,16 +126,14 @@ def merge_stream(stream: DataFrame, read_others, merged: EpochTable, rejects: Ep
     batch's CVEs before they are grouped. A CVE once merged is never refreshed.
     """
     def batch(df: DataFrame, epoch: int) -> None:
-        seen = merged.before(epoch).select("cve").unionByName(
-            rejects.before(epoch).select("cve"))
-        pending = df.filter(~is_blank("cve")).join(seen, "cve", "left_anti")
+        pending = df.filter(~is_blank("cve")).join(merged_before(merged, rejects, epoch), "cve", "left_anti")
         _merge_batch(pending, read_others, merged, rejects, epoch)
     return _run(stream, batch, checkpoint, available_now)
 
 
 def change_feed_stream(spark: SparkSession, new_ids: EpochTable) -> DataFrame:
-    """Stream the ids an ingest job publishes, one epoch folder's files at a time."""
-    return (spark.readStream.schema(new_ids.schema).option("maxFilesPerTrigger", 1)
+    """Stream the ids an ingest job publishes."""
+    return (spark.readStream.schema(new_ids.schema).option("maxBytesPerTrigger", BATCH_BYTES)
             .parquet(f"{new_ids.path}/epoch=*"))
 
 
@@ -131,9 +148,8 @@ def merge_new_records(ids_stream: DataFrame, records: EpochTable, read_others,
     its CVE already merged and adds nothing.
     """
     def batch(ids: DataFrame, epoch: int) -> None:
-        rows = records.read().join(ids.select("cve").dropDuplicates(["cve"]), "cve", "left_semi")
-        seen = merged.before(epoch).select("cve").unionByName(rejects.before(epoch).select("cve"))
-        pending = rows.join(seen, "cve", "left_anti")
+        rows = records.read().join(by_shuffle(ids.select("cve").dropDuplicates(["cve"])), "cve", "left_semi")
+        pending = rows.join(merged_before(merged, rejects, epoch), "cve", "left_anti")
         _merge_batch(pending, read_others, merged, rejects, epoch)
     return _run(ids_stream, batch, checkpoint, available_now)
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from harvestry.plans import advisories, catalogue, crawl_log, streams
 from harvestry.session import new_table_path
-from harvestry.sources.tables import SCHEMAS
+from harvestry.sources.tables import SCHEMAS, read_table
 from harvestry.streaming import jobs as J
 from harvestry.streaming.epochs import EpochTable
 from tests.conftest import assert_same, duck, rows_of_spark
@@ -48,6 +48,31 @@ def _split_files(spark, sf_dir, name, parts):
     return folder, n
 
 
+def _batches(query) -> int:
+    """Number of micro-batches in which ``query`` read rows."""
+    query.awaitTermination()
+    return sum(p["numInputRows"] > 0 for p in query.recentProgress)
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_merge_takes_small_files_in_one_batch(spark, small_dir):
+    """Four files need one pass over the other feeds, and merged ids aren't sent through the driver."""
+    folder, _ = _split_files(spark, small_dir, "cve_feed", 3)
+    feed = J.file_stream(spark, f"{folder}/*", SCHEMAS["cve_feed"])
+    merged, rejects = (EpochTable(spark, new_table_path(spark, "t"), schema) for schema in (J.MERGED_KEYS, J.MERGE_REJECTS))
+
+    def others():
+        return [read_table(spark, small_dir, name) for name in ("cnvd_feed", "cnnvd_feed", "ics_list")]
+    assert _batches(J.merge_stream(feed, others, merged, rejects, new_table_path(spark, "ck"))) == 1
+    assert_same(merged.read(), duck(small_dir), advisories.MERGED_ADVISORY_KEYS_SQL)
+    later = read_table(spark, small_dir, "cve_feed").join(J.merged_before(merged, rejects, 1), "cve", "left_anti")
+    assert "Broadcast" not in _plan(later)
+    assert later.filter("trim(cve) != ''").isEmpty()
+
+
 def test_feed_stream_restart_and_replay(spark, sf_dir):
     """Three files as three batches; a restart from the checkpoint and a replayed epoch add nothing."""
     folder, _ = _split_files(spark, sf_dir, "cve_feed", 2)
