@@ -166,7 +166,8 @@ def site_status_stream(stream: DataFrame, runs: EpochTable, events: EpochTable,
 
     A run's state is its site, earliest time, and whether it has an error and a close. Late
     and replayed events can't change these wrongly, so Spark keeps that one row per run
-    and no memory of single events. A second query stores the events' numbers, which
+    and no memory of single events. Every partition of the state reports to the driver in each
+    batch, so ``stream`` should have few large batches, as :func:`file_stream` makes them. A second query stores the events' numbers, which
     :func:`site_view` counts. Each batch's updated runs go to their epoch folder; the latest
     epoch of a run is its current state.
     """

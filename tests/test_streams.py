@@ -132,3 +132,12 @@ def test_run_state_is_one_row_per_run_and_ignores_replays(spark, small_dir):
         states = [p["stateOperators"][0]["numRowsTotal"] for p in queries[0].recentProgress if p["stateOperators"]]
         assert not states or states[-1] == log.select("run_id").distinct().count()
         assert_same(J.site_view(runs, events), duck(small_dir), crawl_log.CRAWL_SITE_STATUS_SQL)
+
+
+def test_run_state_takes_small_files_in_one_batch(spark, small_dir):
+    """Each batch has all parts of the state report to the driver, so four files don't make four batches."""
+    folder, _ = _split_files(spark, small_dir, "capture_log", 3)
+    log = J.file_stream(spark, f"{folder}/*", SCHEMAS["capture_log"])
+    runs, events = (EpochTable(spark, new_table_path(spark, "t"), schema) for schema in (J.RUN_STATE, J.RUN_EVENTS))
+    assert [_batches(q) for q in J.site_status_stream(log, runs, events, new_table_path(spark, "ck"))] == [1, 1]
+    assert_same(J.site_view(runs, events), duck(small_dir), crawl_log.CRAWL_SITE_STATUS_SQL)
