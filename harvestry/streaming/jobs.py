@@ -216,7 +216,7 @@ def profile_stream(stream: DataFrame, fragments: EpochTable, hosts: EpochTable,
         return rows.select(F.lit(kind).alias("kind"), F.col(column).alias("indicator"))
 
     def batch(df: DataFrame, epoch: int) -> None:
-        known = fragments.before(epoch).select("page_id")
+        known = by_shuffle(fragments.before(epoch).select("page_id"))
         fresh = intel_pages(df).dropDuplicates(["page_id"]).join(known, "page_id", "left_anti")
         fragments.write(epoch, intel_fragments(fresh))
         arrived = fragments.at(epoch)

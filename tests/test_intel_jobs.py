@@ -11,6 +11,10 @@ import pandas as pd
 from harvestry.plans import intel as jobs
 from harvestry.plans import streams
 from harvestry.plans.captures import INDICATOR_SEED_KEYS_SQL
+from harvestry.session import new_table_path
+from harvestry.sources.tables import read_table
+from harvestry.streaming import jobs as J
+from harvestry.streaming.epochs import EpochTable
 from tests.conftest import assert_same, duck
 
 MAIN = re.compile(r"^https://intel\.example\.io/(ip|domain)/([^/?#]+)$")
@@ -108,3 +112,22 @@ def test_profiles_cover_seeds_and_stream_agrees(spark, sf_dir):
     assert set(b) <= set(s)
     for k, row in b.items():
         assert row == s[k]
+
+
+def test_profiles_of_small_files_are_built_once(spark, small_dir):
+    """Pages in four files are one batch, so that each profile is built once; in four batches, they come out the same."""
+    pages = read_table(spark, small_dir, "captures")
+    folder = new_table_path(spark, "pages")
+    pages.repartition(4).write.parquet(folder)
+
+    def streamed(size: int) -> tuple[int, list]:
+        fragments, hosts = (EpochTable(spark, new_table_path(spark, "t"), schema) for schema in (J.FRAGMENTS, J.HOSTS))
+        profiles = new_table_path(spark, "profiles")
+        query = J.profile_stream(J.file_stream(spark, folder, pages.schema, size), fragments, hosts, profiles,
+                                 new_table_path(spark, "ck"))
+        query.awaitTermination()
+        return (sum(p["numInputRows"] > 0 for p in query.recentProgress),
+                J.current_profiles(spark, profiles).orderBy("kind", "indicator").collect())
+    (once, together), (often, apart) = streamed(J.BATCH_BYTES), streamed(1)
+    assert (once, often) == (1, 4)
+    assert together == apart and together
