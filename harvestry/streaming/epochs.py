@@ -29,11 +29,15 @@ class EpochTable:
         full = T.StructType(list(self.schema.fields) + [T.StructField("epoch", T.LongType())])
         return self.spark.read.schema(full).option("basePath", self.path).parquet(self.path)
 
+    def _none(self, schema: T.StructType) -> DataFrame:
+        """No rows, known as such when a query is planned, so that joins with them fall away."""
+        return self.spark.range(1).filter("false").select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema])
+
     def before(self, epoch: int) -> DataFrame:
         """Rows written by epochs earlier than ``epoch`` (empty when none)."""
         rows = self._all()
         if rows is None:
-            return self.spark.createDataFrame([], self.schema)
+            return self._none(self.schema)
         return rows.filter(F.col("epoch") < epoch).drop("epoch")
 
     def at(self, epoch: int) -> DataFrame:
@@ -47,7 +51,7 @@ class EpochTable:
     def read(self) -> DataFrame:
         rows = self._all()
         if rows is None:
-            return self.spark.createDataFrame([], self.schema)
+            return self._none(self.schema)
         return rows.drop("epoch")
 
     def read_with_epoch(self) -> DataFrame:
@@ -55,7 +59,7 @@ class EpochTable:
         rows = self._all()
         if rows is None:
             full = T.StructType(list(self.schema.fields) + [T.StructField("epoch", T.LongType())])
-            return self.spark.createDataFrame([], full)
+            return self._none(full)
         return rows
 
 

@@ -69,7 +69,7 @@ def ingest_feed(stream: DataFrame, records: EpochTable, new_ids: EpochTable,
     spark = records.spark
 
     def batch(df: DataFrame, epoch: int) -> None:
-        inserted = new_rows(df, records.before(epoch), adv.FEED_KEY)
+        inserted = new_rows(df, by_shuffle(records.before(epoch)), adv.FEED_KEY)
         records.write(epoch, inserted)
         stored = spark.read.parquet(f"{records.path}/epoch={epoch}")
         new_ids.write(epoch, stored.filter(~is_blank("cve")).select("cve").dropDuplicates(["cve"]))
@@ -89,7 +89,7 @@ def ingest_software(stream: DataFrame, catalogue: EpochTable, rejects: EpochTabl
     def batch(df: DataFrame, epoch: int) -> None:
         valid, bad = sw.quarantine_software(df)
         rejects.write(epoch, bad)
-        fresh = new_rows(valid.select(*sw.CATALOGUE_COLUMNS), catalogue.before(epoch),
+        fresh = new_rows(valid.select(*sw.CATALOGUE_COLUMNS), by_shuffle(catalogue.before(epoch)),
                          sw.CATALOGUE_KEY)
         catalogue.write(epoch, fresh)
     return _run(stream, batch, checkpoint, available_now)

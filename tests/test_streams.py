@@ -7,6 +7,8 @@ import os
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from harvestry.operators.advisories import FEED_KEY
+from harvestry.operators.keys import new_rows
 from harvestry.plans import advisories, catalogue, crawl_log, streams
 from harvestry.session import new_table_path
 from harvestry.sources.tables import SCHEMAS, read_table
@@ -73,6 +75,19 @@ def test_merge_takes_small_files_in_one_batch(spark, small_dir):
     assert later.filter("trim(cve) != ''").isEmpty()
 
 
+def test_ingest_takes_small_files_in_one_batch(spark, small_dir):
+    """Four files need one look at the stored keys, which aren't sent through the driver."""
+    folder, _ = _split_files(spark, small_dir, "cve_feed", 3)
+    feed = J.file_stream(spark, f"{folder}/*", SCHEMAS["cve_feed"])
+    records, ids = (EpochTable(spark, new_table_path(spark, "t"), schema) for schema in (SCHEMAS["cve_feed"], J.KEY_SCHEMA))
+    assert _batches(J.ingest_feed(feed, records, ids, new_table_path(spark, "ck"))) == 1
+    assert_same(records.read().select("seq", "record_id", "cve", "cnvd", "cnnvd"), duck(small_dir),
+                streams.STREAM_INGEST_FEED_SQL)
+    later = new_rows(read_table(spark, small_dir, "cve_feed"), J.by_shuffle(records.before(1)), FEED_KEY)
+    assert "Broadcast" not in _plan(later)
+    assert later.isEmpty()
+
+
 def test_feed_stream_restart_and_replay(spark, sf_dir):
     """Three files as three batches; a restart from the checkpoint and a replayed epoch add nothing."""
     folder, _ = _split_files(spark, sf_dir, "cve_feed", 2)
@@ -90,8 +105,6 @@ def test_feed_stream_restart_and_replay(spark, sf_dir):
     last = records.read_with_epoch().agg(F.max("epoch")).first()[0]
     batch = spark.read.schema(schema).parquet(f"{folder}/part=*")
     replay_rows = batch.join(records.before(last).select("seq"), "seq", "left_anti")
-    from harvestry.operators.advisories import FEED_KEY
-    from harvestry.operators.keys import new_rows
     records.write(last, new_rows(replay_rows, records.before(last), FEED_KEY))
     assert rows_of_spark(records.read()) == first
     assert_same(records.read().select("seq", "record_id", "cve", "cnvd", "cnnvd"), duck(sf_dir),
