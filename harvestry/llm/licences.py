@@ -133,8 +133,9 @@ def scan_licences(files: DataFrame, notices: DataFrame | None = None, least: flo
     alike = F.concat(F.coalesce(F.col("path").rlike(LICENCE_FILE), F.lit(False)).cast("string"), F.sha2("text", 256))
     files = files.withColumn("_key", F.when(speaks, alike).otherwise(F.col("path")))
     passages = (files.filter(speaks).select("_key", F.explode(speaking_passages()).alias("_said"))
-                .select("_key", "_said.*", F.sha2("_said.passage", 256).alias("id")))
-    matches = notice_matches(passages.select("id", "passage").distinct(), notices, least)
+                .select("_key", "_said.*", F.unhex(F.substring(F.sha2("_said.passage", 256), 1, 32)).alias("id")))
+    # Dealt by id alone, so that counting a passage's words and comparing them needs no other shuffle.
+    matches = notice_matches(passages.select("id", "passage").dropDuplicates(["id"]), notices, least)
     said = (passages.select("_key", "rank", "id").distinct().join(matches, "id").groupBy("_key")
             .agg(F.min(F.struct("rank", (-F.col("similarity")).alias("far"), "licence")).alias("_own")))
     files = files.join(said, "_key", "left").drop("text", "_key")

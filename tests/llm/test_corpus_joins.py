@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 import textwrap
 from itertools import combinations
 
@@ -211,6 +212,14 @@ def test_licences(spark):
         ("a/z.py", "Apache-2.0", "a/z.py"), ("top.py", None, None), (None, None, None)}
 
 
+def test_licence_words_stay_with_their_passage(spark):
+    """Words of passages outweigh the passages, so they are counted and compared where the passage was dealt to."""
+    files = spark.createDataFrame([("a/LICENSE", "Released under the MIT License.")], "path string, text string")
+    plan = scan_licences(files)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(id#\d+, \d+\)", plan)
+    assert not re.search(r"hashpartitioning\(id#\d+, [a-z]", plan)
+
+
 def test_whole_licence_texts(spark):
     """Headers and licence files are told apart by all of their words, however they are wrapped."""
     def comment(text, mark):
