@@ -1,21 +1,22 @@
 """Near-duplicate texts: an exact similarity join in the metric space of the Jaccard distance.
 
 Texts are sets of word shingles. The join works in regions around pivots, and uses
-the triangle inequality to keep regions small and comparisons few:
-
-1. The first pivots are single shingles. A text lies nearest to its own shingles;
-   among these, a common order (rare before frequent) settles its home region.
-   A text within the radius shares most shingles, so copying each text into the
-   regions of its first few shingles brings every such pair together in one.
-2. In each region, a text becomes the pivot and is compared with the others there.
-   Texts linked to a pivot are linked with each other, so a region whose texts all
-   belong to one class is done. The others are joined again around further
-   pivots, eight times as many each time, until no region is left.
-3. Before two sets are compared, their distances to fixed reference sets are; if
-   these differ by more than the radius allows, so do the texts. All pairs are held
-   against 64 references first, what is left against as many as its size calls for.
-
-No region is gathered in one task, and groups of copies are never paired out.
+the triangle inequality to keep comparisons few:
+
+1. All shingles have one order, rare before frequent. Linked texts share one of their
+   first few shingles, so texts that have one of these in common make a region.
+2. Within a region, texts lie in rings, by their distances from the empty set and from
+   the set of all shingles that come before the region's own. Two texts that first meet
+   in this region share none of those, which tells the least distance between them.
+   Only rings that may hold linked texts form a window and are compared.
+3. The text with the smallest share of such shingles is nearest to the others and
+   becomes the pivot. All texts in its window are compared with it. Texts linked to a
+   pivot are linked with each other, so most classes are known after this.
+4. Then only texts of different classes are compared, again within their windows.
+5. Before two sets are compared, their distances to fixed reference sets are; if
+   these differ by more than the radius allows, so do the texts.
+
+Groups of copies are never paired out.
 """
 
 from __future__ import annotations
@@ -24,11 +25,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, LongType
 
-
 from harvestry.llm.words import SPACES, distinct, mixed, shingles, word_numbers
 from harvestry.operators.components import connected_components
 from harvestry.plans.common import write_table
@@ -37,14 +37,13 @@ from harvestry.plans.common import write_table
 MOST_FREQUENT = 1_000_000
 #: A shingle counts as frequent from this many texts on in one batch of ``BATCH_SHINGLES``.
 FREQUENT = 4
-BATCH_SHINGLES = 4_000_000
+BATCH_SHINGLES = 1_000_000
 REFERENCES = 64
 
 #: Bits of the filter that picks the texts to compare in full.
 FILTER_BITS = 1 << 23
 
-SETS = "doc_id bigint, n_shingles bigint, node bigint, profile binary, detail binary, first array<bigint>"
-SALT = 0x2545F4914F6CDD1D
+SETS = "doc_id bigint, n_shingles bigint, node bigint, profile binary, first array<bigint>"
 
 
 def shingle_set(text: str | None, size: int) -> np.ndarray:
@@ -98,8 +97,8 @@ def frequent_shingles(docs: DataFrame, size: int) -> np.ndarray:
 
 
 def text_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Each text's set in short: its size, a digest as its ``node``, its profile, and
-    the shingles into whose regions it is copied. Texts of equal sets share a node."""
+    """Each text's set in short: its size, a digest as its ``node``, its profile, and in
+    order the shingles into whose regions it is copied. Texts of equal sets share a node."""
     frequent = frequent_shingles(docs, size)
     order = np.argsort(frequent)
     shared = docs.sparkSession.sparkContext.broadcast((frequent[order], order))
@@ -107,7 +106,7 @@ def text_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, rank = shared.value
         for batch in batches:
-            sizes, nodes, profiles, details, firsts = [], [], [], [], []
+            sizes, nodes, profiles, firsts = [], [], [], []
             for text in batch["text"]:
                 found = shingle_set(text.as_py(), size)
                 at = np.minimum(np.searchsorted(known, found), len(known) - 1)
@@ -119,18 +118,50 @@ def text_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
                     first = np.concatenate((first, later[:regions - len(first)]))
                 sizes.append(len(found))
                 nodes.append(mixed(found).sum(dtype=np.uint64))
-                profiles.append(profile(found).tobytes())
-                details.append(detailed_profile(found).tobytes())
+                profiles.append(detailed_profile(found).tobytes())
                 firsts.append(first.view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(np.array(nodes, np.uint64).view(np.int64)),
-                 pa.array(profiles, pa.binary()), pa.array(details, pa.binary()),
-                 pa.array(firsts, pa.list_(pa.int64()))],
-                names=["doc_id", "n_shingles", "node", "profile", "detail", "first"])
+                 pa.array(profiles, pa.binary()), pa.array(firsts, pa.list_(pa.int64()))],
+                names=["doc_id", "n_shingles", "node", "profile", "first"])
 
     return docs.select(F.col("doc_id").cast(LongType()), "text").mapInArrow(described, SETS)
 
 
+def text_regions(sets: DataFrame) -> DataFrame:
+    """The regions that several texts of ``sets`` share: a row per ``region`` and ``node``.
+
+    ``rarer`` tells how many shingles of the text come before the region's own;
+    ``pivot``, ``pivot_n`` and ``pivot_rarer`` describe the region's pivot.
+    """
+    copies = sets.select("node", "n_shingles", F.posexplode("first").alias("rarer", "region"))
+    by_nearness = Window.partitionBy("region").orderBy(F.col("rarer") / F.col("n_shingles"), "node")
+    following = F.lead("node").over(by_nearness)
+    return (copies.select("*", F.first("node").over(by_nearness).alias("pivot"),
+                          F.first("n_shingles").over(by_nearness).alias("pivot_n"),
+                          F.first("rarer").over(by_nearness).alias("pivot_rarer"), following.alias("following"))
+            # Copies of the pivot stand next to it; the last of them stays if other texts follow.
+            .filter("node != pivot OR node != following").drop("following").distinct())
+
+
+def in_window(percent: int, n: str, rarer: str, other_n: str, other_rarer: str) -> Column:
+    """Whether texts of two rings may be linked if they share no shingle rarer than their region's."""
+    most_common = F.least(F.col(n) - F.col(rarer), F.col(other_n) - F.col(other_rarer))
+    return most_common * (100 + percent) >= percent * (F.col(n) + F.col(other_n))
+
+
+def pairs_between_classes(regions: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """Texts (``node``, ``pivot``) of different classes that lie in each other's window in one of ``regions``."""
+    ring = ["region", "class", "n_shingles", "rarer"]
+    other = ["region", "other_class", "other_n", "other_rarer"]
+    texts = write_table(regions.sparkSession, regions.join(classes, "node", "left").select(
+        "region", F.coalesce("component", "node").alias("class"), "n_shingles", "rarer", "node"), "regions")
+    rings = texts.select(ring).distinct()
+    near = (rings.join(rings.toDF(*other), "region").filter("class < other_class")
+            .filter(in_window(percent, "n_shingles", "rarer", "other_n", "other_rarer")))
+    return near.join(texts, ring).join(texts.toDF(*other, "pivot"), other).select("node", "pivot")
+
+
 def may_link(left: str, right: str, percent: int) -> Column:
     """Whether two sets' distances to the reference sets, in these columns, leave them within the radius."""
     @F.arrow_udf(LongType())
@@ -170,18 +201,14 @@ def linked(pairs: DataFrame, sets: DataFrame, docs: DataFrame, size: int, percen
         return pa.array([shingle_set(t.as_py(), size).view(np.int64) for t in texts], pa.list_(pa.int64()))
 
     spark = pairs.sparkSession
-    one = sets.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"),
-                                   F.first("profile").alias("profile"))
-    nodes = write_table(spark, one.join(pairs.select("node").union(pairs.select("pivot")).distinct(), "node"), "nodes")
+    pairs = write_table(spark, pairs.select(F.greatest("node", "pivot").alias("node"),
+                                            F.least("node", "pivot").alias("pivot")).distinct(), "pairs")
+    either = pairs.select("node").union(pairs.select("pivot")).distinct()
+    nodes = write_table(spark, sets.select("node", "doc_id", "n_shingles", "profile").join(either, "node")
+                        .dropDuplicates(["node"]), "nodes")
     pivots = nodes.toDF("pivot", "pivot_doc", "pivot_n", "pivot_profile")
-    alike = (F.least("n_shingles", "pivot_n") * 100 >= percent * F.greatest("n_shingles", "pivot_n"))
-    pairs = write_table(spark, pairs.join(nodes, "node").join(pivots, "pivot").filter(alike)
+    pairs = write_table(spark, pairs.join(nodes, "node").join(pivots, "pivot")
                         .filter(may_link("profile", "pivot_profile", percent)).drop("profile", "pivot_profile"), "pairs")
-    either = pairs.select("node").union(pairs.select("pivot")).distinct()
-    details = write_table(spark, sets.select("node", "detail").join(either, "node", "left_semi")
-                          .dropDuplicates(["node"]), "details")
-    pairs = write_table(spark, pairs.join(details, "node").join(details.toDF("pivot", "pivot_detail"), "pivot")
-                        .filter(may_link("detail", "pivot_detail", percent)).drop("detail", "pivot_detail"), "pairs")
     wanted = pairs.select("node", "doc_id").union(pairs.select("pivot", "pivot_doc")).distinct()
     texts = among(docs.select(F.col("doc_id").cast(LongType()), "text").filter("doc_id IS NOT NULL"), wanted)
     whole = write_table(spark, texts.join(wanted, "doc_id").dropDuplicates(["node"])
@@ -207,36 +234,12 @@ def jaccard_classes(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     docs = docs.select("doc_id", "text")
     sets = write_table(spark, text_sets(docs, size, percent), "text-sets")
     some = sets.filter("n_shingles > 0 AND doc_id IS NOT NULL")
-    copies = some.select(F.explode("first").alias("region"), "node")
-    # The pivot is the smallest node after flipping bits that differ between regions.
-    flip = F.col("region").bitwiseAND(F.lit(3)) * F.lit(SALT >> 2)
-    pivots = (copies.groupBy("region").agg(F.min(F.col("node").bitwiseXOR(flip)).alias("least"))
-              .select("region", F.col("least").bitwiseXOR(flip).alias("pivot")))
-    regions = write_table(spark, copies.join(pivots, "region").filter("node != pivot").distinct(), "regions")
-    links = write_table(spark, linked(regions.select("node", "pivot").distinct(), some, docs, size, percent), "links")
+    regions = write_table(spark, text_regions(some), "regions")
+    around = regions.filter("node != pivot").filter(in_window(percent, "n_shingles", "rarer", "pivot_n", "pivot_rarer"))
+    links = write_table(spark, linked(around.select("node", "pivot"), some, docs, size, percent), "links")
     classes = connected_components(links)
-    regions = regions.select("region", "node")
-    spread = 8
-    while True:
-        regions = _open_regions(regions, classes)
-        if regions.isEmpty():
-            break
-        slot = F.pmod(F.xxhash64("node"), F.lit(spread))
-        pivots = regions.groupBy("region", slot.alias("slot")).agg(F.min("node").alias("pivot"))
-        pivots = write_table(spark, pivots.select("region", "pivot"), "pivots")
-        around = regions.join(pivots, "region")
-        of = classes.select(F.col("node").alias("pivot"), F.col("component").alias("pivot_class"))
-        pairs = (around.join(of, "pivot", "left")
-                 .filter(F.col("class") != F.coalesce("pivot_class", "pivot"))
-                 .select(F.greatest("node", "pivot").alias("node"), F.least("node", "pivot").alias("pivot"))
-                 .distinct())
-        new = linked(pairs, some, docs, size, percent)
-        links = write_table(spark, classes.select(F.col("node").alias("a"), F.col("component").alias("b"))
-                            .union(new), "links")
-        classes = connected_components(links)
-        regions = (regions.select("region", "node")
-                   .join(pivots.withColumnRenamed("pivot", "node"), ["region", "node"], "left_anti"))
-        spread *= 8
+    others = linked(pairs_between_classes(regions, classes, percent), some, docs, size, percent)
+    classes = connected_components(write_table(spark, links.union(others), "links"))
     found = sets.filter("n_shingles > 0").select("doc_id", "n_shingles", "node")
     known = found.select("node", "doc_id").groupBy("node").agg(F.min("doc_id").alias("least"))
     known = known.join(classes, "node", "left").select("node", "least", F.coalesce("component", "node").alias("class"))
@@ -247,15 +250,6 @@ def jaccard_classes(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     return found.union(alone)
 
 
-def _open_regions(regions: DataFrame, classes: DataFrame) -> DataFrame:
-    """The regions that hold texts of different classes, with each text's class."""
-    marked = write_table(regions.sparkSession, regions.join(classes, "node", "left").select(
-        "region", "node", F.coalesce("component", "node").alias("class")), "regions")
-    mixed = (marked.groupBy("region").agg(F.min("class").alias("least"), F.max("class").alias("most"))
-             .filter("least != most").select("region"))
-    return write_table(regions.sparkSession, marked.join(mixed, "region"), "regions")
-
-
 def keep_one_of_each(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` without texts that are linked to a document of smaller id, directly or not.
 

@@ -10,7 +10,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from harvestry.llm import decontamination, licences
+from harvestry.llm import decontamination, jaccard_join, licences
 from harvestry.llm.decontamination import find_items
 from harvestry.llm.jaccard_join import detailed_profile, jaccard_classes, keep_one_of_each, least_difference
 from harvestry.llm.licences import scan_licences
@@ -65,6 +65,23 @@ def test_jaccard_classes(spark, texts, size, percent):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == classes(texts, size, percent)
 
 
+def test_texts_around_a_common_passage(spark, monkeypatch):
+    """Texts that differ a little too much from each other aren't paired out, and near copies among them are found."""
+    passage = " ".join(f"w{i}" for i in range(48))
+    texts = {i: f"{passage} {' '.join(f'own{i}x{k}' for k in range(5))}" for i in range(300)}
+    texts |= {300 + i: f"{texts[i]}s" for i in range(10)}
+    compared = []
+
+    def counted(pairs, *others, whole=jaccard_join.linked):
+        compared.append(pairs.distinct().count())
+        return whole(pairs, *others)
+
+    monkeypatch.setattr(jaccard_join, "linked", counted)
+    found = {r.doc_id: r.component_id for r in jaccard_classes(frame(spark, texts), 4, 85).collect()}
+    assert found == {i: i % 300 for i in texts}
+    assert sum(compared) <= len(texts)
+
+
 @pytest.mark.parametrize("sizes", [(0, 5), (90, 100), (1000, 1100), (4000, 9000)])
 def test_profiles_never_overstate_a_difference(sizes):
     numbers = np.random.default_rng(3).integers(0, 1 << 63, 10_000).astype(np.uint64)
