@@ -36,7 +36,7 @@ from harvestry.plans.common import write_table
 #: Most shingles that are known as frequent; they are broadcast, eight bytes each.
 MOST_FREQUENT = 1_000_000
 #: A shingle counts as frequent from this many texts on in one batch of ``BATCH_SHINGLES``.
-FREQUENT = 4
+FREQUENT = 2
 BATCH_SHINGLES = 1_000_000
 REFERENCES = 64
 
@@ -129,19 +129,22 @@ def text_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
 
 
 def text_regions(sets: DataFrame) -> DataFrame:
-    """The regions that several texts of ``sets`` share: a row per ``region`` and ``node``.
+    """The regions where texts of ``sets`` first meet: a row per ``region`` and ``node``.
 
-    ``rarer`` tells how many shingles of the text come before the region's own;
-    ``pivot``, ``pivot_n`` and ``pivot_rarer`` describe the region's pivot.
+    ``rarer`` tells how many shingles of the text come before the region's own, and
+    ``previous`` is the last of these, or the node if there is none. Texts with the same
+    one have met before. ``pivot``, ``pivot_n`` and ``pivot_rarer`` describe the region's pivot.
     """
-    copies = sets.select("node", "n_shingles", F.posexplode("first").alias("rarer", "region"))
+    both = F.arrays_zip(F.col("first").alias("region"), F.concat(F.array("node"), "first").alias("previous"))
+    copies = (sets.select("node", "n_shingles", F.posexplode(both).alias("rarer", "of"))
+              .select("of.region", "node", "n_shingles", "rarer", "of.previous").filter("region IS NOT NULL"))
     by_nearness = Window.partitionBy("region").orderBy(F.col("rarer") / F.col("n_shingles"), "node")
-    following = F.lead("node").over(by_nearness)
+    whole = by_nearness.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (copies.select("*", F.first("node").over(by_nearness).alias("pivot"),
                           F.first("n_shingles").over(by_nearness).alias("pivot_n"),
-                          F.first("rarer").over(by_nearness).alias("pivot_rarer"), following.alias("following"))
-            # Copies of the pivot stand next to it; the last of them stays if other texts follow.
-            .filter("node != pivot OR node != following").drop("following").distinct())
+                          F.first("rarer").over(by_nearness).alias("pivot_rarer"),
+                          (F.min("previous").over(whole) != F.max("previous").over(whole)).alias("meet"))
+            .filter("meet").drop("meet").distinct())
 
 
 def in_window(percent: int, n: str, rarer: str, other_n: str, other_rarer: str) -> Column:
@@ -152,12 +155,13 @@ def in_window(percent: int, n: str, rarer: str, other_n: str, other_rarer: str)
 
 def pairs_between_classes(regions: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     """Texts (``node``, ``pivot``) of different classes that lie in each other's window in one of ``regions``."""
-    ring = ["region", "class", "n_shingles", "rarer"]
-    other = ["region", "other_class", "other_n", "other_rarer"]
+    ring = ["region", "class", "n_shingles", "rarer", "previous"]
+    other = ["region", "other_class", "other_n", "other_rarer", "other_previous"]
     texts = write_table(regions.sparkSession, regions.join(classes, "node", "left").select(
-        "region", F.coalesce("component", "node").alias("class"), "n_shingles", "rarer", "node"), "regions")
+        "region", F.coalesce("component", "node").alias("class"), "n_shingles", "rarer", "previous",
+        "node"), "regions")
     rings = texts.select(ring).distinct()
-    near = (rings.join(rings.toDF(*other), "region").filter("class < other_class")
+    near = (rings.join(rings.toDF(*other), "region").filter("class < other_class AND previous != other_previous")
             .filter(in_window(percent, "n_shingles", "rarer", "other_n", "other_rarer")))
     return near.join(texts, ring).join(texts.toDF(*other, "pivot"), other).select("node", "pivot")
 
